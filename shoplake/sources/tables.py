@@ -32,7 +32,8 @@ def load_all(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
     return {name: load(spark, data_dir, name) for name in names}
 
 
-COMMIT_SCHEMA = "version STRING, path STRING, committed_at TIMESTAMP, cursor STRING, note STRING"
+COMMIT_SCHEMA = ("version STRING, path STRING, committed_at TIMESTAMP, cursor STRING, note STRING, "
+                 "kind STRING")
 
 
 class TableStore:
@@ -45,13 +46,26 @@ class TableStore:
     def _commits_path(self, name: str) -> str:
         return f"{self.root}/{name}/_commits"
 
+    def _fs_exists(self, path: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return bool(hpath.getFileSystem(conf).exists(hpath))
+
     def _commits(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path(name))
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
+        if not self._fs_exists(self._commits_path(name)):
+            return None
+        return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path(name))
+
+    def _live_paths(self, name: str) -> list[str]:
+        """Folders of the newest replace commit and of every append committed after it."""
+        commits = self._commits(name)
+        if commits is None:
+            return []
+        rows = sorted(commits.select("version", "path", "kind").collect(),
+                      key=lambda r: r["version"])
+        start = max((i for i, r in enumerate(rows) if r["kind"] != "append"), default=0)
+        return [r["path"] for r in rows[start:]]
 
     def last_commit(self, name: str):
         """The newest commit row of ``name`` or None. Only one row reaches the driver."""
@@ -72,19 +86,15 @@ class TableStore:
         fs = root.getFileSystem(conf)
         if not fs.exists(root):
             return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                    f"{self.root}/{name}/_commits")):
-                found.append(name)
+        found = [status.getPath().getName() for status in fs.listStatus(root)
+                 if status.isDirectory()]
         return sorted(n for n in found if self.exists(n))
 
     def read(self, name: str) -> DataFrame:
-        commit = self.last_commit(name)
-        if commit is None:
+        paths = self._live_paths(name)
+        if not paths:
             raise FileNotFoundError(f"table {name} has no committed version under {self.root}")
-        return self.spark.read.parquet(commit["path"])
+        return self.spark.read.parquet(*paths)
 
     def cursor(self, name: str) -> str | None:
         commit = self.last_commit(name)
@@ -93,14 +103,22 @@ class TableStore:
     def replace(self, name: str, df: DataFrame, cursor: str | None = None,
                 note: str | None = None, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the new version of ``name``; commit only after the write finished."""
+        return self._write(name, df, cursor, note, partition_by, "replace")
+
+    def append(self, name: str, df: DataFrame, cursor: str | None = None,
+               note: str | None = None) -> str:
+        """Add the rows of ``df`` to ``name`` as a new committed part (the old parts stay)."""
+        return self._write(name, df, cursor, note, None, "append")
+
+    def _write(self, name, df, cursor, note, partition_by, kind) -> str:
         now = dt.datetime.now(dt.timezone.utc)
         version = now.strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-        path = f"{self.root}/{name}/v={version}"
+        path = f"{self.root}/{name}/version-{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         commit = self.spark.createDataFrame(
-            [(version, path, now.replace(tzinfo=None), cursor, note)], COMMIT_SCHEMA)
+            [(version, path, now.replace(tzinfo=None), cursor, note, kind)], COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("append").json(self._commits_path(name))
         return path
