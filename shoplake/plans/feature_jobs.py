@@ -204,3 +204,16 @@ def online_features_job(spark: SparkSession, data_dir: str, store_root: str | No
     return online_features(keys, store.read("online_customer_stats"),
                            ["total_orders", "lifetime_value", "days_since_last_order",
                             "is_premium"])
+
+
+# Length of the stored embeddings.
+EMBEDDING_DIM = 64
+
+
+def vector_top_k_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each stored embedding, its k nearest other embeddings: the online store's vector
+    search run as one exact batch job."""
+    from shoplake.operators.knn import exact_top_k, valid_vectors
+    vectors = valid_vectors(Sources(spark, data_dir)["embeddings"], "vec_id", "embedding",
+                            EMBEDDING_DIM)
+    return exact_top_k(vectors, k)
