@@ -28,20 +28,20 @@ def _snapshot_of(spark: SparkSession, path: str, as_of) -> DataFrame:
             .drop("snapshot_date"))
 
 
-def publish_customer_stats(spark, src: Sources, root: str, as_of) -> str:
+def publish_customer_stats(spark, src, root: str, as_of) -> str:
     path = f"{root}/customer_stats"
     fs.publish_snapshot(fs.customer_stats_features(_c360(src, as_of)), path)
     return path
 
 
-def publish_customer_behavior(spark, src: Sources, root: str, as_of) -> str:
+def publish_customer_behavior(spark, src, root: str, as_of) -> str:
     path = f"{root}/customer_behavior"
     fs.publish_snapshot(fs.customer_behavior_features(
         marts.customer_behavior(src["web_events"], as_of)), path)
     return path
 
 
-def publish_product_stats(spark, src: Sources, root: str, as_of) -> str:
+def publish_product_stats(spark, src, root: str, as_of) -> str:
     path = f"{root}/product_stats"
     fs.publish_snapshot(fs.product_stats_features(
         marts.product_performance(src["products"], src["order_items"], as_of)), path)

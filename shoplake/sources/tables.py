@@ -11,10 +11,10 @@ ever deleted or overwritten in place.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplake.sources.schemas import schema_of
 
@@ -32,62 +32,68 @@ def load_all(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
     return {name: load(spark, data_dir, name) for name in names}
 
 
-COMMIT_SCHEMA = ("version STRING, path STRING, committed_at TIMESTAMP, cursor STRING, note STRING, "
-                 "kind STRING")
-
-
 class TableStore:
-    """Named tables under ``root``, each a series of committed immutable versions."""
+    """Named tables under ``root``, each a series of committed immutable versions.
+
+    A commit is one small JSON file in the table's ``_commits`` folder, written under a hidden
+    name and renamed into place once complete, so readers see whole commits only. Metadata is
+    read through the Hadoop file system API; no Spark job is spent on it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _commits_path(self, name: str) -> str:
-        return f"{self.root}/{name}/_commits"
+    def _path(self, path: str):
+        return self._jvm.org.apache.hadoop.fs.Path(path)
 
-    def _fs_exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(hpath.getFileSystem(conf).exists(hpath))
+    def _fs(self, hpath):
+        return hpath.getFileSystem(self._conf)
 
-    def _commits(self, name: str) -> DataFrame | None:
-        if not self._fs_exists(self._commits_path(name)):
-            return None
-        return self.spark.read.schema(COMMIT_SCHEMA).json(self._commits_path(name))
+    def _commits_dir(self, name: str) -> str:
+        return f"{self.root}/{name}/_commits"
+
+    def commits(self, name: str) -> list[dict]:
+        """All commits of ``name``, oldest first."""
+        folder = self._path(self._commits_dir(name))
+        fs = self._fs(folder)
+        if not fs.exists(folder):
+            return []
+        files = sorted(st.getPath().toString() for st in fs.listStatus(folder)
+                       if st.getPath().getName().endswith(".json")
+                       and not st.getPath().getName().startswith("."))
+        out = []
+        for f in files:
+            stream = fs.open(self._path(f))
+            try:
+                text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            finally:
+                stream.close()
+            out.append(json.loads(text))
+        return sorted(out, key=lambda c: c["version"])
 
     def _live_paths(self, name: str) -> list[str]:
         """Folders of the newest replace commit and of every append committed after it."""
-        commits = self._commits(name)
-        if commits is None:
-            return []
-        rows = sorted(commits.select("version", "path", "kind").collect(),
-                      key=lambda r: r["version"])
+        rows = self.commits(name)
         start = max((i for i, r in enumerate(rows) if r["kind"] != "append"), default=0)
         return [r["path"] for r in rows[start:]]
 
-    def last_commit(self, name: str):
-        """The newest commit row of ``name`` or None. Only one row reaches the driver."""
-        commits = self._commits(name)
-        if commits is None:
-            return None
-        rows = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+    def last_commit(self, name: str) -> dict | None:
+        rows = self.commits(name)
+        return rows[-1] if rows else None
 
     def exists(self, name: str) -> bool:
         return self.last_commit(name) is not None
 
     def names(self) -> list[str]:
         """Table names that have at least one committed version."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(conf)
+        root = self._path(self.root)
+        fs = self._fs(root)
         if not fs.exists(root):
             return []
-        found = [status.getPath().getName() for status in fs.listStatus(root)
-                 if status.isDirectory()]
+        found = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
         return sorted(n for n in found if self.exists(n))
 
     def read(self, name: str) -> DataFrame:
@@ -98,7 +104,7 @@ class TableStore:
 
     def cursor(self, name: str) -> str | None:
         commit = self.last_commit(name)
-        return None if commit is None else commit["cursor"]
+        return None if commit is None else commit.get("cursor")
 
     def replace(self, name: str, df: DataFrame, cursor: str | None = None,
                 note: str | None = None, partition_by: list[str] | None = None) -> str:
@@ -118,7 +124,16 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        commit = self.spark.createDataFrame(
-            [(version, path, now.replace(tzinfo=None), cursor, note, kind)], COMMIT_SCHEMA)
-        commit.coalesce(1).write.mode("append").json(self._commits_path(name))
+        record = {"version": version, "path": path, "kind": kind, "cursor": cursor,
+                  "note": note, "committed_at": now.isoformat()}
+        folder = self._commits_dir(name)
+        hidden, final = self._path(f"{folder}/.{version}.tmp"), self._path(f"{folder}/{version}.json")
+        fs = self._fs(final)
+        out = fs.create(hidden, False)
+        try:
+            out.write(bytearray(json.dumps(record).encode("utf-8")))
+        finally:
+            out.close()
+        if not fs.rename(hidden, final):
+            raise OSError(f"could not commit {final}")
         return path
