@@ -21,6 +21,10 @@ def _bucket_count(df: DataFrame, requested: int | None) -> int:
     return max(1, min(4 * parts, 4000))
 
 
+# Rows a range should hold at least before the data is cut into more ranges.
+ROWS_PER_RANGE = 100_000
+
+
 def add_range_bucket(df: DataFrame, order_col: str, groups: list[str],
                      n_buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
     """Adds ``_rb``: a range number that never decreases as ``order_col`` grows within a group.
@@ -35,7 +39,18 @@ def add_range_bucket(df: DataFrame, order_col: str, groups: list[str],
     probs = [i / n for i in range(1, n)]
     value = F.col(order_col).cast("double")
     rows = df.groupBy(*groups).agg(
-        F.array_distinct(F.percentile_approx(value, probs, accuracy)).alias("_bounds")).collect()
+        F.count(F.lit(1)).alias("_n"),
+        F.percentile_approx(value, probs, accuracy).alias("_bounds")).collect()
+
+    def thinned(row):
+        """Boundaries for as many ranges as the group's size calls for (at most n)."""
+        wanted = min(n, max(1, -(-row["_n"] // ROWS_PER_RANGE))) if n_buckets is None else n
+        bounds = row["_bounds"] or []
+        if wanted <= 1 or not bounds:
+            return []
+        step = len(bounds) / wanted
+        picked = [bounds[min(len(bounds) - 1, int(round(step * i)) - 1)] for i in range(1, wanted)]
+        return sorted({b for b in picked if b is not None})
 
     def bucket_of(bounds):
         if not bounds:
@@ -44,14 +59,14 @@ def add_range_bucket(df: DataFrame, order_col: str, groups: list[str],
         return F.size(F.filter(literal, lambda b: b < value))
 
     if not groups:
-        return df.withColumn("_rb", bucket_of(rows[0]["_bounds"] if rows else []))
+        return df.withColumn("_rb", bucket_of(thinned(rows[0]) if rows else []))
     expr = F.lit(0)
     for row in rows:
         match = None
         for g in groups:
             cond = F.col(g).isNull() if row[g] is None else F.col(g) == F.lit(row[g])
             match = cond if match is None else match & cond
-        expr = F.when(match, bucket_of(row["_bounds"])).otherwise(expr)
+        expr = F.when(match, bucket_of(thinned(row))).otherwise(expr)
     return df.withColumn("_rb", expr)
 
 

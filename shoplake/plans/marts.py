@@ -34,8 +34,10 @@ BEHAVIOR_COUNTS = [
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id. Replayed deliveries repeat whole rows, so any copy may stay."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id. Replayed deliveries repeat whole rows (rows equal in event_id are
+    copies), so a plain DISTINCT over the selected columns removes them; it runs as a hash
+    aggregate on the narrow projection, cheaper than keeping an arbitrary row per id."""
+    return events.distinct()
 
 
 def customer_behavior(events: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -112,8 +114,12 @@ def product_sales(products: DataFrame, items: DataFrame) -> DataFrame:
                     F.col("revenue").cast("decimal(31,2)").alias("revenue")))
 
 
-def order_stats(orders: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Per customer: orders of any status, completed value and mean, recency, return rate."""
+def order_stats(orders: DataFrame, as_of=DEFAULT_AS_OF, extra: dict | None = None) -> DataFrame:
+    """Per customer: orders of any status, completed value and mean, recency, return rate.
+
+    ``extra`` maps names to further per-customer aggregates computed in the same pass.
+    """
+    extra = extra or {}
     completed = F.col("status") == "completed"
     completed_amount = F.when(completed, F.col("total_amount"))
     agg = (orders.where(F.col("customer_id").isNotNull())
@@ -122,13 +128,15 @@ def order_stats(orders: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
                 F.sum(completed_amount).alias("completed_sum"),
                 F.count(completed_amount).alias("completed_n"),
                 F.max("order_date").alias("last_order"),
-                count_where(F.col("status") == "returned").alias("returned")))
+                count_where(F.col("status") == "returned").alias("returned"),
+                *[agg_expr.alias(name) for name, agg_expr in extra.items()]))
     return agg.select(
         "customer_id", "total_orders",
         F.coalesce(F.col("completed_sum").cast("double"), F.lit(0.0)).alias("lifetime_value"),
         ratio(F.col("completed_sum"), F.col("completed_n"), when_zero=None).alias("avg_order_value"),
         F.datediff(as_of_date(as_of), F.to_date("last_order")).alias("days_since_last_order"),
         ratio(F.col("returned"), F.col("total_orders")).alias("return_rate"),
+        *[F.col(name) for name in extra],
     )
 
 
@@ -172,6 +180,22 @@ def churn_labels(customers: DataFrame, orders: DataFrame, tickets: DataFrame,
                          churn_rule(days, tick, rate).alias("churn_label"))
 
 
+def order_and_payment_stats(orders: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF
+                            ) -> DataFrame:
+    """order_stats plus successful_payments in one pass over the orders.
+
+    Payments are first reduced to one row per order, joined one-to-one to the orders on
+    order_id (a uniform key), and everything per customer is then a single aggregation, so the
+    orders are scanned and shuffled by customer once instead of twice.
+    """
+    per_order = (payments.where(F.col("order_id").isNotNull())
+                 .groupBy("order_id")
+                 .agg(count_where(F.col("payment_status") == "captured").alias("captured")))
+    stats = order_stats(orders.join(per_order, "order_id", "left"), as_of,
+                        extra={"successful_payments": F.sum("captured")})
+    return stats
+
+
 def customer_360(customers: DataFrame, orders: DataFrame, payments: DataFrame | None,
                  tickets: DataFrame, events: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per customer: profile, order, payment, ticket and behaviour metrics and churn label.
@@ -180,10 +204,10 @@ def customer_360(customers: DataFrame, orders: DataFrame, payments: DataFrame |
     one-to-one and co-partitioned on customer_id. With ``payments=None`` the payment metric is
     left out (the workshop variant of the mart).
     """
+    per_customer_orders = (order_stats(orders, as_of) if payments is None
+                           else order_and_payment_stats(orders, payments, as_of))
     joined = (customers.select(*CUSTOMER_COLUMNS)
-              .join(order_stats(orders, as_of), "customer_id", "left"))
-    if payments is not None:
-        joined = joined.join(payment_stats(payments, orders), "customer_id", "left")
+              .join(per_customer_orders, "customer_id", "left"))
     joined = (joined.join(ticket_stats(tickets), "customer_id", "left")
               .join(customer_behavior(events, as_of).drop("event_timestamp")
                     .withColumnRenamed("support_tickets", "ticket_events"), "customer_id", "left"))
