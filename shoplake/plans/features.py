@@ -118,25 +118,32 @@ def engineer_customer_features(c360: DataFrame) -> DataFrame:
                        recency_bucket(F.col("days_since_last_order")).alias("recency_bucket"))
 
 
-def normalize_features(df: DataFrame, columns: list[str], keep: list[str]) -> DataFrame:
-    """Z-score ``columns`` over the whole table (population deviation over non-null values).
+def normalize_features(df: DataFrame, columns: list[str], keep: list[str],
+                       method: str = "zscore") -> DataFrame:
+    """Scale ``columns`` over the whole table: z-score (population deviation) or min-max.
 
+    Statistics use the non-null values; NULL stays NULL and a constant column gives 0.0.
     One aggregate pass produces two numbers per column; they reach the driver as a single row
     and are applied as literals, so the scaling pass is a plain projection.
     """
+    if method not in ("zscore", "minmax"):
+        raise ValueError(f"unknown scaling method {method}")
     aggs = []
     for c in columns:
         v = F.col(c).cast("double")
-        aggs += [F.avg(v).alias(f"m_{c}"), F.stddev_pop(v).alias(f"s_{c}")]
+        if method == "zscore":
+            aggs += [F.avg(v).alias(f"a_{c}"), F.stddev_pop(v).alias(f"b_{c}")]
+        else:
+            aggs += [F.min(v).alias(f"a_{c}"), (F.max(v) - F.min(v)).alias(f"b_{c}")]
     stats = df.agg(*aggs).collect()[0]
     scaled = []
     for c in columns:
-        mean, std = stats[f"m_{c}"], stats[f"s_{c}"]
+        shift, spread = stats[f"a_{c}"], stats[f"b_{c}"]
         v = F.col(c).cast("double")
-        if mean is None or std is None or std == 0.0 or std != std:
+        if shift is None or spread is None or spread == 0.0 or spread != spread:
             expr = F.when(v.isNotNull(), F.lit(0.0))
         else:
-            expr = (v - F.lit(mean)) / F.lit(std)
+            expr = (v - F.lit(shift)) / F.lit(spread)
         scaled.append(expr.alias(c))
     return df.select(*keep[:1], *scaled, *keep[1:])
 

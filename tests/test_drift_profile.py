@@ -174,3 +174,16 @@ def test_report_picks_tests_by_kind_and_size(spark):
     rows = {r[0]: r for r in dr.drift_report_rows(big, ["b", "c", "n"], 1001)}
     assert [rows[c][2] for c in "bcn"] == ["jensen_shannon", "jensen_shannon", "wasserstein"]
     assert all(rows[c][4] is None for c in "bcn")
+
+
+@pytest.mark.parametrize("name,job", [
+    ("dataset_summary", dj.dataset_summary_job), ("column_profile", dj.column_profile_job),
+    ("correlation_matrix", dj.correlation_matrix_job),
+    ("split_reference_current", dj.split_reference_current_job),
+    ("column_histogram", dj.column_histogram_job)])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_profile_matches_sql(spark, request, which, name, job):
+    from conftest import assert_matches_sql
+    from shoplake.plans.sql import read_sql
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(job(spark, data_dir), data_dir, read_sql(name), rel=1e-9)

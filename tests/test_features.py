@@ -106,3 +106,13 @@ def test_recency_buckets(spark):
     rows = {r.customer_id: r for r in fs.engineer_customer_features(df).collect()}
     assert [rows[i].recency_bucket for i in range(1, 6)] == ["recent", "active", "active", "lapsed", "lapsed"]
     assert rows[2].log_lifetime_value is None and rows[1].log_lifetime_value == 0.0
+
+
+def test_normalize_methods(spark):
+    df = spark.createDataFrame([(1, 2.0, 5.0, 0), (2, 4.0, 5.0, 1), (3, None, 5.0, 0), (4, 6.0, 5.0, 1)],
+                               "customer_id BIGINT, a DOUBLE, c DOUBLE, churn_label INT")
+    z = {r.customer_id: r for r in fs.normalize_features(df, ["a", "c"], ["customer_id", "churn_label"]).collect()}
+    sd = (((2 - 4) ** 2 + 0 + (6 - 4) ** 2) / 3) ** 0.5
+    assert z[1].a == pytest.approx(-2 / sd) and z[3].a is None and z[2].c == 0.0
+    mm = {r.customer_id: r for r in fs.normalize_features(df, ["a", "c"], ["customer_id", "churn_label"], "minmax").collect()}
+    assert (mm[1].a, mm[2].a, mm[4].a) == (0.0, 0.5, 1.0) and mm[4].c == 0.0
