@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.stats import chi_square_sf, ks_two_sample_p_value, normal_two_sided
-from shoplake.operators.ordered import add_range_bucket, running_sums
+from shoplake.operators.ordered import running_sums
 
 # Thresholds of the drift tests.
 P_VALUE_THRESHOLD = 0.05
@@ -45,23 +45,6 @@ def value_counts(long: DataFrame) -> DataFrame:
         F.count_if(F.col("side") == 0).alias("r"), F.count_if(F.col("side") == 1).alias("c"))
 
 
-def _with_next_value(df: DataFrame) -> DataFrame:
-    """Adds ``next_value``: the next larger value of the same column (NULL for the largest).
-
-    Uses the same range split as the running sums: inside a range a lead, at a range's end the
-    smallest value of the next non-empty range, taken from a per-range table of bounded size.
-    """
-    bucketed = add_range_bucket(df, "value", ["column"])
-    mins = bucketed.groupBy("column", "_rb").agg(F.min("value").alias("_min"))
-    after = Window.partitionBy("column").orderBy("_rb").rowsBetween(1, Window.unboundedFollowing)
-    nxt = mins.select("column", "_rb", F.min("_min").over(after).alias("_next_range_min"))
-    inside = Window.partitionBy("column", "_rb").orderBy("value")
-    return (bucketed.join(F.broadcast(nxt), ["column", "_rb"], "left")
-            .withColumn("next_value", F.coalesce(F.lead("value").over(inside),
-                                                 F.col("_next_range_min")))
-            .drop("_rb", "_next_range_min"))
-
-
 def column_statistics(ref: DataFrame, cur: DataFrame, columns: list[str]) -> dict[str, dict]:
     """All drift statistics of every column, as plain numbers keyed by column name."""
     counts = value_counts(long_values(ref, cur, columns)).persist()
@@ -93,8 +76,8 @@ def column_statistics(ref: DataFrame, cur: DataFrame, columns: list[str]) -> dic
             F.sum(F.when(F.col("r") > 0, F.try_divide((F.col("c") - expected) ** 2, expected)))
             .alias("chi_square"),
             F.sum(0.5 * kl(F.col("p")) + 0.5 * kl(F.col("q"))).alias("js_divergence"))
-        cdf = running_sums(_with_next_value(shares), ["value"],
-                           {"cum_r": F.col("r"), "cum_c": F.col("c")}, groups=["column"])
+        cdf = running_sums(shares, ["value"], {"cum_r": F.col("r"), "cum_c": F.col("c")},
+                           groups=["column"], next_value="next_value")
         gap = F.abs(F.try_divide(F.col("cum_r").cast("double"), F.col("n_ref"))
                     - F.try_divide(F.col("cum_c").cast("double"), F.col("n_cur")))
         cdf_stats = cdf.groupBy("column").agg(

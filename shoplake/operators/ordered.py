@@ -72,33 +72,42 @@ def add_range_bucket(df: DataFrame, order_col: str, groups: list[str],
 
 def running_sums(df: DataFrame, order_cols: list[str], sums: dict[str, Column],
                  groups: list[str] | None = None, n_buckets: int | None = None,
-                 inclusive: bool = True) -> DataFrame:
+                 inclusive: bool = True, next_value: str | None = None) -> DataFrame:
     """Adds, for each name in ``sums``, the running total of that expression in the order
     ``order_cols`` (ascending, NULLs first) within ``groups``.
 
     ``inclusive`` includes the current row; otherwise the total of the rows strictly before it.
     ``order_cols`` should make a total order (append a key) for deterministic results; the
-    first one drives the range split and must be numeric.
+    first one drives the range split and must be numeric. With ``next_value`` set, that column
+    also receives the next row's value of the first order column (NULL for the last row).
     """
     groups = groups or []
     names = list(sums)
     base = df.select("*", *[expr.alias(f"_w_{n}") for n, expr in sums.items()])
     bucketed = add_range_bucket(base, order_cols[0], groups, n_buckets)
+    first = order_cols[0]
     totals = bucketed.groupBy(*groups, "_rb").agg(
-        *[F.sum(f"_w_{n}").alias(f"_t_{n}") for n in names])
+        F.min(first).alias("_min"), *[F.sum(f"_w_{n}").alias(f"_t_{n}") for n in names])
     before = Window.partitionBy(*groups).orderBy("_rb").rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = totals.select(*groups, "_rb", *[
+    after = Window.partitionBy(*groups).orderBy("_rb").rowsBetween(1, Window.unboundedFollowing)
+    offsets = totals.select(*groups, "_rb", F.min("_min").over(after).alias("_next_min"), *[
         F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in names])
     # The offsets table has one row per (group, range), a bounded size.
     joined = bucketed.join(F.broadcast(offsets), [*groups, "_rb"], "left")
     frame_end = Window.currentRow if inclusive else -1
     inside = (Window.partitionBy(*groups, "_rb").orderBy(*order_cols)
               .rowsBetween(Window.unboundedPreceding, frame_end))
+    extra = []
+    if next_value:
+        following = Window.partitionBy(*groups, "_rb").orderBy(*order_cols)
+        extra.append(F.coalesce(F.lead(first).over(following), F.col("_next_min"))
+                     .alias(next_value))
     out = joined.select("*", *[
         (F.col(f"_off_{n}") + F.coalesce(F.sum(f"_w_{n}").over(inside), F.lit(0))).alias(n)
-        for n in names])
-    return out.drop("_rb", *[f"_w_{n}" for n in names], *[f"_off_{n}" for n in names])
+        for n in names], *extra)
+    return out.drop("_rb", "_next_min", *[f"_w_{n}" for n in names],
+                    *[f"_off_{n}" for n in names])
 
 
 def with_row_number(df: DataFrame, order_cols: list[str], groups: list[str] | None = None,

@@ -9,7 +9,7 @@ decimal and turned into double only at the end. ``as_of`` replaces the wall cloc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake import DEFAULT_AS_OF
@@ -33,11 +33,29 @@ BEHAVIOR_COUNTS = [
 ]
 
 
-def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id. Replayed deliveries repeat whole rows (rows equal in event_id are
-    copies), so a plain DISTINCT over the selected columns removes them; it runs as a hash
-    aggregate on the narrow projection, cheaper than keeping an arbitrary row per id."""
-    return events.distinct()
+# Event types counted by the behaviour marts, with the small integer code each gets internally.
+EVENT_CODES = {"page_view": 1, "add_to_cart": 2, "checkout": 3, "support_ticket": 4}
+
+
+def event_code(event_type) -> Column:
+    """The tracked event type as a small integer (exact match), 0 for anything else or NULL."""
+    code = F.lit(0)
+    for kind, value in reversed(EVENT_CODES.items()):
+        code = F.when(event_type == F.lit(kind), F.lit(value)).otherwise(code)
+    return code
+
+
+def distinct_events(events: DataFrame, *extra: str) -> DataFrame:
+    """(event_id, customer_id, code, *extra), one row per event_id.
+
+    Replayed deliveries repeat whole rows (rows equal in event_id are copies), so a DISTINCT
+    over these fixed-width columns removes them exactly. The rows are first hash-partitioned by
+    event_id, a uniform key, so the de-duplication runs spread over the cluster instead of as
+    a map-side pre-aggregation that would find almost nothing to combine.
+    """
+    return (events.select("event_id", "customer_id",
+                          event_code(F.col("event_type")).alias("code"), *extra)
+            .repartition("event_id").distinct())
 
 
 def customer_behavior(events: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -46,10 +64,10 @@ def customer_behavior(events: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     Event types match exactly; there is no time filter (the ``_30d`` names are historical).
     """
     per_customer = (
-        distinct_events(events.select("event_id", "customer_id", "event_type"))
+        distinct_events(events)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(*[count_where(F.col("event_type") == F.lit(kind)).alias(name)
+        .agg(*[count_where(F.col("code") == F.lit(EVENT_CODES[kind])).alias(name)
                for name, kind in BEHAVIOR_COUNTS])
     )
     return per_customer.select(
@@ -65,15 +83,17 @@ def customer_behavior_windowed(events: DataFrame, as_of=DEFAULT_AS_OF, days: int
     ``as_of - days < event_ts <= as_of``; support-ticket events stay lifetime."""
     ts = F.col("event_ts")
     in_window = (ts > as_of_lit(as_of) - F.make_dt_interval(F.lit(days))) & (ts <= as_of_lit(as_of))
-    kind = F.col("event_type")
+    code = F.col("code")
     per_customer = (
-        distinct_events(events.select("event_id", "customer_id", "event_type", "event_ts"))
+        distinct_events(events, "event_ts")
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(count_where(in_window & (kind == "page_view")).alias("page_views_30d"),
-             count_where(in_window & (kind == "add_to_cart")).alias("add_to_cart_30d"),
-             count_where(in_window & (kind == "checkout")).alias("checkout_events_30d"),
-             count_where(kind == "support_ticket").alias("support_tickets"))
+        .agg(count_where(in_window & (code == EVENT_CODES["page_view"])).alias("page_views_30d"),
+             count_where(in_window & (code == EVENT_CODES["add_to_cart"]))
+             .alias("add_to_cart_30d"),
+             count_where(in_window & (code == EVENT_CODES["checkout"]))
+             .alias("checkout_events_30d"),
+             count_where(code == EVENT_CODES["support_ticket"]).alias("support_tickets"))
     )
     return per_customer.select(
         "customer_id", "page_views_30d", "add_to_cart_30d", "checkout_events_30d",
@@ -264,11 +284,11 @@ def customer_summary(customers: DataFrame, orders: DataFrame, events: DataFrame,
               F.count(F.lit(1)).alias("order_rows"),
               F.sum(F.when(F.col("status") == "completed", F.col("total_amount"))).alias("spend"),
               F.max("order_date").alias("last_order_date")))
-    e = (distinct_events(events.select("event_id", "customer_id", "event_type"))
+    e = (distinct_events(events)
          .where(F.col("customer_id").isNotNull())
          .groupBy("customer_id")
          .agg(F.count(F.lit(1)).alias("event_rows"),
-              count_where(F.col("event_type") == "support_ticket").alias("ticket_events")))
+              count_where(F.col("code") == EVENT_CODES["support_ticket"]).alias("ticket_events")))
     joined = (customers.select("customer_id", "first_name", "last_name", "country", "age",
                                "is_premium")
               .join(o, "customer_id", "left").join(e, "customer_id", "left"))

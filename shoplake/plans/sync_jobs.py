@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from shoplake.plans import marts
 from shoplake.plans.context import Sources, run_store
 from shoplake.plans.staging import STAGING_MODELS
-from shoplake.session import new_run_dir
+from shoplake.session import new_run_dir, run_concurrently
 from shoplake.sources import sync
 from shoplake.sources.schemas import OPERATIONAL_TABLES
 from shoplake.sources.tables import TableStore, load
@@ -91,11 +91,11 @@ def customer_360_current_job(spark: SparkSession, data_dir: str, as_of=CHANGE_WI
 
 def build_staging(store: TableStore) -> DataFrame:
     """Write the eight staging tables from the raw copies; one row per model with its rows."""
-    counts = []
-    for model, (source, build) in STAGING_MODELS.items():
-        store.replace(model, build(store.read(sync.raw_name(source))))
-        counts.append(store.read(model).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(model).alias("model"), "row_count"))
+    run_concurrently([lambda m=m, src=src, build=build:
+                      store.replace(m, build(store.read(sync.raw_name(src))))
+                      for m, (src, build) in STAGING_MODELS.items()])
+    counts = [store.read(m).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(m).alias("model"), "row_count") for m in STAGING_MODELS]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -63,3 +63,17 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder below the shared folder for one job run."""
     return f"{shared_dir(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def run_concurrently(tasks, max_workers: int = 8) -> list:
+    """Run independent Spark actions from driver threads and return their results in order.
+
+    Each action becomes its own Spark job; running them together lets small jobs (one per
+    table of a sync, say) share the executors instead of queueing one after another.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]

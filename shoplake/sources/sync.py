@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DataType, DecimalType, DoubleType, FloatType,
                                IntegerType, LongType, ShortType)
 
+from shoplake.session import run_concurrently
 from shoplake.sources.schemas import OPERATIONAL_TABLES
 from shoplake.sources.tables import TableStore, load
 
@@ -34,11 +35,10 @@ def full_sync(spark: SparkSession, data_dir: str, store: TableStore,
     Each raw table is replaced only after its new copy is completely written. Returns one row
     per source with the rows copied, counted from the written table.
     """
-    counts = []
-    for table in tables:
-        store.replace(raw_name(table), load(spark, data_dir, table))
-        counts.append(store.read(raw_name(table)).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(table).alias("table_name"), "row_count"))
+    run_concurrently([lambda t=t: store.replace(raw_name(t), load(spark, data_dir, t))
+                      for t in tables])
+    counts = [store.read(raw_name(t)).agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(t).alias("table_name"), "row_count") for t in tables]
     return reduce(DataFrame.unionByName, counts)
 
 

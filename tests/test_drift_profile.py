@@ -187,3 +187,13 @@ def test_profile_matches_sql(spark, request, which, name, job):
     from shoplake.plans.sql import read_sql
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, data_dir), data_dir, read_sql(name), rel=1e-9)
+
+
+def test_running_sums_next_value(spark):
+    rows = [(i, float(v)) for i, v in enumerate([5, 1, 9, 3, 3, 7, 12, 0, 4, 8, 2, 6])]
+    df = spark.createDataFrame(rows, "id BIGINT, v DOUBLE")
+    got = {r.id: r.nxt for r in running_sums(df, ["v", "id"], {"c": df.v}, n_buckets=4,
+                                              next_value="nxt").collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    for pos, (i, v) in enumerate(ordered):
+        assert got[i] == (ordered[pos + 1][1] if pos + 1 < len(ordered) else None)
