@@ -10,12 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions.columns import as_of_lit, log1p_or_null, recency_bucket
+from shoplake.functions.columns import (as_of_lit, count_where, log1p_or_null, ratio,
+                                        recency_bucket)
 from shoplake.operators.asof import point_in_time_join
 from shoplake.plans import marts
 
@@ -102,12 +101,71 @@ def customer_history_snapshot(customers, orders, payments, tickets, events, as_o
                     .alias("behavior_support_tickets")))
 
 
+def _snapshot_index(ts, dates: list[str]):
+    """Index of the first snapshot date at or after ``ts`` (NULL when after the last one)."""
+    expr = F.lit(None).cast("int")
+    for i in reversed(range(len(dates))):
+        expr = F.when(ts <= as_of_lit(f"{dates[i]} 00:00:00"), F.lit(i)).otherwise(expr)
+    return expr
+
+
 def customer_stats_history(customers, orders, payments, tickets, events,
                            dates=HISTORY_DATES) -> DataFrame:
-    """Snapshots at several dates, each computed only from data known at that date."""
-    snaps = [customer_history_snapshot(customers, orders, payments, tickets, events,
-                                       f"{d} 00:00:00") for d in dates]
-    return reduce(DataFrame.unionByName, snaps)
+    """Snapshots at several dates, each computed only from data known at that date.
+
+    All the snapshot metrics are additive over time (counts and sums) or a running maximum
+    (last order date), so each order and event is assigned once to the first snapshot that can
+    see it, reduced per (customer, snapshot) in one pass, and accumulated over the snapshots of
+    each customer with a short window. Work grows with the data, not with data x snapshots.
+    ``payments`` and ``tickets`` are accepted for symmetry with customer_360; the published
+    columns do not depend on them.
+    """
+    dates = sorted(dates)
+    completed = F.col("status") == "completed"
+    per_order = (orders.where(F.col("customer_id").isNotNull())
+                 .withColumn("_i", _snapshot_index(F.col("order_date"), dates))
+                 .where(F.col("_i").isNotNull())
+                 .groupBy("customer_id", "_i")
+                 .agg(F.count(F.lit(1)).alias("n_orders"),
+                      F.sum(F.when(completed, F.col("total_amount"))).alias("completed_sum"),
+                      F.count(F.when(completed, F.col("total_amount"))).alias("completed_n"),
+                      F.max("order_date").alias("last_order")))
+    per_event = (marts.distinct_events(events, "event_ts")
+                 .where(F.col("customer_id").isNotNull())
+                 .withColumn("_i", _snapshot_index(F.col("event_ts"), dates))
+                 .where(F.col("_i").isNotNull())
+                 .groupBy("customer_id", "_i")
+                 .agg(count_where(F.col("code") == marts.EVENT_CODES["page_view"])
+                      .alias("page_views"),
+                      count_where(F.col("code") == marts.EVENT_CODES["support_ticket"])
+                      .alias("ticket_events"),
+                      F.count(F.lit(1)).alias("n_events")))
+    snapshot_days = F.array(*[F.lit(i) for i in range(len(dates))])
+    grid = customers.select("customer_id", "age", "country", "is_premium",
+                            F.explode(snapshot_days).alias("_i"))
+    cells = (grid.join(per_order, ["customer_id", "_i"], "left")
+             .join(per_event, ["customer_id", "_i"], "left"))
+    upto = Window.partitionBy("customer_id").orderBy("_i").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    total_orders = F.coalesce(F.sum("n_orders").over(upto), F.lit(0))
+    spent = F.sum("completed_sum").over(upto)
+    spent_n = F.sum("completed_n").over(upto)
+    last_order = F.max("last_order").over(upto)
+    event_ts = F.element_at(F.array(*[as_of_lit(f"{d} 00:00:00") for d in dates]),
+                            F.col("_i") + 1)
+    days = F.datediff(F.to_date(event_ts), F.to_date(last_order))
+    return cells.select(
+        "customer_id", event_ts.alias("event_timestamp"),
+        F.col("age").cast("bigint").alias("age"), "country", "is_premium",
+        total_orders.cast("bigint").alias("total_orders"),
+        F.coalesce(spent.cast("double"), F.lit(0.0)).alias("lifetime_value"),
+        F.coalesce(days, F.lit(marts.NO_ORDER_RECENCY)).cast("bigint")
+        .alias("days_since_last_order"),
+        F.coalesce(ratio(spent, spent_n, when_zero=None), F.lit(0.0)).alias("avg_order_value"),
+        F.coalesce(F.sum("page_views").over(upto), F.lit(0)).cast("bigint")
+        .alias("page_views_30d"),
+        F.coalesce(F.sum("ticket_events").over(upto), F.lit(0)).cast("bigint")
+        .alias("behavior_support_tickets"))
 
 
 def engineer_customer_features(c360: DataFrame) -> DataFrame:

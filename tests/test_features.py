@@ -116,3 +116,17 @@ def test_normalize_methods(spark):
     assert z[1].a == pytest.approx(-2 / sd) and z[3].a is None and z[2].c == 0.0
     mm = {r.customer_id: r for r in fs.normalize_features(df, ["a", "c"], ["customer_id", "churn_label"], "minmax").collect()}
     assert (mm[1].a, mm[2].a, mm[4].a) == (0.0, 0.5, 1.0) and mm[4].c == 0.0
+
+
+def test_history_equals_one_snapshot_per_date(spark, odd):
+    from functools import reduce
+    from pyspark.sql import DataFrame
+    from shoplake.sources.tables import load
+    t = {n: load(spark, odd, n) for n in ["customers", "shop_orders", "payments",
+                                          "support_tickets", "web_events"]}
+    args = (t["customers"], t["shop_orders"], t["payments"], t["support_tickets"], t["web_events"])
+    fast = fs.customer_stats_history(*args)
+    slow = reduce(DataFrame.unionByName, [fs.customer_history_snapshot(*args, f"{d} 00:00:00")
+                                          for d in fs.HISTORY_DATES])
+    assert fast.count() == slow.count()
+    assert fast.exceptAll(slow.select(*fast.columns)).count() == 0
