@@ -20,34 +20,34 @@ def _is_missing(df: DataFrame, c: str):
 def dataset_summary(df: DataFrame) -> DataFrame:
     """Rows, columns, missing cells (NULL or NaN), duplicate rows, empty and constant columns.
 
-    One aggregate pass gives per-column non-null counts, minimum and maximum: a column is empty
-    when it has no non-null value, and constant when it holds a single value, NULL counting as
-    one (all NULL, or no NULL and minimum equal to maximum). Duplicates need one distinct pass.
+    The table is first reduced to its distinct rows with their multiplicities (one shuffle);
+    every figure is then an aggregate over that reduced table: row count and distinct count
+    directly, per-column missing and non-null counts weighted by multiplicity, and per-column
+    minimum and maximum. A column is empty when it has no non-null value, and constant when it
+    holds a single value, NULL counting as one (all NULL, or no NULL and minimum = maximum).
     """
     cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("n")]
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    weight = F.col("_c")
+    aggs = [F.sum(weight).alias("n"), F.count(F.lit(1)).alias("d")]
     for i, c in enumerate(cols):
-        aggs += [F.count_if(_is_missing(df, c)).alias(f"miss{i}"),
-                 F.count(F.col(c)).alias(f"nn{i}"),
+        aggs += [F.sum(F.when(_is_missing(df, c), weight).otherwise(0)).alias(f"miss{i}"),
+                 F.sum(F.when(F.col(c).isNotNull(), weight).otherwise(0)).alias(f"nn{i}"),
                  F.min(F.col(c)).alias(f"min{i}"), F.max(F.col(c)).alias(f"max{i}")]
-    stats = df.agg(*aggs)
+    stats = grouped.agg(*aggs)
+    n = F.coalesce(F.col("n"), F.lit(0))
     missing = sum((F.col(f"miss{i}") for i in range(len(cols))), F.lit(0))
-    empty = sum((F.when(F.col(f"nn{i}") == 0, 1).otherwise(0) for i in range(len(cols))),
-                F.lit(0))
-    constant = sum((F.when((F.col(f"nn{i}") == 0)
-                           | ((F.col(f"nn{i}") == F.col("n"))
+    empty = sum((F.when(F.coalesce(F.col(f"nn{i}"), F.lit(0)) == 0, 1).otherwise(0)
+                 for i in range(len(cols))), F.lit(0))
+    constant = sum((F.when((F.coalesce(F.col(f"nn{i}"), F.lit(0)) == 0)
+                           | ((F.col(f"nn{i}") == n)
                               & (F.col(f"min{i}") == F.col(f"max{i}"))), 1).otherwise(0)
                     for i in range(len(cols))), F.lit(0))
-    distinct_rows = df.distinct().agg(F.count(F.lit(1)).alias("d"))
-    summary = stats.select(F.col("n").alias("n_rows"), F.lit(len(cols)).alias("n_columns"),
-                           missing.cast("bigint").alias("missing_cells"),
-                           empty.cast("int").alias("empty_columns"),
-                           constant.cast("int").alias("constant_columns"),
-                           F.lit(1).alias("_j"))
-    return (summary.join(distinct_rows.withColumn("_j", F.lit(1)), "_j")
-            .select("n_rows", "n_columns", "missing_cells",
-                    (F.col("n_rows") - F.col("d")).alias("duplicate_rows"),
-                    "empty_columns", "constant_columns"))
+    return stats.select(n.cast("bigint").alias("n_rows"), F.lit(len(cols)).alias("n_columns"),
+                        F.coalesce(missing, F.lit(0)).cast("bigint").alias("missing_cells"),
+                        (n - F.col("d")).cast("bigint").alias("duplicate_rows"),
+                        empty.cast("int").alias("empty_columns"),
+                        constant.cast("int").alias("constant_columns"))
 
 
 def melt_numeric(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -85,7 +85,7 @@ def train_random_forest(train: DataFrame, trees: int = 20, depth: int = 5, seed:
     """Fit the forest. Fails when the training rows do not hold both classes."""
     rows = training_rows(train, columns, label).persist()
     try:
-        classes = [r["_label"] for r in rows.select("_label").distinct().collect()]
+        classes = [r["_label"] for r in rows.select("_label").distinct().limit(3).collect()]
         if sorted(classes) != [0.0, 1.0]:
             raise ValueError(f"training needs both classes 0 and 1, found {sorted(classes)}")
         return random_forest_pipeline(trees, depth, seed, columns).fit(rows)

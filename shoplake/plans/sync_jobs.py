@@ -40,17 +40,19 @@ def check_row_counts(spark: SparkSession, data_dir: str, store: TableStore,
     present = set(sync.raw_tables_present(store))
     parts = []
     for table in tables:
-        expected = load(spark, data_dir, table).agg(F.count(F.lit(1)).alias("expected"))
+        parts.append(load(spark, data_dir, table).agg(F.count(F.lit(1)).alias("n"))
+                     .select(F.lit(table).alias("table_name"), F.lit("expected").alias("kind"),
+                             "n"))
         if table in present:
-            loaded = store.read(sync.raw_name(table)).agg(F.count(F.lit(1)).alias("loaded"))
-        else:
-            loaded = spark.createDataFrame([(None,)], "loaded BIGINT")
-        parts.append(expected.withColumn("_j", F.lit(1))
-                     .join(loaded.withColumn("_j", F.lit(1)), "_j")
-                     .select(F.lit(table).alias("table_name"), "expected", "loaded",
-                             F.coalesce(F.col("expected") == F.col("loaded"), F.lit(False))
-                             .alias("matches")))
-    return reduce(DataFrame.unionByName, parts)
+            parts.append(store.read(sync.raw_name(table)).agg(F.count(F.lit(1)).alias("n"))
+                         .select(F.lit(table).alias("table_name"),
+                                 F.lit("loaded").alias("kind"), "n"))
+    counts = reduce(DataFrame.unionByName, parts).groupBy("table_name").agg(
+        F.max(F.when(F.col("kind") == "expected", F.col("n"))).alias("expected"),
+        F.max(F.when(F.col("kind") == "loaded", F.col("n"))).alias("loaded"))
+    return counts.select("table_name", "expected", "loaded",
+                         F.coalesce(F.col("expected") == F.col("loaded"), F.lit(False))
+                         .alias("matches"))
 
 
 def check_row_counts_job(spark: SparkSession, data_dir: str, store_root: str | None = None
