@@ -148,3 +148,19 @@ def request_feature_drift_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     ref = training_set(spark, data_dir, store, as_of)
     cur = Sources(spark, data_dir)["score_requests"]
     return drift_report(spark, ref, cur, marts.MODEL_FEATURES)
+
+
+SCORED_DRIFT_COLUMNS = [*marts.MODEL_FEATURES, "churn_label", "prediction"]
+
+
+def scored_set_drift_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                         store_root: str | None = None) -> DataFrame:
+    """Drift between the first and second half (key order) of the scored set, over the
+    features, the label and the model's prediction: the report the quality step publishes."""
+    from shoplake.plans.model_jobs import score_batch_job
+    store = run_store(spark, "scored_drift", store_root)
+    scored = split_reference_current(score_batch_job(spark, data_dir, as_of, store.root))
+    ref = scored.where(F.col("part") == "reference")
+    cur = scored.where(F.col("part") == "current")
+    store.replace("scored_drift_report", drift_report(spark, ref, cur, SCORED_DRIFT_COLUMNS))
+    return store.read("scored_drift_report")

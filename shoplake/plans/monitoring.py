@@ -70,3 +70,19 @@ def metric_latest_job(spark: SparkSession, data_dir: str, at="2024-07-15 00:00:0
 def counter_rate_job(spark: SparkSession, data_dir: str, metric: str = "scorer_requests_total",
                      window_seconds: int = 300) -> DataFrame:
     return counter_rate(Sources(spark, data_dir)["metric_samples"], metric, window_seconds)
+
+
+def targets_up(samples: DataFrame, at, metric: str = "target_up") -> DataFrame:
+    """Per job, the scrape targets known at ``at`` and how many are up (latest value 1).
+
+    The dashboard's target count: the latest non-null sample of every target series, then one
+    aggregate per job.
+    """
+    latest = metric_latest(samples.where(F.col("metric") == metric), at)
+    return latest.groupBy("job").agg(
+        F.count(F.lit(1)).alias("targets"),
+        F.count_if(F.col("last_value") == 1.0).alias("up"))
+
+
+def targets_up_job(spark: SparkSession, data_dir: str, at="2024-07-15 00:00:00") -> DataFrame:
+    return targets_up(Sources(spark, data_dir)["metric_samples"], at)

@@ -197,3 +197,10 @@ def test_running_sums_next_value(spark):
     ordered = sorted(rows, key=lambda r: (r[1], r[0]))
     for pos, (i, v) in enumerate(ordered):
         assert got[i] == (ordered[pos + 1][1] if pos + 1 < len(ordered) else None)
+
+
+def test_scored_set_drift_report(spark, sf001, tmp_path):
+    rows = {r.column: r for r in dj.scored_set_drift_job(spark, sf001, store_root=str(tmp_path)).collect()}
+    assert set(rows) == set(dj.SCORED_DRIFT_COLUMNS)
+    assert rows["prediction"].kind == "binary" and rows["prediction"].test == "z"
+    assert len({r.dataset_drift for r in rows.values()}) == 1

@@ -46,3 +46,9 @@ def test_knn_blocks_and_ties(spark):
         cands = sorted((math.dist(qv, v), j) for j, v in valid if j != qi)[:3]
         for rank, (d, j) in enumerate(cands, start=1):
             assert got[(qi, rank)] == (j, pytest.approx(d))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_targets_up_matches_sql(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    assert_matches_sql(mo.targets_up_job(spark, data_dir), data_dir, read_sql("targets_up"))
