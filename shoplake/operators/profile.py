@@ -3,6 +3,8 @@ histograms, each computed in a few aggregate passes over the cluster."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -119,37 +121,46 @@ def column_quantiles_approx(df: DataFrame, columns: list[str],
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson correlation for every ordered pair (diagonal included), in one aggregate pass.
-
-    Each pair uses only rows where both values are present and not NaN; NULL when a column is
-    constant there or fewer than two rows remain.
+    """Pearson correlation for every ordered pair (diagonal included).
+
+    Each pair uses the rows where both values are present and not NaN. Two passes keep it both
+    cheap and accurate: one aggregate gives each column's mean, which is subtracted so that the
+    second pass only needs plain sums of centred values and their products per pair (shifting a
+    column does not change a correlation). NULL when a column is constant over the pair's rows
+    or fewer than two rows remain; the diagonal is 1.0 unless NULL. The many aggregate
+    expressions are written as SQL text, which Spark parses once.
     """
-    def clean(c):
-        v = F.col(c).cast("double")
-        return F.when(v.isNotNull() & ~F.isnan(v), v)
-
+    cleaned = df.selectExpr(*[f"CASE WHEN isnan(CAST(`{c}` AS DOUBLE)) THEN NULL "
+                              f"ELSE CAST(`{c}` AS DOUBLE) END AS c{i}"
+                              for i, c in enumerate(columns)])
+    means = cleaned.selectExpr(*[f"avg(c{i}) AS m{i}" for i in range(len(columns))]).collect()[0]
+    centred = cleaned.selectExpr(*[f"c{i} - CAST({float(means[f'm{i}'] or 0.0)!r} AS DOUBLE) AS d{i}"
+                                   for i in range(len(columns))])
     aggs = []
+    for i in range(len(columns)):
+        for j in range(i, len(columns)):
+            xm = f"CASE WHEN d{j} IS NOT NULL THEN d{i} END"
+            ym = f"CASE WHEN d{i} IS NOT NULL THEN d{j} END"
+            k = f"{i}_{j}"
+            aggs += [f"count({xm}) AS n_{k}", f"sum({xm}) AS sx_{k}", f"sum({ym}) AS sy_{k}",
+                     f"sum({xm} * {xm}) AS sxx_{k}", f"sum({ym} * {ym}) AS syy_{k}",
+                     f"sum({xm} * {ym}) AS sxy_{k}"]
+    stats = centred.selectExpr(*aggs).collect()[0]
+    rows = []
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            if j < i:
-                continue
-            both = clean(a).isNotNull() & clean(b).isNotNull()
-            x, y = F.when(both, clean(a)), F.when(both, clean(b))
-            aggs += [F.count(x).alias(f"n_{i}_{j}"), F.covar_samp(x, y).alias(f"cov_{i}_{j}"),
-                     F.stddev_samp(x).alias(f"sx_{i}_{j}"), F.stddev_samp(y).alias(f"sy_{i}_{j}")]
-    stats = df.agg(*aggs)
-    cells = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            n, cov = F.col(f"n_{lo}_{hi}"), F.col(f"cov_{lo}_{hi}")
-            sx, sy = F.col(f"sx_{lo}_{hi}"), F.col(f"sy_{lo}_{hi}")
-            value = F.when((n >= 2) & (sx > 0) & (sy > 0), F.try_divide(cov, sx * sy))
-            if i == j:
-                value = F.when((n >= 2) & (sx > 0), F.lit(1.0))
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  value.alias("corr")))
-    return stats.select(F.explode(F.array(*cells)).alias("c")).select("c.*")
+            k = f"{min(i, j)}_{max(i, j)}"
+            n = float(stats[f"n_{k}"] or 0)
+            sx, sy = stats[f"sx_{k}"] or 0.0, stats[f"sy_{k}"] or 0.0
+            vx = n * (stats[f"sxx_{k}"] or 0.0) - sx * sx
+            vy = n * (stats[f"syy_{k}"] or 0.0) - sy * sy
+            cov = n * (stats[f"sxy_{k}"] or 0.0) - sx * sy
+            value = None
+            if n >= 2 and vx > 0 and vy > 0:
+                value = 1.0 if i == j else max(-1.0, min(1.0, cov / math.sqrt(vx * vy)))
+            rows.append((a, b, value))
+    # The matrix is columns x columns numbers computed from one aggregate row.
+    return df.sparkSession.createDataFrame(rows, "col_a STRING, col_b STRING, corr DOUBLE")
 
 
 def shared_histogram(spark: SparkSession, ref: DataFrame, cur: DataFrame, column: str,
