@@ -42,12 +42,14 @@ def reference_and_current(spark: SparkSession, data_dir: str, store: TableStore,
 
 def split_reference_current_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                 n_reference: int | None = None) -> DataFrame:
+    """Reference and current parts of the training rows by key order."""
     store = run_store(spark, "split_parts")
     return split_reference_current(training_set(spark, data_dir, store, as_of),
                                    n_reference=n_reference).select("customer_id", "part")
 
 
 def dataset_summary_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Whole-table summary of customer_360: rows, missing cells, duplicates, empty columns."""
     store = run_store(spark, "summary")
     src = Sources(spark, data_dir)
     store.replace("customer_360", marts.customer_360(
@@ -57,16 +59,19 @@ def dataset_summary_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def column_profile_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Exact profile of the eight model features: counts, distinct, mode, quartiles, mean, std."""
     store = run_store(spark, "profile")
     return pr.column_profile(training_set(spark, data_dir, store, as_of), marts.MODEL_FEATURES)
 
 
 def column_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles and quartiles of the scoring requests' features, exact counts."""
     return pr.column_quantiles_approx(Sources(spark, data_dir)["score_requests"],
                                       marts.MODEL_FEATURES)
 
 
 def correlation_matrix_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Pearson correlation of every pair of the eight model features."""
     store = run_store(spark, "correlation")
     return pr.correlation_matrix(training_set(spark, data_dir, store, as_of),
                                  marts.MODEL_FEATURES)
@@ -74,6 +79,7 @@ def correlation_matrix_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 def column_histogram_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                          column: str = "avg_order_value", bins: int = 10) -> DataFrame:
+    """avg_order_value of the reference and current parts on ten shared equal-width bins."""
     ref, cur = reference_and_current(spark, data_dir, run_store(spark, "histogram"), as_of)
     return pr.shared_histogram(spark, ref, cur, column, bins)
 
@@ -85,6 +91,7 @@ def _single_test(spark, data_dir, as_of, column, label):
 
 def drift_ks_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                  column: str = "avg_order_value") -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov test of avg_order_value, reference against current."""
     r = dr.ks_result(_single_test(spark, data_dir, as_of, column, "drift_ks"))
     return spark.createDataFrame(
         [(r["n_ref"], r["n_cur"], r["statistic"], r["p_value"], r["drift"])],
@@ -93,6 +100,7 @@ def drift_ks_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 def drift_chi_square_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                          column: str = "support_tickets") -> DataFrame:
+    """Chi-square test of current support_tickets counts against reference shares."""
     r = dr.chi_square_result(_single_test(spark, data_dir, as_of, column, "drift_chi"))
     return spark.createDataFrame(
         [(r["n_ref"], r["n_cur"], r["statistic"], r["new_categories"], r["p_value"],
@@ -103,6 +111,7 @@ def drift_chi_square_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
 
 def drift_z_test_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      column: str = "churn_label") -> DataFrame:
+    """Two-proportion z-test of the churn label share, reference against current."""
     r = dr.z_test_result(_single_test(spark, data_dir, as_of, column, "drift_z"))
     return spark.createDataFrame(
         [(r["n_ref"], r["n_cur"], r["p_ref"], r["p_cur"], r["z"], r["p_value"], r["drift"])],
@@ -112,6 +121,7 @@ def drift_z_test_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 def drift_wasserstein_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                           column: str = "lifetime_value") -> DataFrame:
+    """Wasserstein distance of lifetime_value, scaled by the reference deviation."""
     r = dr.wasserstein_result(_single_test(spark, data_dir, as_of, column, "drift_wd"))
     return spark.createDataFrame([(r["distance"], r["scale"], r["statistic"], r["drift"])],
                                  "distance DOUBLE, scale DOUBLE, statistic DOUBLE, drift BOOLEAN")
@@ -119,6 +129,7 @@ def drift_wasserstein_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 def drift_jensen_shannon_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                              column: str = "support_tickets") -> DataFrame:
+    """Jensen-Shannon distance of support_tickets shares between reference and current."""
     r = dr.jensen_shannon_result(_single_test(spark, data_dir, as_of, column, "drift_js"))
     return spark.createDataFrame([(r["statistic"], r["drift"])],
                                  "statistic DOUBLE, drift BOOLEAN")
@@ -135,6 +146,7 @@ def drift_report(spark: SparkSession, ref: DataFrame, cur: DataFrame, columns: l
 
 def drift_report_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      store_root: str | None = None) -> DataFrame:
+    """Per-column drift of the features and label with a test chosen by kind and size; stored."""
     store = run_store(spark, "drift_report", store_root)
     ref, cur = reference_and_current(spark, data_dir, store, as_of)
     store.replace("drift_report", drift_report(spark, ref, cur, DRIFT_COLUMNS))

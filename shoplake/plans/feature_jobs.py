@@ -50,6 +50,7 @@ def publish_product_stats(spark, src, root: str, as_of) -> str:
 
 def customer_stats_features_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                 feature_root: str | None = None) -> DataFrame:
+    """Publish the customer_stats feature snapshot (TTL 30 days) for as_of."""
     root = feature_root or new_run_dir(spark, "features")
     path = publish_customer_stats(spark, Sources(spark, data_dir), root, as_of)
     return _snapshot_of(spark, path, as_of)
@@ -57,6 +58,7 @@ def customer_stats_features_job(spark: SparkSession, data_dir: str, as_of=DEFAUL
 
 def customer_behavior_features_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                    feature_root: str | None = None) -> DataFrame:
+    """Publish the customer_behavior feature snapshot (TTL 14 days) for as_of."""
     root = feature_root or new_run_dir(spark, "features")
     path = publish_customer_behavior(spark, Sources(spark, data_dir), root, as_of)
     return _snapshot_of(spark, path, as_of)
@@ -64,6 +66,7 @@ def customer_behavior_features_job(spark: SparkSession, data_dir: str, as_of=DEF
 
 def product_stats_features_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                feature_root: str | None = None) -> DataFrame:
+    """Publish the product_stats feature snapshot (TTL 7 days) for as_of."""
     root = feature_root or new_run_dir(spark, "features")
     path = publish_product_stats(spark, Sources(spark, data_dir), root, as_of)
     return _snapshot_of(spark, path, as_of)
@@ -101,16 +104,19 @@ def history_snapshots(spark: SparkSession, src: Sources, store: TableStore,
 
 def customer_stats_history_job(spark: SparkSession, data_dir: str, dates=fs.HISTORY_DATES,
                                store_root: str | None = None) -> DataFrame:
+    """Backfill weekly customer feature snapshots, each from data known at its date."""
     store = run_store(spark, "feature_history", store_root)
     return history_snapshots(spark, Sources(spark, data_dir), store, dates)
 
 
 def engineer_customer_features_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
                                    ) -> DataFrame:
+    """Log-scaled lifetime value and order count, and a recency bucket per customer."""
     return fs.engineer_customer_features(_c360(Sources(spark, data_dir), as_of))
 
 
 def normalize_features_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Z-scores of the eight model features over the whole training set."""
     store = run_store(spark, "normalize")
     store.replace("training", marts.churn_training_dataset(_c360(Sources(spark, data_dir), as_of)))
     return fs.normalize_features(store.read("training"), marts.MODEL_FEATURES,
@@ -179,6 +185,7 @@ def materialize_run(store: TableStore, snapshots: DataFrame, end: str,
 
 def materialize_incremental_job(spark: SparkSession, data_dir: str, ends=MATERIALIZE_ENDS,
                                 store_root: str | None = None) -> DataFrame:
+    """Fold feature snapshots into the online customer_stats table, run by run."""
     store = run_store(spark, "materialize", store_root)
     snaps = history_snapshots(spark, Sources(spark, data_dir), store)
     online = None
@@ -194,6 +201,7 @@ def online_features(keys: DataFrame, online: DataFrame, columns: list[str]) -> D
 
 def online_features_job(spark: SparkSession, data_dir: str, store_root: str | None = None
                         ) -> DataFrame:
+    """Latest materialized customer features for the customers of the scoring requests."""
     store = run_store(spark, "online", store_root)
     src = Sources(spark, data_dir)
     snaps = history_snapshots(spark, src, store)

@@ -61,17 +61,20 @@ def _scored_set(spark, data_dir, store, as_of) -> DataFrame:
 
 
 def assemble_features_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each training row as key, the ordered array of the eight features (NULL as NaN) and label."""
     store = run_store(spark, "assemble")
     return m.assemble_features(training_set(spark, data_dir, store, as_of))
 
 
 def train_test_split_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Seeded 70/30 split of the training rows by a hash of the key."""
     store = run_store(spark, "split")
     return m.train_test_split(training_set(spark, data_dir, store, as_of)).select(
         "customer_id", "split")
 
 
 def stratified_split_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Seeded 70/30 split keeping the churn class shares exactly."""
     store = run_store(spark, "stratified")
     return m.stratified_split(training_set(spark, data_dir, store, as_of)).select(
         "customer_id", "churn_label", "split")
@@ -95,6 +98,7 @@ def train_random_forest_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
 
 def score_batch_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                     store_root: str | None = None) -> DataFrame:
+    """Score every training row with the fitted forest, keeping the key; stored."""
     store = run_store(spark, "score_batch", store_root)
     return _scored_set(spark, data_dir, store, as_of).select(*SCORED_COLUMNS)
 
@@ -105,14 +109,17 @@ def _test_rows(spark, data_dir, as_of) -> DataFrame:
 
 
 def model_accuracy_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Accuracy of the forest on the held-out part of the training set."""
     return m.accuracy(_test_rows(spark, data_dir, as_of))
 
 
 def model_roc_auc_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Exact ROC AUC (ties count half) on the held-out part of the training set."""
     return m.roc_auc(_test_rows(spark, data_dir, as_of))
 
 
 def model_f1_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """F1 of the churn class on the held-out part of the training set."""
     return m.f1_score(_test_rows(spark, data_dir, as_of))
 
 

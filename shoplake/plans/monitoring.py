@@ -64,11 +64,13 @@ def counter_rate(samples: DataFrame, metric: str, window_seconds: int = 300,
 
 def metric_latest_job(spark: SparkSession, data_dir: str, at="2024-07-15 00:00:00"
                       ) -> DataFrame:
+    """Latest non-null value of every monitoring series at a time, with series per metric."""
     return metric_latest(Sources(spark, data_dir)["metric_samples"], at)
 
 
 def counter_rate_job(spark: SparkSession, data_dir: str, metric: str = "scorer_requests_total",
                      window_seconds: int = 300) -> DataFrame:
+    """Per-second request rate of each counter series over a trailing window, resets handled."""
     return counter_rate(Sources(spark, data_dir)["metric_samples"], metric, window_seconds)
 
 
@@ -85,4 +87,5 @@ def targets_up(samples: DataFrame, at, metric: str = "target_up") -> DataFrame:
 
 
 def targets_up_job(spark: SparkSession, data_dir: str, at="2024-07-15 00:00:00") -> DataFrame:
+    """Per job, the scrape targets known at a time and how many are up."""
     return targets_up(Sources(spark, data_dir)["metric_samples"], at)

@@ -62,6 +62,7 @@ def quality_assets(spark: SparkSession, store: TableStore, out_dir: str) -> Data
 
 def quality_assets_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                        store_root: str | None = None) -> DataFrame:
+    """Expectation suites on customer_360 and the training set, CSV snapshots, drift report."""
     store = run_store(spark, "quality_assets", store_root)
     ensure_marts(spark, data_dir, store, as_of)
     if not store.exists("scored_set"):
@@ -138,6 +139,7 @@ def daily_run(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAU
 
 def daily_retail_run_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                          store_root: str | None = None) -> DataFrame:
+    """The whole daily job; one row per output with its row count."""
     store = run_store(spark, "daily", store_root)
     result = daily_run(spark, data_dir, store, as_of)
     store.replace("run_report", result)

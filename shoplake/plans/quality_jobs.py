@@ -70,11 +70,13 @@ def check_between_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 def check_distinct_in_set_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
                               ) -> DataFrame:
+    """Observed churn_label values of customer_360 and those outside {0, 1}."""
     return q.distinct_in_set(_c360(Sources(spark, data_dir), as_of), "customer_360",
                              "churn_label", [0, 1])
 
 
 def check_foreign_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orphan child rows of the seven declared foreign keys of the source database."""
     src = Sources(spark, data_dir)
     return q.union_results([q.foreign_key_orphans(src[child], child, col, src[parent], pcol)
                             for child, col, parent, pcol in FOREIGN_KEYS])
@@ -111,6 +113,7 @@ def enforce_primary_keys(results: DataFrame, exempt=("web_events",)) -> None:
 
 def source_constraint_checks_job(spark: SparkSession, data_dir: str,
                                  fail_on_key_violation: bool = False) -> DataFrame:
+    """All declared source constraints in one result: keys, email, enumerations, FKs."""
     src = Sources(spark, data_dir)
     results = source_constraint_checks({t: src[t] for t in PRIMARY_KEYS})
     if fail_on_key_violation:
@@ -166,6 +169,7 @@ def store_suite_result(result: DataFrame, suite: str, results_path: str) -> None
 
 def expectation_suite_customer_360_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                        store_root: str | None = None) -> DataFrame:
+    """Run the four-rule suite on customer_360 and store the result."""
     store = run_store(spark, "suite_customer_360", store_root)
     store.replace("customer_360", _c360(Sources(spark, data_dir), as_of))
     result = run_expectation_suite(store.read("customer_360"))
@@ -175,6 +179,7 @@ def expectation_suite_customer_360_job(spark: SparkSession, data_dir: str, as_of
 
 def expectation_suite_training_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                    store_root: str | None = None) -> DataFrame:
+    """Run the four-rule suite on the training set and store the result."""
     store = run_store(spark, "suite_training", store_root)
     store.replace("churn_training_dataset",
                   marts.churn_training_dataset(_c360(Sources(spark, data_dir), as_of)))

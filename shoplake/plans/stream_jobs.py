@@ -13,6 +13,7 @@ from shoplake.streaming import jobs as st
 
 def event_stream_dedup_ingest_job(spark: SparkSession, data_dir: str,
                                   out_dir: str | None = None) -> DataFrame:
+    """Stream web events into the raw layer, dropping replayed deliveries."""
     store = run_store(spark, "event_stream", out_dir)
     sink, checkpoint = f"{store.root}/raw_web_events", f"{store.root}/_checkpoints/events"
     st.ingest_events(spark, data_dir, sink, checkpoint, file_pattern="web_events.parquet")
@@ -21,6 +22,7 @@ def event_stream_dedup_ingest_job(spark: SparkSession, data_dir: str,
 
 def behavior_stream_counts_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                out_dir: str | None = None) -> DataFrame:
+    """Customer behaviour counts kept up to date from web events read as a stream."""
     store = run_store(spark, "behavior_stream", out_dir)
     st.stream_behavior_counts(spark, data_dir, store, f"{store.root}/_checkpoints/behavior",
                               file_pattern="web_events.parquet")
@@ -29,6 +31,7 @@ def behavior_stream_counts_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
 
 def score_stream_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
+    """Score the scoring requests as a stream with the saved forest."""
     store = run_store(spark, "score_stream", out_dir)
     fitted_model(spark, data_dir, store, as_of)
     model_path = store.read("churn_model_registry").collect()[0]["path"]

@@ -22,6 +22,7 @@ CHANGE_WINDOW_END = "2024-07-08 00:00:00"
 
 def raw_full_sync_job(spark: SparkSession, data_dir: str, store_root: str | None = None
                       ) -> DataFrame:
+    """Copy the eight source tables over their raw copies; rows copied per table."""
     store = run_store(spark, "raw", store_root)
     return sync.full_sync(spark, data_dir, store)
 
@@ -57,6 +58,7 @@ def check_row_counts(spark: SparkSession, data_dir: str, store: TableStore,
 
 def check_row_counts_job(spark: SparkSession, data_dir: str, store_root: str | None = None
                          ) -> DataFrame:
+    """Source row counts reconciled with the raw copies written by a full sync."""
     store = run_store(spark, "raw", store_root)
     sync.full_sync(spark, data_dir, store)
     return check_row_counts(spark, data_dir, store)
@@ -103,6 +105,7 @@ def build_staging(store: TableStore) -> DataFrame:
 
 def staging_build_job(spark: SparkSession, data_dir: str, store_root: str | None = None
                       ) -> DataFrame:
+    """Write the eight staging tables from the raw layer; rows per model."""
     store = run_store(spark, "staging", store_root)
     sync.full_sync(spark, data_dir, store)
     return build_staging(store)
