@@ -61,13 +61,3 @@ def seeded_unit_hash(seed: int, *keys: Column) -> Column:
     text = F.concat_ws(":", F.lit(str(seed)), *[k.cast("string") for k in keys])
     head = F.substring(F.sha2(text, 256), 1, 13)
     return F.conv(head, 16, 10).cast("double") / F.lit(float(2 ** 52))
-
-
-def is_finite_number(value: Column) -> Column:
-    """True for a non-NULL, non-NaN value."""
-    return value.isNotNull() & ~F.isnan(value.cast("double"))
-
-
-def null_if_nan(value: Column) -> Column:
-    v = value.cast("double")
-    return F.when(~F.isnan(v), v)

@@ -7,11 +7,13 @@ row is kept, repeats included, and a feature from after the entity time is never
 Plan: entity and feature rows are unioned and scanned in time order per key with a running
 ``last(..., ignorenulls)`` over the feature payload, which Spark evaluates while streaming
 through each sorted group. To keep a very active key from forming one huge group, rows are
-grouped by (key, time bucket) with buckets one TTL wide; each feature row is copied into its
+grouped by (key, time bucket). With buckets one TTL wide, each feature row is copied into its
 own bucket and the next, which is all an entity row in that next bucket can reach within the
-TTL. Work per group is therefore bounded by two TTLs of one key's data, and the copy factor is
-exactly two. The feature payload travels as one struct, so a NULL field in the newest feature
-row is never filled from an older row.
+TTL, so work per group is bounded by two TTLs of one key's data and the copy factor is two.
+``buckets_per_ttl=m`` cuts the TTL into m buckets (m + 1 copies, groups of (m + 1) / m TTLs)
+for keys so active that even two TTLs of their rows are too many for one task. The feature
+payload travels as one struct, so a NULL field in the newest feature row is never filled from
+an older row.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ def micros(col: Column) -> Column:
 def point_in_time_join(entities: DataFrame, features: DataFrame, key: str, entity_ts: str,
                        feature_ts: str, ttl_seconds: int, feature_cols: list[str],
                        order_cols: list[str] | None = None,
-                       feature_ts_alias: str | None = None) -> DataFrame:
+                       feature_ts_alias: str | None = None,
+                       buckets_per_ttl: int = 1) -> DataFrame:
     """Attach to every entity row the newest feature row within the TTL.
 
     ``order_cols`` break ties between feature rows with the same time (the greatest wins).
@@ -59,9 +62,11 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, key: str, entit
         *[F.col(c).alias(n) for c, n in zip(order_cols, tie_names)],
         F.lit(None).cast(entity_type).alias("_e"), feature_payload.alias("_f"))
 
-    bucket = F.floor(F.col("_t") / F.lit(ttl_us))
+    width_us = max(1, ttl_us // max(1, int(buckets_per_ttl)))
+    copies = -(-ttl_us // width_us)
+    bucket = F.floor(F.col("_t") / F.lit(width_us))
     ent = ent.withColumn("_b", bucket)
-    feat = feat.withColumn("_b", F.explode(F.array(bucket, bucket + 1)))
+    feat = feat.withColumn("_b", F.explode(F.array(*[bucket + i for i in range(copies + 1)])))
     # Features sort before entities at the same time, so a feature at exactly the entity time
     # counts; among features with the same time the greatest tie columns come last and win.
     w = (Window.partitionBy("_k", "_b").orderBy("_t", "_side", *tie_names)

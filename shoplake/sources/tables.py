@@ -28,10 +28,6 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(source_path(data_dir, name))
 
 
-def load_all(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
-    return {name: load(spark, data_dir, name) for name in names}
-
-
 class TableStore:
     """Named tables under ``root``, each a series of committed immutable versions.
 
