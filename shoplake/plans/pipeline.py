@@ -7,6 +7,7 @@ the run's table store, so rerunning after a stop at any step rebuilds the same t
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +45,11 @@ def quality_assets(spark: SparkSession, store: TableStore, out_dir: str) -> Data
     """Both expectation suites (stored), CSV snapshots of both tables, and the drift report of
     the scored set (stored). Returns the suite results."""
     results = []
+    run = uuid.uuid4().hex[:12]
     for suite, table in SUITES.items():
         df = store.read(table)
-        sync.write_csv(df, f"{out_dir}/csv/{table}")
+        # Each run exports into a folder of its own, so a rerun never meets a half-written one.
+        sync.write_csv(df, f"{out_dir}/csv/{table}/run-{run}")
         result = qj.run_expectation_suite(df)
         qj.store_suite_result(result, suite, f"{store.root}/suite_results")
         results.append(result.select(F.lit(suite).alias("suite"), "*"))
