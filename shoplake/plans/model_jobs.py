@@ -45,7 +45,7 @@ def fitted_model(spark: SparkSession, data_dir: str, store: TableStore, as_of=DE
     store.replace("churn_model_registry", spark.createDataFrame(
         [(path, *m.forest_params(model).values())],
         "path STRING, num_trees INT, max_depth INT, seed BIGINT, num_features INT"))
-    return PipelineModel.load(path)
+    return model
 
 
 def _scored_set(spark, data_dir, store, as_of) -> DataFrame:
