@@ -24,6 +24,7 @@ from shoplake.plans.feature_jobs import (STATS_COLUMNS, publish_customer_behavio
 from shoplake.plans.model_jobs import SCORED_COLUMNS, fitted_model
 from shoplake.plans.model import score
 from shoplake.plans.sync_jobs import build_staging
+from shoplake.session import run_concurrently
 from shoplake.sources import sync
 from shoplake.sources.schemas import OPERATIONAL_TABLES
 from shoplake.sources.tables import TableStore
@@ -43,23 +44,30 @@ def ensure_marts(spark: SparkSession, data_dir: str, store: TableStore, as_of) -
 
 def quality_assets(spark: SparkSession, store: TableStore, out_dir: str) -> DataFrame:
     """Both expectation suites (stored), CSV snapshots of both tables, and the drift report of
-    the scored set (stored). Returns the suite results."""
-    results = []
+    the scored set (stored). Returns the suite results. The independent parts run as
+    concurrent Spark jobs."""
     run = uuid.uuid4().hex[:12]
-    for suite, table in SUITES.items():
+
+    def suite_task(suite, table):
         df = store.read(table)
         # Each run exports into a folder of its own, so a rerun never meets a half-written one.
         sync.write_csv(df, f"{out_dir}/csv/{table}/run-{run}")
         result = qj.run_expectation_suite(df)
-        qj.store_suite_result(result, suite, f"{store.root}/suite_results")
-        results.append(result.select(F.lit(suite).alias("suite"), "*"))
-    if store.exists("scored_set"):
+        qj.store_suite_result(result, suite, store)
+        return result.select(F.lit(suite).alias("suite"), "*")
+
+    def drift_task():
         scored = split_reference_current(store.read("scored_set"))
         ref = scored.where(F.col("part") == "reference")
         cur = scored.where(F.col("part") == "current")
         store.replace("scored_drift_report",
                       drift_report(spark, ref, cur, [*marts.MODEL_FEATURES, "churn_label",
                                                      "prediction"]))
+
+    tasks = [lambda s=s, t=t: suite_task(s, t) for s, t in SUITES.items()]
+    if store.exists("scored_set"):
+        tasks.append(drift_task)
+    results = run_concurrently(tasks)[:len(SUITES)]
     return reduce(DataFrame.unionByName, results)
 
 
@@ -94,14 +102,7 @@ def daily_run(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAU
     counts += [_count(store.read(staging_of[t]), f"stg_{t}") for t in OPERATIONAL_TABLES]
     # 3. Marts from the raw copies (exact decimals), then the data tests gate the rest.
     raw = {t: store.read(sync.raw_name(t)) for t in OPERATIONAL_TABLES}
-    store.replace("customer_behavior", marts.customer_behavior(raw["web_events"], as_of))
-    store.replace("product_performance",
-                  marts.product_performance(raw["products"], raw["order_items"], as_of))
-    store.replace("customer_360", marts.customer_360(
-        raw["customers"], raw["shop_orders"], raw["payments"], raw["support_tickets"],
-        raw["web_events"], as_of))
-    store.replace("churn_training_dataset",
-                  marts.churn_training_dataset(store.read("customer_360")))
+    qj.build_marts(store, raw, as_of)
     tests = qj.run_data_tests(store.read("customer_360"))
     failed = tests.where(F.col("status") == "fail").collect()
     if failed:
@@ -111,12 +112,14 @@ def daily_run(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAU
         counts.append(_count(store.read(name), name))
     # 4. Feature sources for this snapshot.
     feature_root = f"{store.root}/feature_sources"
+    publishers = [("customer_stats", publish_customer_stats),
+                  ("customer_behavior", publish_customer_behavior),
+                  ("product_stats", publish_product_stats)]
+    paths = run_concurrently([lambda p=p: p(spark, raw, feature_root, as_of)
+                              for _, p in publishers])
     views = {}
-    for view, publish in [("customer_stats", publish_customer_stats),
-                          ("customer_behavior", publish_customer_behavior),
-                          ("product_stats", publish_product_stats)]:
-        path = publish(spark, raw, feature_root, as_of)
-        day = str(as_of)[:10]
+    day = str(as_of)[:10]
+    for (view, _), path in zip(publishers, paths):
         views[view] = spark.read.parquet(path).where(
             F.col("snapshot_date") == F.lit(day).cast("date")).drop("snapshot_date")
         counts.append(_count(views[view], f"feature_{view}"))

@@ -11,6 +11,7 @@ from shoplake import DEFAULT_AS_OF
 from shoplake.operators import quality as q
 from shoplake.plans import marts
 from shoplake.plans.context import Sources, run_store
+from shoplake.session import run_concurrently
 from shoplake.sources.schemas import ENUMERATIONS, EVENT_TYPES, FOREIGN_KEYS, PRIMARY_KEYS
 
 
@@ -160,11 +161,15 @@ def run_expectation_suite(df: DataFrame, rules=SUITE_RULES) -> DataFrame:
     return out.withColumn("success", F.col("unexpected_count") == 0)
 
 
-def store_suite_result(result: DataFrame, suite: str, results_path: str) -> None:
-    """Append a suite result, stamped with run time and suite name, to a results table."""
+def store_suite_result(result: DataFrame, suite: str, store, table: str = "suite_results"
+                       ) -> None:
+    """Append a suite result, stamped with run time and suite name, to a results table.
+
+    Each result is its own committed part, so several suites may append at the same time.
+    """
     run_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    (result.select(F.lit(suite).alias("suite"), F.lit(run_time).alias("run_time"), "*")
-     .write.mode("append").parquet(results_path))
+    store.append(table, result.select(F.lit(suite).alias("suite"),
+                                      F.lit(run_time).alias("run_time"), "*"))
 
 
 def expectation_suite_customer_360_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
@@ -173,7 +178,7 @@ def expectation_suite_customer_360_job(spark: SparkSession, data_dir: str, as_of
     store = run_store(spark, "suite_customer_360", store_root)
     store.replace("customer_360", _c360(Sources(spark, data_dir), as_of))
     result = run_expectation_suite(store.read("customer_360"))
-    store_suite_result(result, "customer_360_suite", f"{store.root}/suite_results")
+    store_suite_result(result, "customer_360_suite", store)
     return result
 
 
@@ -184,7 +189,7 @@ def expectation_suite_training_job(spark: SparkSession, data_dir: str, as_of=DEF
     store.replace("churn_training_dataset",
                   marts.churn_training_dataset(_c360(Sources(spark, data_dir), as_of)))
     result = run_expectation_suite(store.read("churn_training_dataset"))
-    store_suite_result(result, "churn_training_suite", f"{store.root}/suite_results")
+    store_suite_result(result, "churn_training_suite", store)
     return result
 
 
@@ -216,12 +221,17 @@ def run_data_tests(c360: DataFrame, table: str = "customer_360") -> DataFrame:
         .alias("status"))
 
 
-def build_marts(store, src: Sources, as_of) -> None:
-    """Write the four marts of the warehouse at ``as_of``."""
-    store.replace("customer_behavior", marts.customer_behavior(src["web_events"], as_of))
-    store.replace("product_performance",
-                  marts.product_performance(src["products"], src["order_items"], as_of))
-    store.replace("customer_360", _c360(src, as_of))
+def build_marts(store, src, as_of) -> None:
+    """Write the four marts of the warehouse at ``as_of``; independent marts are written
+    concurrently, the training set after customer_360 (which it reads)."""
+    run_concurrently([
+        lambda: store.replace("customer_behavior",
+                              marts.customer_behavior(src["web_events"], as_of)),
+        lambda: store.replace("product_performance",
+                              marts.product_performance(src["products"], src["order_items"],
+                                                        as_of)),
+        lambda: store.replace("customer_360", _c360(src, as_of)),
+    ])
     store.replace("churn_training_dataset",
                   marts.churn_training_dataset(store.read("customer_360")))
 

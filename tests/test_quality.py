@@ -93,3 +93,13 @@ def test_suite_skips_missing_columns(spark):
     rows = {(r.expectation, r.column): r for r in qj.run_expectation_suite(df).collect()}
     assert set(rows) == {("not_null", "customer_id"), ("between", "lifetime_value")}
     assert rows[("between", "lifetime_value")].unexpected_count == 2
+
+
+def test_suite_results_are_appended(spark, sf001, tmp_path):
+    from shoplake.sources.tables import TableStore
+    root = str(tmp_path / "suites")
+    qj.expectation_suite_customer_360_job(spark, sf001, store_root=root)
+    qj.expectation_suite_customer_360_job(spark, sf001, store_root=root)
+    stored = TableStore(spark, root).read("suite_results")
+    assert stored.count() == 8
+    assert {r.suite for r in stored.select("suite").distinct().collect()} == {"customer_360_suite"}
