@@ -72,7 +72,8 @@ def add_range_bucket(df: DataFrame, order_col: str, groups: list[str],
 
 def running_sums(df: DataFrame, order_cols: list[str], sums: dict[str, Column],
                  groups: list[str] | None = None, n_buckets: int | None = None,
-                 inclusive: bool = True, next_value: str | None = None) -> DataFrame:
+                 inclusive: bool = True, next_value: str | None = None,
+                 totals_suffix: str | None = None) -> DataFrame:
     """Adds, for each name in ``sums``, the running total of that expression in the order
     ``order_cols`` (ascending, NULLs first) within ``groups``.
 
@@ -80,6 +81,7 @@ def running_sums(df: DataFrame, order_cols: list[str], sums: dict[str, Column],
     ``order_cols`` should make a total order (append a key) for deterministic results; the
     first one drives the range split and must be numeric. With ``next_value`` set, that column
     also receives the next row's value of the first order column (NULL for the last row).
+    With ``totals_suffix`` set, each name also gets ``<name><suffix>``: its group's grand total.
     """
     groups = groups or []
     names = list(sums)
@@ -91,8 +93,11 @@ def running_sums(df: DataFrame, order_cols: list[str], sums: dict[str, Column],
     before = Window.partitionBy(*groups).orderBy("_rb").rowsBetween(
         Window.unboundedPreceding, -1)
     after = Window.partitionBy(*groups).orderBy("_rb").rowsBetween(1, Window.unboundedFollowing)
+    whole = Window.partitionBy(*groups)
     offsets = totals.select(*groups, "_rb", F.min("_min").over(after).alias("_next_min"), *[
-        F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in names])
+        F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in names],
+        *([F.sum(f"_t_{n}").over(whole).alias(f"{n}{totals_suffix}") for n in names]
+          if totals_suffix else []))
     # The offsets table has one row per (group, range), a bounded size.
     joined = bucketed.join(F.broadcast(offsets), [*groups, "_rb"], "left")
     frame_end = Window.currentRow if inclusive else -1
@@ -111,6 +116,10 @@ def running_sums(df: DataFrame, order_cols: list[str], sums: dict[str, Column],
 
 
 def with_row_number(df: DataFrame, order_cols: list[str], groups: list[str] | None = None,
-                    name: str = "row_number", n_buckets: int | None = None) -> DataFrame:
-    """1-based position in the order ``order_cols`` within ``groups``, computed distributed."""
-    return running_sums(df, order_cols, {name: F.lit(1)}, groups, n_buckets)
+                    name: str = "row_number", n_buckets: int | None = None,
+                    count_name: str | None = None) -> DataFrame:
+    """1-based position in the order ``order_cols`` within ``groups``, computed distributed.
+    With ``count_name`` the group's row count is added under that name as well."""
+    out = running_sums(df, order_cols, {name: F.lit(1)}, groups, n_buckets,
+                       totals_suffix="_total" if count_name else None)
+    return out.withColumnRenamed(f"{name}_total", count_name) if count_name else out

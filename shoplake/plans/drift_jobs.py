@@ -22,12 +22,11 @@ def split_reference_current(df: DataFrame, key: str = "customer_id",
     """Adds ``part``: the first max(4, floor(n / 2)) rows in key order are 'reference' (or
     ``n_reference`` rows when given), the rest 'current'. The key order is computed with
     distributed running counts, not a one-task window."""
-    if n_reference is None:
-        n = df.count()
-        n_reference = max(4, n // 2)
-    ranked = with_row_number(df, [key], name="_pos")
-    return ranked.withColumn("part", F.when(F.col("_pos") <= n_reference, F.lit("reference"))
-                             .otherwise(F.lit("current"))).drop("_pos")
+    ranked = with_row_number(df, [key], name="_pos", count_name="_n")
+    limit = (F.lit(n_reference) if n_reference is not None
+             else F.greatest(F.lit(4), F.floor(F.col("_n") / 2)))
+    return ranked.withColumn("part", F.when(F.col("_pos") <= limit, F.lit("reference"))
+                             .otherwise(F.lit("current"))).drop("_pos", "_n")
 
 
 def reference_and_current(spark: SparkSession, data_dir: str, store: TableStore,
