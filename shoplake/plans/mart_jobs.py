@@ -82,7 +82,7 @@ def churn_training_dataset_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
 
 def customer_360_lab_job(spark: SparkSession, data_dir: str, snapshot_date: str = "2024-07-01"
                          ) -> DataFrame:
-    """The workshop variant: no payment metric, pinned to a snapshot date's midnight."""
+    """customer_360 without the payment metric, pinned to a snapshot date's midnight."""
     src = Sources(spark, data_dir)
     return marts.customer_360(src["customers"], src["shop_orders"], None, src["support_tickets"],
                               src["web_events"], f"{snapshot_date} 00:00:00")

@@ -222,7 +222,7 @@ def customer_360(customers: DataFrame, orders: DataFrame, payments: DataFrame |
 
     Each side is aggregated to one row per customer before the left joins, so the joins are
     one-to-one and co-partitioned on customer_id. With ``payments=None`` the payment metric is
-    left out (the workshop variant of the mart).
+    left out (the lighter variant of the mart pinned to a snapshot date).
     """
     per_customer_orders = (order_stats(orders, as_of) if payments is None
                            else order_and_payment_stats(orders, payments, as_of))
