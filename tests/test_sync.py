@@ -117,3 +117,13 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
 def test_federated_sql_runs(spark, sf001):
     rows = sj.federated_ad_hoc_sql_job(spark, sf001).collect()
     assert rows and all(r.orders >= r.customers for r in rows)
+
+
+def test_read_csv_picks_files_by_pattern(spark, tmp_path):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id BIGINT, s STRING")
+    sync.write_csv(df.where("id = 1"), str(tmp_path / "snap" / "part-one"))
+    sync.write_csv(df.where("id = 2"), str(tmp_path / "snap" / "part-two"))
+    every = sync.read_csv(spark, str(tmp_path / "snap" / "*"), df.schema)
+    assert sorted(r.id for r in every.collect()) == [1, 2]
+    only_csv = sync.read_csv(spark, str(tmp_path / "snap" / "part-one"), df.schema, pattern="*.csv")
+    assert [r.id for r in only_csv.collect()] == [1]
