@@ -76,13 +76,19 @@ def behavior_counts_update(store: TableStore, table: str = "customer_behavior_ru
     Rerunning a batch after a failure writes the same rows again, so the upsert is idempotent.
     """
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if store.exists(table):
-            kept = store.read(table).join(batch.select("customer_id"), "customer_id",
-                                          "left_anti")
-            merged = kept.unionByName(batch)
-        else:
-            merged = batch
-        store.replace(table, merged, cursor=str(batch_id))
+        # The micro-batch is read twice (its keys and its rows): keep it instead of
+        # recomputing it.
+        batch = batch.persist()
+        try:
+            if store.exists(table):
+                kept = store.read(table).join(batch.select("customer_id"), "customer_id",
+                                              "left_anti")
+                merged = kept.unionByName(batch)
+            else:
+                merged = batch
+            store.replace(table, merged, cursor=str(batch_id))
+        finally:
+            batch.unpersist()
     return upsert
 
 
