@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import decontaminate, licences, mixing, simhash, url_filter
+from shoplake.llm import (decontaminate, licences, mixing, neighbours, quality, simhash, toxicity,
+                          url_filter)
 from shoplake.llm.text import read_table
 
 URL_RULES = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
@@ -30,6 +31,40 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"))
 
 
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document to be toxic, and to be toxic junk; toxic from 0.5 on."""
+    labels = read_table(spark, data_dir, "labels").select(
+        "doc_id", "toxic", F.expr("toxic = 1 and quality = 0").alias("toxic_junk"))
+    found = toxicity.toxicity(read_table(spark, data_dir, "documents"), labels,
+                              ["toxic", "toxic_junk"])
+    return found.select("doc_id", F.col("toxic").alias("toxic_score"),
+                        F.col("toxic_junk").alias("toxic_junk_score"),
+                        (F.col("toxic") >= 0.5).alias("toxic"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth vector, by cosine."""
+    vectors = neighbours.usable(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("id % 50 = 0"), count=5)
+
+
+KEEP_FROM = 0.3  # quality score from which a document counts as good
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Quality labels of the documents that aren't held out for testing."""
+    return labels.where("crc32(cast(doc_id as string)) % 5 != 0").select(
+        "doc_id", F.col("quality").alias("label"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document; a fifth of them is held out from training."""
+    scores = quality.quality_scores(read_table(spark, data_dir, "documents"),
+                                    training_labels(read_table(spark, data_dir, "labels")))
+    return scores.select("doc_id", F.expr("crc32(cast(doc_id as string)) % 5 = 0").alias("held_out"),
+                         "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document states."""
     return licences.licences(read_table(spark, data_dir, "documents"))

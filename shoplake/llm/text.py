@@ -7,7 +7,7 @@ stretch of such an array in constant time from running sums.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +21,9 @@ SLICE_BYTES = 1 << 20
 WHITESPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32,
                  np.arange(256)).astype(np.uint8)
+LETTERS = np.isin(np.arange(256), [*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B),
+                                   *range(0x80, 0x100)])
+MARKS = ~LETTERS & ~WHITESPACE
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -173,3 +176,47 @@ def without_spans(rows: DataFrame, columns: list[str], text: str = "text",
                 [new if c == text else batch.column(c) for c in columns], columns)
     kinds = {f.name: f for f in rows.schema}
     return rows.mapInArrow(run, type(rows.schema)([kinds[c] for c in columns]))
+
+
+def tokens_of(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, Roller]]:
+    """(starts, ends, first token of each document, hasher) for slices of the texts.
+
+    A token is a run of letters and digits, or a run of other marks; blanks part them.
+    """
+    for _, data, offsets in text_slices(texts):
+        words, marks = (words_of(data, offsets, kind)[:2] for kind in (LETTERS, MARKS))
+        starts = np.concatenate([words[0], marks[0]])
+        order = np.argsort(starts, kind="stable")
+        starts, ends = starts[order], np.concatenate([words[1], marks[1]])[order]
+        yield starts, ends, np.searchsorted(starts, offsets), Roller(data, byte_codes(True))
+
+
+def summed(rows: DataFrame, add: Callable[[pa.RecordBatch, np.ndarray], None], size: int,
+           parts: int = 64) -> np.ndarray:
+    """The sum over all batches of what ``add`` puts into an array of ``size`` numbers.
+
+    Each task sums its own batches; the tasks' arrays are cut into parts and summed part by part
+    on the executors. The driver gets one array, whose size doesn't depend on the rows.
+    """
+    def by_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            add(batch, total)
+        pieces = [p.astype(np.float32).tobytes() for p in np.array_split(total, parts)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(parts), pa.int32()), pa.array(pieces)],
+                                         ["part", "numbers"])
+
+    def by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, piece in zip(batch.column(0).to_pylist(), batch.column(1)):
+                numbers = np.frombuffer(piece.as_buffer(), np.float32).astype(np.float64)
+                totals[part] = totals[part] + numbers if part in totals else numbers
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(totals), pa.int32()), pa.array([t.tobytes() for t in totals.values()],
+                                                          pa.binary())], ["part", "numbers"])
+    schema = "part int, numbers binary"
+    found = rows.mapInArrow(by_task, schema).repartition("part").mapInArrow(by_part, schema)
+    pieces = dict(map(tuple, found.collect()))
+    return (np.concatenate([np.frombuffer(pieces[i]) for i in range(parts)]) if pieces
+            else np.zeros(size))
