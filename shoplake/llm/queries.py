@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (decontaminate, licences, mixing, neighbours, quality, simhash, toxicity,
-                          url_filter)
+from shoplake.llm import (decontaminate, licences, mixing, neighbours, quality, repeats, simhash,
+                          toxicity, url_filter)
 from shoplake.llm.text import read_table
 
 URL_RULES = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
@@ -65,6 +65,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
                          "score", (F.col("score") >= KEEP_FROM).cast("int").alias("predicted"))
 
 
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without its bytes in repeated strings of 400 bytes."""
+    return repeats.digests(repeats.with_repeats(read_table(spark, data_dir, "documents"), 400))
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document states."""
     return licences.licences(read_table(spark, data_dir, "documents"))

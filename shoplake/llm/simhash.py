@@ -220,7 +220,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX
     # Fingerprints are filed some 85 times each: sorted by key, in partitions of bounded size.
     links = (filed.repartition("key").sortWithinPartitions("key", "node")
              .mapInArrow(_compare(max_bits), "u long, v long"))
-    joined = components(links)
+    joined = components(saved(links, "links"))
     classes = folded.join(joined, "node", "left").select(
         "bits", F.coalesce("component", "node").alias("component_id"))
     return prints.join(classes, "bits").select("doc_id", "bits", "component_id")
