@@ -9,11 +9,10 @@ from __future__ import annotations
 import numpy as np
 
 
-def suffix_order(keys: np.ndarray, depth: int, known: int = 1) -> np.ndarray:
+def suffix_order(keys: np.ndarray, known: int = 1) -> np.ndarray:
     """The place of each suffix in sorted order, by prefix doubling.
 
-    ``keys`` orders the suffixes by their first ``known`` symbols. Suffixes that agree on
-    ``depth`` symbols or more keep the order of their positions, and those whose order is settled
+    ``keys`` orders the suffixes by their first ``known`` symbols. Suffixes whose order is settled
     take no part in later rounds.
     """
     n = len(keys)
@@ -21,7 +20,7 @@ def suffix_order(keys: np.ndarray, depth: int, known: int = 1) -> np.ndarray:
     open_, key = np.arange(n), keys
     length = known
     while len(open_):
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         open_, key = open_[by], key[by]
         old = place[open_]  # first place of the group that each was in
         new_group = np.ones(len(open_), bool)
@@ -31,9 +30,6 @@ def suffix_order(keys: np.ndarray, depth: int, known: int = 1) -> np.ndarray:
         at = np.arange(len(open_))
         group = np.maximum.accumulate(np.where(new_group, at, 0))
         sub = np.maximum.accumulate(np.where(first, at, 0))
-        if length >= depth:
-            place[open_] = old + at - group
-            break
         place[open_] = old + sub - group
         alone = first.copy()
         alone[:-1] &= first[1:]
@@ -50,7 +46,7 @@ class FMIndex:
     def __init__(self, codes: np.ndarray, top: int, sample: int = 8):
         n = len(codes)
         ends = codes == 0
-        place = suffix_order(np.where(ends, np.cumsum(ends), codes + ends.sum()), n + 1)
+        place = suffix_order(np.where(ends, np.cumsum(ends), codes + ends.sum()))
         suffixes = np.empty(n, np.int64)
         suffixes[place] = np.arange(n)
         self.last = codes[suffixes - 1]  # the Burrows-Wheeler transform

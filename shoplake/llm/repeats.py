@@ -95,7 +95,7 @@ def common_prefix_groups(symbols: np.ndarray, length: int) -> tuple[np.ndarray,
     keys = np.zeros(n, np.int64)
     for i in range(KNOWN):
         keys = keys << SYMBOL_BITS | padded[i:i + n]
-    place = suffix_order(keys, n + 1, KNOWN)
+    place = suffix_order(keys, KNOWN)
     suffixes = np.empty(n, np.int64)
     suffixes[place] = np.arange(n)
     before = place[suffixes - 1]  # the row of the suffix that is one symbol longer

@@ -35,7 +35,7 @@ def test_suffix_order_and_search():
     codes[-1] = 0
     ends = codes == 0
     keys = np.where(ends, np.cumsum(ends), codes + ends.sum())
-    place = suffix_order(keys, 601)
+    place = suffix_order(keys)
     assert np.argsort(place).tolist() == sorted(range(600), key=lambda i: keys[i:].tolist())
     index = FMIndex(codes, 3)
     lengths = rng.integers(1, 6, 40)
