@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (decontaminate, licences, mixing, neighbours, quality, repeats, simhash,
-                          toxicity, url_filter)
+from shoplake.llm import (decontaminate, licences, mixing, neighbours, passages, quality, repeats,
+                          simhash, toxicity, url_filter)
 from shoplake.llm.text import read_table
 
 URL_RULES = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
@@ -70,6 +70,11 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.digests(repeats.with_repeats(read_table(spark, data_dir, "documents"), 400))
 
 
+def fuzzy_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share, up to a fifth of the words."""
+    return passages.shared_passages(read_table(spark, data_dir, "documents"))
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document states."""
     return licences.licences(read_table(spark, data_dir, "documents"))
