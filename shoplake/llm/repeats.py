@@ -6,7 +6,8 @@ meet under the anchor's following bytes. A run of starts with one anchor, and th
 their strings cover, is a context. Contexts that are equal are folded into one with a count, and
 those whose anchor bytes occur only once are done with.
 
-The contexts left are dealt into shards by anchor. For a shard, a Burrows-Wheeler transform is
+The contexts left are dealt into shards by the first document that has their anchor, so those that
+overlap in a text mostly stay together and their bytes are sent once. For a shard, a Burrows-Wheeler transform is
 built, and intervals of suffixes with a common prefix are extended backwards, breadth first: this
 yields the lengths of common prefixes between neighbouring suffixes in increasing order. It stops
 at ``length``. Neighbours without a value by then share a string that is long enough.
@@ -38,12 +39,12 @@ def _word_hashes(data: np.ndarray) -> np.ndarray:
     return mix(words * np.uint64(0x9E3779B97F4A7C15))
 
 
-def anchors(data: np.ndarray, width: int) -> np.ndarray:
+def least_ahead(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each position, the first one with the least hash among it and the next width - 1."""
-    n = len(data) - 7
+    n = len(hashes)
     bits = np.uint64(int(n).bit_length())
     marked = np.full(-(-n // width) * width, ~np.uint64(0))
-    marked[:n] = _word_hashes(data) >> bits << bits | np.arange(n, dtype=np.uint64)
+    marked[:n] = hashes >> bits << bits | np.arange(n, dtype=np.uint64)
     blocks = marked.reshape(-1, width)
     ahead = np.minimum.accumulate(blocks, axis=1).ravel()[width - 1:]
     behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()[:len(ahead)]
@@ -66,7 +67,7 @@ def _contexts(length: int, width: int):
                     continue
                 begins = np.cumsum(np.maximum(sizes - length + 1, 0))
                 start = np.arange(len(doc)) + (offsets[1:] - length + 1 - begins)[doc]
-                anchor = anchors(data, width)[start]
+                anchor = least_ahead(_word_hashes(data), width)[start]
                 first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1])
                                                        | (doc[1:] != doc[:-1])]))
                 final = np.concatenate([first[1:], [len(doc)]]) - 1
@@ -133,68 +134,88 @@ def common_prefix_groups(symbols: np.ndarray, length: int) -> tuple[np.ndarray,
     return suffixes[1:], np.cumsum(common[1:n] >= 0) - 1
 
 
-def repeated_starts(texts: pa.Array, last: np.ndarray, counts: np.ndarray, length: int
+def repeated_starts(texts: pa.Array, counts: list[np.ndarray], length: int
                     ) -> tuple[np.ndarray, np.ndarray]:
-    """(context, start) of each ``length``-byte string that occurs twice or more, among those that
-    begin at 0..last of a context; a context stands for ``counts`` equal ones."""
+    """(text, start) of each ``length``-byte string that occurs twice or more.
+
+    ``counts`` has an array for each text: how many equal strings the one from each start on stands
+    for; 0 where it isn't asked for.
+    """
     sizes = np.array([len(t.as_buffer()) for t in texts]) + 1
     begins = np.cumsum(sizes) - sizes
-    symbols = np.zeros(sizes.sum(), np.int16)
     data = np.frombuffer(b"\0".join(t.as_buffer() for t in texts), np.uint8)
+    symbols = np.zeros(sizes.sum(), np.int16)
     symbols[:len(data)] = data
     symbols += 1
     symbols[begins + sizes - 1] = 0
+    weight = np.zeros(len(symbols), np.int64)
+    for begin, own in zip(begins.tolist(), counts):
+        weight[begin:begin + len(own)] = own
     suffixes, group = common_prefix_groups(symbols, length)
-    context = np.repeat(np.arange(len(sizes)), sizes)[suffixes]
-    start = suffixes - begins[context]
-    valid = start <= last[context]
-    context, start, group = context[valid], start[valid], group[valid]
-    found = np.bincount(group, counts[context])[group] > 1 if len(group) else valid[:0]
-    return context[found], start[found]
+    weight = weight[suffixes]
+    found = np.sort(suffixes[(weight > 0) & (np.bincount(group, weight)[group] > 1)])
+    text = np.searchsorted(begins, found, side="right") - 1
+    return text, found - begins[text]
 
 
 def _search(length: int):
-    """One shard (partition) of contexts: the runs of starts whose strings are repeated."""
+    """One shard (partition) of stretches: the runs of starts whose strings are repeated."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [b for b in batches if b.num_rows]
         if not held:
             return
         table = pa.Table.from_batches(held).combine_chunks()
-        column = {c: table[c].to_numpy() for c in ("core", "whole", "last", "n")}
-        context, start = repeated_starts(table["bytes"].combine_chunks(), column["last"],
-                                         column["n"], length)
-        order = np.lexsort((start, context))
-        context, start = context[order], start[order]
-        new = np.concatenate([[True], (context[1:] != context[:-1]) | (start[1:] != start[:-1] + 1)]
-                             ) if len(start) else np.zeros(0, bool)
+        parts = table["parts"].combine_chunks()
+        flat = parts.flatten()
+        core, whole, last, n = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+        of_text = np.repeat(np.arange(len(parts)), np.diff(parts.offsets.to_numpy()))
+        edges = np.searchsorted(of_text, np.arange(len(parts) + 1))
+        counts = [np.repeat(n[a:b], last[a:b] + 1) for a, b in zip(edges, edges[1:])]
+        text, start = repeated_starts(table["bytes"].combine_chunks(), counts, length)
+        # From starts in a stretch to starts in its parts.
+        begins = np.cumsum(last + 1) - last - 1
+        begin = begins[edges[:-1]]
+        place = begin[text] + start
+        part = np.searchsorted(begins, place, side="right") - 1
+        new = np.ones(len(place), bool)
+        new[1:] = (part[1:] != part[:-1]) | (place[1:] != place[:-1] + 1)
         first = np.flatnonzero(new)
-        final = np.concatenate([first[1:], [len(start)]]).astype(np.int64) - 1
-        own = context[first]
+        final = np.append(first[1:], len(place))[:len(first)] - 1
+        own = part[first]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(c) for c in (column["core"][own], column["whole"][own], start[first],
-                                   start[final[:len(first)]])], ["core", "whole", "low", "high"])
+            [pa.array(c) for c in (core[own], whole[own], place[first] - begins[own],
+                                   place[final] - begins[own])], ["core", "whole", "low", "high"])
     return run
 
 
 def _fetch(length: int):
-    """The bytes of the contexts that a document was chosen to give."""
+    """The bytes of the contexts that a document was chosen to give; those of one shard that
+    follow each other make one stretch."""
+    names = ["core", "whole", "last", "n"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(1)
+            row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             flat = lists.flatten()
             column = {f.name: flat.field(i).to_numpy(zero_copy_only=False)
                       for i, f in enumerate(flat.type)}
-            texts = batch.column(0).cast(pa.large_binary())
-            pieces, row = [], 0
-            for text, n in zip(texts, np.diff(lists.offsets.to_numpy()).tolist()):
-                view = memoryview(text.as_buffer())
-                for at, last in zip(column["at"][row:row + n].tolist(),
-                                    column["last"][row:row + n].tolist()):
-                    pieces.append(bytes(view[at:at + last + length]))
-                row += n
+            order = np.lexsort((column["at"], column["home"], column["many"], row))
+            row, column = row[order], {k: v[order] for k, v in column.items()}
+            after = column["at"] + column["last"] + 1
+            new = np.ones(len(row), bool)
+            new[1:] = ((row[1:] != row[:-1]) | (column["home"][1:] != column["home"][:-1])
+                       | column["many"][1:] | column["many"][:-1] | (column["at"][1:] != after[:-1]))
+            first = np.flatnonzero(new)
+            ends = np.append(first[1:], len(row))[:len(first)]
+            texts = [memoryview(t.as_buffer()) for t in batch.column(0).cast(pa.large_binary())]
+            pieces = [bytes(texts[r][a:b]) for r, a, b in zip(
+                row[first], column["at"][first], after[ends - 1] - 1 + length)]
+            parts = pa.StructArray.from_arrays([pa.array(column[c]) for c in names], names)
             yield pa.RecordBatch.from_arrays(
-                [*[pa.array(column[c]) for c in ("core", "whole", "last", "n", "many")],
-                 pa.array(pieces, pa.binary())], ["core", "whole", "last", "n", "many", "bytes"])
+                [pa.array(column["home"][first]), pa.array(column["many"][first]),
+                 pa.array(pieces, pa.binary()), list_array(ends - first, parts)],
+                ["home", "many", "bytes", "parts"])
     return run
 
 
@@ -203,7 +224,7 @@ def _single(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             last = batch.column(2).to_numpy()
-            for rows, data, offsets in text_slices(batch.column(5)):
+            for rows, data, offsets in text_slices(batch.column(4)):
                 counts = last[rows] + 1
                 row = np.repeat(np.arange(len(counts)), counts)
                 low = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -254,19 +275,22 @@ def with_repeats(docs: DataFrame, length: int = 400, width: int | None = None) -
 
     folded = rows.groupBy("core", "whole", "last").agg(
         F.sum("times").alias("n"), F.min(F.struct("doc", "at")).alias("from"))
-    full = folded.groupBy("core").agg((F.count("*") > FULL_ANCHOR).alias("many"))
-    wanted = folded.join(full, "core").groupBy(F.col("from.doc").alias("doc")).agg(
-        F.collect_list(F.struct("core", "whole", "last", "n", "many", F.col("from.at").alias("at")))
-        .alias("wanted"))
+    homes = folded.groupBy("core").agg((F.count("*") > FULL_ANCHOR).alias("many"),
+                                       F.min("from.doc").alias("home"))
+    wanted = folded.join(homes, "core").groupBy(F.col("from.doc").alias("doc")).agg(
+        F.collect_list(F.struct("core", "whole", "last", "n", "many", "home",
+                                F.col("from.at").alias("at"))).alias("wanted"))
     texts = docs.where(F.octet_length("text") >= length).select(key.alias("doc"), "text")
-    fetched = saved(texts.join(wanted, "doc").select("text", "wanted")
-                    .mapInArrow(_fetch(length), "core long, whole long, last long, n long, "
-                                "many boolean, bytes binary"), "context-bytes")
+    fetched = saved(texts.join(wanted, "doc").select("text", "wanted").mapInArrow(
+        _fetch(length), "home long, many boolean, bytes binary, "
+        "parts array<struct<core:long,whole:long,last:long,n:long>>"), "stretches")
     size = fetched.where("not many").agg(F.sum(F.octet_length("bytes") + 1)).first()[0] or 0
-    found = (fetched.where("not many").repartition(1 + size // SHARD_BYTES, "core")
+    found = (fetched.where("not many").select("home", "bytes", "parts")
+             .repartition(1 + size // SHARD_BYTES, "home")
              .mapInArrow(_search(length), "core long, whole long, low long, high long"))
-    single = fetched.where("many").mapInArrow(
-        _single(length), "string long, core long, whole long, n long, low long")
+    single = (fetched.where("many").select(F.explode("parts").alias("part"), "bytes")
+              .select("part.*", "bytes").repartition("whole").mapInArrow(
+                  _single(length), "string long, core long, whole long, n long, low long"))
     twice = single.groupBy("string").agg(F.sum("n").alias("all")).where("all > 1")
     found = found.union(single.join(twice, "string").select("core", "whole", "low",
                                                             F.col("low").alias("high")))
