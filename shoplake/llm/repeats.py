@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.fm_index import suffix_order
-from shoplake.llm.text import (Roller, byte_codes, cut, list_array, mix, saved, span_arrays,
-                               text_slices)
+from shoplake.llm.text import (Roller, byte_codes, cut, few_rows, list_array, mix, saved,
+                               span_arrays, text_slices)
 
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 1 << 20
 FULL_ANCHOR = 2000  # different contexts of one anchor, beyond which its strings are compared singly
 SPANS = "array<struct<start:long,end:long>>"
 SYMBOL_BITS, KNOWN = 9, 7  # seven symbols of nine bits make one sort key
@@ -194,7 +194,7 @@ def _fetch(length: int):
     names = ["core", "whole", "last", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             lists = batch.column(1)
             row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
             flat = lists.flatten()
@@ -309,7 +309,7 @@ def digests(rows: DataFrame) -> DataFrame:
     names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sizes = [len(x.as_buffer()) if x.is_valid else 0
                      for x in batch.column(1).cast(pa.large_binary())]
             kept = [x.as_buffer() for x in cut(batch.column(1), batch.column(2))]

@@ -69,6 +69,13 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES
         start = end
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller pieces, for work that makes copies of the texts."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes (a bijection)."""
     h = h ^ (h >> np.uint64(32))
@@ -76,7 +83,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=1)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     def powers(base: int) -> np.ndarray:
         steps = np.full(n, base, np.uint64)
@@ -168,7 +175,7 @@ def without_spans(rows: DataFrame, columns: list[str], text: str = "text",
     Half a character left at a cut's edge goes too. A NULL text stays NULL.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             old = batch.column(text)
             left = [x.decode("utf-8", "ignore") for x in cut(old, batch.column(spans)).to_pylist()]
             new = pc.if_else(pc.is_valid(old), pa.array(left, old.type), pa.scalar(None, old.type))
