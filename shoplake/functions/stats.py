@@ -76,45 +76,12 @@ def kolmogorov_sf(lam: float) -> float:
     return min(1.0, max(0.0, total))
 
 
-def _ks_exact_two_sided(d: float, m: int, n: int) -> float:
-    """P(D >= d) for the two-sample KS statistic of sizes m and n, by counting lattice paths.
-
-    A monotone path from (0, 0) to (m, n) stays inside while |i/m - j/n| < d; the share of
-    such paths among all C(m+n, m) is P(D < d). The recursion keeps ratios to the binomial
-    coefficient, so nothing overflows.
-    """
-    eps = 1e-12
-    inside = [0.0] * (n + 1)
-    for j in range(n + 1):
-        inside[j] = 1.0 if abs(j / n) < d - eps else 0.0
-        if inside[j] == 0.0:
-            for k in range(j, n + 1):
-                inside[k] = 0.0
-            break
-    for i in range(1, m + 1):
-        prev = inside
-        row = [0.0] * (n + 1)
-        row[0] = prev[0] if abs(i / m) < d - eps else 0.0
-        for j in range(1, n + 1):
-            if abs(i / m - j / n) >= d - eps:
-                row[j] = 0.0
-            else:
-                row[j] = (prev[j] * i + row[j - 1] * j) / (i + j)
-        inside = row
-    return min(1.0, max(0.0, 1.0 - inside[n]))
-
-
-def ks_two_sample_p_value(d: float, m: int, n: int, exact_limit: int = 250_000) -> float:
-    """Two-sided p-value of the two-sample KS statistic ``d`` for sample sizes m and n.
-
-    Exact (lattice paths) when m * n is at most ``exact_limit``; otherwise the asymptotic
-    Kolmogorov distribution with the usual small-sample correction of the scale.
-    """
+def ks_two_sample_p_value(d: float, m: int, n: int) -> float:
+    """Two-sided p-value of the two-sample KS statistic ``d`` for sample sizes m and n: the
+    Kolmogorov distribution with the usual correction of the scale for small samples."""
     if m <= 0 or n <= 0:
         return float("nan")
     if d <= 0:
         return 1.0
-    if m * n <= exact_limit:
-        return _ks_exact_two_sided(d, m, n)
     en = math.sqrt(m * n / (m + n))
     return kolmogorov_sf((en + 0.12 + 0.11 / en) * d)

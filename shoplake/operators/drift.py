@@ -57,11 +57,10 @@ def column_statistics(ref: DataFrame, cur: DataFrame, columns: list[str]) -> dic
             F.sum(F.when(F.col("value") == 1.0, F.col("c")).otherwise(0)).alias("ones_cur"),
             F.count_if(F.col("r") > 0).alias("ref_categories"),
             F.count_if((F.col("r") == 0) & (F.col("c") > 0)).alias("new_categories"),
-            # Population moments of the reference, for the Wasserstein scale.
-            F.sum(F.col("r") * F.col("value")).alias("ref_sum"),
-            F.sum(F.col("r") * F.col("value") * F.col("value")).alias("ref_sum_sq"),
+            # For the deviation of the reference, the scale of the Wasserstein distance.
+            F.try_divide(F.sum(F.col("r") * F.col("value")), F.sum("r")).alias("ref_mean"),
         )
-        totals = base.select("column", "n_ref", "n_cur")
+        totals = base.select("column", "n_ref", "n_cur", "ref_mean")
         shares = counts.join(F.broadcast(totals), "column").withColumns({
             "p": F.try_divide(F.col("r").cast("double"), F.col("n_ref")),
             "q": F.try_divide(F.col("c").cast("double"), F.col("n_cur")),
@@ -75,6 +74,7 @@ def column_statistics(ref: DataFrame, cur: DataFrame, columns: list[str]) -> dic
         category_stats = shares.groupBy("column").agg(
             F.sum(F.when(F.col("r") > 0, F.try_divide((F.col("c") - expected) ** 2, expected)))
             .alias("chi_square"),
+            F.sum(F.col("r") * (F.col("value") - F.col("ref_mean")) ** 2).alias("ref_squares"),
             F.sum(0.5 * kl(F.col("p")) + 0.5 * kl(F.col("q"))).alias("js_divergence"))
         cdf = running_sums(shares, ["value"], {"cum_r": F.col("r"), "cum_c": F.col("c")},
                            groups=["column"], next_value="next_value")
@@ -146,9 +146,7 @@ def wasserstein_result(s: dict) -> dict:
     n_ref, n_cur = s.get("n_ref") or 0, s.get("n_cur") or 0
     if n_ref == 0 or n_cur == 0:
         return {"distance": None, "scale": None, "statistic": None, "drift": None}
-    mean = s["ref_sum"] / n_ref
-    var = max(0.0, s["ref_sum_sq"] / n_ref - mean * mean)
-    scale = max(math.sqrt(var), WASSERSTEIN_MIN_SCALE)
+    scale = max(math.sqrt(s["ref_squares"] / n_ref), WASSERSTEIN_MIN_SCALE)
     distance = float(s["wasserstein"] or 0.0)
     stat = distance / scale
     return {"distance": distance, "scale": scale, "statistic": stat,

@@ -46,10 +46,10 @@ def _block_top_k(k: int, chunk: int = 64):
             diff = qv[:, None, :] - i_vecs[None, :, :]
             dist = np.sqrt(np.einsum("qid,qid->qi", diff, diff))
             qid = q_ids[start:start + chunk]
-            dist[qid[:, None] == i_ids[None, :]] = np.inf  # a vector is not its own neighbour
+            dist[np.isnan(dist)] = np.inf  # infinite in the same place
             for row in range(len(qid)):
                 order = np.lexsort((i_ids, dist[row]))
-                order = order[np.isfinite(dist[row][order])][:k]
+                order = order[i_ids[order] != qid[row]][:k]  # not its own neighbour
                 out_q.append(np.full(len(order), qid[row], dtype=np.int64))
                 out_n.append(i_ids[order])
                 out_d.append(dist[row][order])

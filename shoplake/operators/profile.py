@@ -41,8 +41,8 @@ def dataset_summary(df: DataFrame) -> DataFrame:
     missing = sum((F.col(f"miss{i}") for i in range(len(cols))), F.lit(0))
     empty = sum((F.when(F.coalesce(F.col(f"nn{i}"), F.lit(0)) == 0, 1).otherwise(0)
                  for i in range(len(cols))), F.lit(0))
-    constant = sum((F.when((F.coalesce(F.col(f"nn{i}"), F.lit(0)) == 0)
-                           | ((F.col(f"nn{i}") == n)
+    constant = sum((F.when((n > 0) & ((F.coalesce(F.col(f"nn{i}"), F.lit(0)) == 0)
+                           | (F.col(f"nn{i}") == n)
                               & (F.col(f"min{i}") == F.col(f"max{i}"))), 1).otherwise(0)
                     for i in range(len(cols))), F.lit(0))
     return stats.select(n.cast("bigint").alias("n_rows"), F.lit(len(cols)).alias("n_columns"),
@@ -144,7 +144,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             k = f"{i}_{j}"
             aggs += [f"count({xm}) AS n_{k}", f"sum({xm}) AS sx_{k}", f"sum({ym}) AS sy_{k}",
                      f"sum({xm} * {xm}) AS sxx_{k}", f"sum({ym} * {ym}) AS syy_{k}",
-                     f"sum({xm} * {ym}) AS sxy_{k}"]
+                     f"sum({xm} * {ym}) AS sxy_{k}",
+                     f"min({xm}) < max({xm}) AND min({ym}) < max({ym}) AS varies_{k}"]
     stats = centred.selectExpr(*aggs).collect()[0]
     rows = []
     for i, a in enumerate(columns):
@@ -156,7 +157,7 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
             vy = n * (stats[f"syy_{k}"] or 0.0) - sy * sy
             cov = n * (stats[f"sxy_{k}"] or 0.0) - sx * sy
             value = None
-            if n >= 2 and vx > 0 and vy > 0:
+            if n >= 2 and stats[f"varies_{k}"] and vx > 0 and vy > 0:
                 value = 1.0 if i == j else max(-1.0, min(1.0, cov / math.sqrt(vx * vy)))
             rows.append((a, b, value))
     # The matrix is columns x columns numbers computed from one aggregate row.

@@ -113,34 +113,22 @@ def foreign_key_orphans(child: DataFrame, child_table: str, child_col: str,
             .withColumn("success", F.col("unexpected_count") == 0))
 
 
-def distinct_in_set(df: DataFrame, table: str, column: str, allowed, report_limit: int = 1000
-                    ) -> DataFrame:
-    """Observed distinct non-null values (as sorted strings) and those outside ``allowed``.
-
-    The column is reduced to its distinct values across the cluster. The reported lists hold
-    the ``report_limit`` smallest values each (the rule is meant for low-cardinality columns
-    such as labels), taken by a bounded top-k; ``success`` comes from the exact count of
-    unexpected values, not from the list.
-    """
+def distinct_values(df: DataFrame, column: str, allowed) -> DataFrame:
+    """(value, expected): every distinct non-null value as text, and whether it is allowed."""
     allowed_text = [str(v) for v in allowed]
-    values = (df.select(F.col(column).cast("string").alias("v")).where(F.col("v").isNotNull())
-              .distinct())
-    bad_values = values.where(~F.col("v").isin(allowed_text))
-    observed = values.orderBy("v").limit(report_limit).select(
-        F.lit("observed").alias("tag"), "v", F.lit(None).cast("bigint").alias("n"))
-    unexpected = bad_values.orderBy("v").limit(report_limit).select(
-        F.lit("unexpected").alias("tag"), "v", F.lit(None).cast("bigint").alias("n"))
-    n_bad = bad_values.agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("count").alias("tag"), F.lit(None).cast("string").alias("v"), "n")
-    tagged = observed.unionByName(unexpected).unionByName(n_bad)
-    return tagged.agg(
-        F.sort_array(F.collect_list(F.when(F.col("tag") == "observed", F.col("v"))))
-        .alias("observed"),
-        F.sort_array(F.collect_list(F.when(F.col("tag") == "unexpected", F.col("v"))))
+    return (df.select(F.col(column).cast("string").alias("value")).where(F.col("value").isNotNull())
+            .distinct().withColumn("expected", F.col("value").isin(allowed_text)))
+
+
+def distinct_in_set(df: DataFrame, table: str, column: str, allowed) -> DataFrame:
+    """All of ``distinct_values`` folded into one row of sorted lists, for columns such as labels
+    whose values are few. Use ``distinct_values`` itself where there may be many."""
+    return distinct_values(df, column, allowed).agg(
+        F.sort_array(F.collect_list("value")).alias("observed"),
+        F.sort_array(F.collect_list(F.when(~F.col("expected"), F.col("value"))))
         .alias("unexpected"),
-        F.max("n").alias("n_bad"),
     ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column"), "observed",
-             "unexpected", (F.col("n_bad") == 0).alias("success"))
+             "unexpected", (F.size("unexpected") == 0).alias("success"))
 
 
 def union_results(parts: list[DataFrame]) -> DataFrame:

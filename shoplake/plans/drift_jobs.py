@@ -32,9 +32,10 @@ def split_reference_current(df: DataFrame, key: str = "customer_id",
 def reference_and_current(spark: SparkSession, data_dir: str, store: TableStore,
                           as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """The training rows split into the reference and the current part, written once."""
-    if not store.exists("drift_parts"):
+    if not store.exists("drift_parts", str(as_of)):
         store.replace("drift_parts",
-                      split_reference_current(training_set(spark, data_dir, store, as_of)))
+                      split_reference_current(training_set(spark, data_dir, store, as_of)),
+                      note=str(as_of))
     parts = store.read("drift_parts")
     return parts.where(F.col("part") == "reference"), parts.where(F.col("part") == "current")
 

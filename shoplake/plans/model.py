@@ -85,9 +85,11 @@ def train_random_forest(train: DataFrame, trees: int = 20, depth: int = 5, seed:
     """Fit the forest. Fails when the training rows do not hold both classes."""
     rows = training_rows(train, columns, label).persist()
     try:
-        classes = [r["_label"] for r in rows.select("_label").distinct().limit(3).collect()]
-        if sorted(classes) != [0.0, 1.0]:
-            raise ValueError(f"training needs both classes 0 and 1, found {sorted(classes)}")
+        zeros, ones, n = rows.agg(F.count_if(F.col("_label") == 0), F.count_if(F.col("_label") == 1),
+                                  F.count("*")).first()
+        if not zeros or not ones or zeros + ones != n:
+            raise ValueError(f"training needs labels 0 and 1 alone, found {zeros} of 0, {ones} of 1 "
+                             f"and {n - zeros - ones} others")
         return random_forest_pipeline(trees, depth, seed, columns).fit(rows)
     finally:
         rows.unpersist()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,44 +21,49 @@ SCORED_COLUMNS = ["customer_id", *marts.MODEL_FEATURES, "churn_label", "predicti
 def training_set(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAULT_AS_OF
                  ) -> DataFrame:
     """The training rows at ``as_of``, written once per run and read back."""
-    if not store.exists("churn_training_dataset"):
+    if not store.exists("churn_training_dataset", str(as_of)):
         src = Sources(spark, data_dir)
         c360 = marts.customer_360(src["customers"], src["shop_orders"], src["payments"],
                                   src["support_tickets"], src["web_events"], as_of)
-        store.replace("churn_training_dataset", marts.churn_training_dataset(c360))
+        store.replace("churn_training_dataset", marts.churn_training_dataset(c360),
+                      note=str(as_of))
     return store.read("churn_training_dataset")
 
 
-def split_training_set(training: DataFrame, store: TableStore) -> DataFrame:
-    if not store.exists("training_split"):
-        store.replace("training_split", m.train_test_split(training))
+def split_training_set(training: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF) -> DataFrame:
+    if not store.exists("training_split", str(as_of)):
+        store.replace("training_split", m.train_test_split(training), note=str(as_of))
     return store.read("training_split")
 
 
 def fitted_model(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAULT_AS_OF
                  ) -> PipelineModel:
-    """Fit the forest on the train part (or reload the one saved in this store)."""
-    path = f"{store.root}/models/churn_forest"
-    if store.exists("churn_model_registry"):
+    """Fit the forest on the train part, or reload the one that this store has for ``as_of``.
+
+    Each fit is saved to a folder of its own before it is registered, so one that was stopped in
+    between doesn't stand in the way of the next.
+    """
+    path = f"{store.root}/models/churn_forest-{uuid.uuid4().hex[:12]}"
+    if store.exists("churn_model_registry", str(as_of)):
         return PipelineModel.load(store.read("churn_model_registry").collect()[0]["path"])
-    split = split_training_set(training_set(spark, data_dir, store, as_of), store)
+    split = split_training_set(training_set(spark, data_dir, store, as_of), store, as_of)
     model = m.train_random_forest(split.where(F.col("split") == "train"))
     model.write().save(path)
     store.replace("churn_model_registry", spark.createDataFrame(
         [(path, *m.forest_params(model).values())],
-        "path STRING, num_trees INT, max_depth INT, seed BIGINT, num_features INT"))
+        "path STRING, num_trees INT, max_depth INT, seed BIGINT, num_features INT"), note=str(as_of))
     return model
 
 
 def _scored_set(spark, data_dir, store, as_of) -> DataFrame:
     """Every training row scored, written once per run; keeps the key and the split."""
-    if not store.exists("scored_set"):
+    if not store.exists("scored_set", str(as_of)):
         model = fitted_model(spark, data_dir, store, as_of)
-        split = split_training_set(training_set(spark, data_dir, store, as_of), store)
+        split = split_training_set(training_set(spark, data_dir, store, as_of), store, as_of)
         scored = m.score(model, split.select(
             "customer_id", *[F.col(c).cast("double").alias(c) for c in marts.MODEL_FEATURES],
             F.col("churn_label").cast("double").alias("churn_label"), "split"))
-        store.replace("scored_set", scored)
+        store.replace("scored_set", scored, note=str(as_of))
     return store.read("scored_set")
 
 
@@ -85,7 +92,7 @@ def train_random_forest_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS
     """Fit and save the forest; report the fitted parameters, rows used and train accuracy."""
     store = run_store(spark, "train", store_root)
     model = fitted_model(spark, data_dir, store, as_of)
-    train = split_training_set(training_set(spark, data_dir, store, as_of), store).where(
+    train = split_training_set(training_set(spark, data_dir, store, as_of), store, as_of).where(
         (F.col("split") == "train") & m.features_valid())
     acc = m.accuracy(m.score(model, train)).collect()[0]
     params = m.forest_params(model)

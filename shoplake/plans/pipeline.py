@@ -38,7 +38,7 @@ def _count(df: DataFrame, name: str) -> DataFrame:
 
 
 def ensure_marts(spark: SparkSession, data_dir: str, store: TableStore, as_of) -> None:
-    if not store.exists("churn_training_dataset"):
+    if not store.exists("churn_training_dataset", str(as_of)):
         qj.build_marts(store, Sources(spark, data_dir), as_of)
 
 
@@ -76,12 +76,13 @@ def quality_assets_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """Expectation suites on customer_360 and the training set, CSV snapshots, drift report."""
     store = run_store(spark, "quality_assets", store_root)
     ensure_marts(spark, data_dir, store, as_of)
-    if not store.exists("scored_set"):
+    if not store.exists("scored_set", str(as_of)):
         model = fitted_model(spark, data_dir, store, as_of)
         training = store.read("churn_training_dataset")
         store.replace("scored_set", score(model, training.select(
             "customer_id", *[F.col(c).cast("double").alias(c) for c in marts.MODEL_FEATURES],
-            F.col("churn_label").cast("double").alias("churn_label"))).select(*SCORED_COLUMNS))
+            F.col("churn_label").cast("double").alias("churn_label"))).select(*SCORED_COLUMNS),
+            note=str(as_of))
     return quality_assets(spark, store, store.root)
 
 
@@ -128,7 +129,8 @@ def daily_run(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAU
     training = store.read("churn_training_dataset")
     store.replace("scored_set", score(model, training.select(
         "customer_id", *[F.col(c).cast("double").alias(c) for c in marts.MODEL_FEATURES],
-        F.col("churn_label").cast("double").alias("churn_label"))).select(*SCORED_COLUMNS))
+        F.col("churn_label").cast("double").alias("churn_label"))).select(*SCORED_COLUMNS),
+        note=str(as_of))
     counts.append(_count(store.read("scored_set"), "scored_set"))
     # 6. Materialize this snapshot into the online table.
     snapshot = views["customer_stats"].select(*STATS_COLUMNS)

@@ -105,8 +105,7 @@ def enforce_primary_keys(results: DataFrame, exempt=("web_events",)) -> None:
               .join(F.broadcast(results.sparkSession.createDataFrame(
                   list(PRIMARY_KEYS.items()), "table_name STRING, column STRING")),
                   ["table_name", "column"])
-              .where(~F.col("table_name").isin(list(exempt)))
-              .limit(100).collect())
+              .where(~F.col("table_name").isin(list(exempt))).collect())
     if failed:
         raise QualityFailure(f"primary key violated: {[(r.table_name, r.check) for r in failed]}",
                              failed)
@@ -233,7 +232,7 @@ def build_marts(store, src, as_of) -> None:
         lambda: store.replace("customer_360", _c360(src, as_of)),
     ])
     store.replace("churn_training_dataset",
-                  marts.churn_training_dataset(store.read("customer_360")))
+                  marts.churn_training_dataset(store.read("customer_360")), note=str(as_of))
 
 
 def mart_build_and_test_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,

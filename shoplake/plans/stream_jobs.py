@@ -1,5 +1,5 @@
 """Entry points for the streaming jobs over a data folder: each streams the given table from
-its Parquet file, runs until everything present is processed, and returns the sink's table."""
+its Parquet file or folder, runs until everything present is processed, and returns the sink's table."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def event_stream_dedup_ingest_job(spark: SparkSession, data_dir: str,
     """Stream web events into the raw layer, dropping replayed deliveries."""
     store = run_store(spark, "event_stream", out_dir)
     sink, checkpoint = f"{store.root}/raw_web_events", f"{store.root}/_checkpoints/events"
-    st.ingest_events(spark, data_dir, sink, checkpoint, file_pattern="web_events.parquet")
+    st.ingest_events(spark, f"{data_dir}/web_events.parquet*", sink, checkpoint)
     return spark.read.parquet(sink)
 
 
@@ -24,8 +24,8 @@ def behavior_stream_counts_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
                                out_dir: str | None = None) -> DataFrame:
     """Customer behaviour counts kept up to date from web events read as a stream."""
     store = run_store(spark, "behavior_stream", out_dir)
-    st.stream_behavior_counts(spark, data_dir, store, f"{store.root}/_checkpoints/behavior",
-                              file_pattern="web_events.parquet")
+    st.stream_behavior_counts(spark, f"{data_dir}/web_events.parquet*", store,
+                              f"{store.root}/_checkpoints/behavior")
     return st.running_behavior(store, as_of)
 
 
@@ -36,6 +36,6 @@ def score_stream_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     fitted_model(spark, data_dir, store, as_of)
     model_path = store.read("churn_model_registry").collect()[0]["path"]
     sink = f"{store.root}/scored_requests"
-    st.stream_scores(spark, model_path, data_dir, sink, f"{store.root}/_checkpoints/scores",
-                     file_pattern="score_requests.parquet")
+    st.stream_scores(spark, model_path, f"{data_dir}/score_requests.parquet*", sink,
+                     f"{store.root}/_checkpoints/scores")
     return spark.read.parquet(sink)

@@ -56,7 +56,7 @@ def raw_tables_present(store: TableStore) -> list[str]:
 
 
 def enforce_gate(missing: DataFrame) -> None:
-    names = [r["table_name"] for r in missing.limit(1000).collect()]
+    names = [r["table_name"] for r in missing.collect()]
     if names:
         raise SyncError(f"raw tables missing, stopping before staging: {sorted(names)}")
 
@@ -154,6 +154,10 @@ def is_narrowing(old: DataType, new: DataType) -> bool:
         if isinstance(old, (FloatType, DoubleType)) and not isinstance(new, (FloatType,
                                                                              DoubleType)):
             return True
+        if isinstance(new, (FloatType, DoubleType)) and not isinstance(old, (FloatType,
+                                                                             DoubleType)):
+            # A float holds whole numbers of 24 bits exactly, a double those of 53.
+            return _NUMERIC_WIDTH[type(old)] > (2 if isinstance(new, FloatType) else 4)
         return _NUMERIC_WIDTH[type(new)] < _NUMERIC_WIDTH[type(old)]
     return old != new
 

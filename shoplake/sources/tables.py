@@ -80,8 +80,10 @@ class TableStore:
         rows = self.commits(name)
         return rows[-1] if rows else None
 
-    def exists(self, name: str) -> bool:
-        return self.last_commit(name) is not None
+    def exists(self, name: str, note: str | None = None) -> bool:
+        """Whether the table has a committed version, and if given, one whose note is ``note``."""
+        commit = self.last_commit(name)
+        return commit is not None and (note is None or commit.get("note") == note)
 
     def names(self) -> list[str]:
         """Table names that have at least one committed version."""

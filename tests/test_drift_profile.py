@@ -93,8 +93,11 @@ def test_p_value_functions():
     assert stats.normal_two_sided(1.959963984540054) == pytest.approx(0.05, abs=1e-12)
 
 
-def test_ks_exact_p_value_by_enumeration():
-    a, b = [1.0, 2.5, 3.0, 4.0], [2.0, 2.6, 5.0, 6.0, 7.0]
+@pytest.mark.parametrize("a, b", [
+    ([1.0, 2.5, 3.0, 4.0, 4.5, 8.0], [2.0, 2.6, 5.0, 6.0, 7.0, 9.0, 10.0]),
+    ([1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0], [6.5, 8.0, 9.0, 10.0, 11.0, 12.0, 13.0]),
+])
+def test_ks_p_value_near_enumeration(a, b):
     pooled = a + b
     d_obs, _ = _ecdf_gap(a, b)
     total = hits = 0
@@ -104,7 +107,12 @@ def test_ks_exact_p_value_by_enumeration():
         d, _ = _ecdf_gap(x, y)
         total += 1
         hits += d >= d_obs - 1e-12
-    assert stats.ks_two_sample_p_value(d_obs, len(a), len(b)) == pytest.approx(hits / total)
+    assert stats.ks_two_sample_p_value(d_obs, len(a), len(b)) == pytest.approx(hits / total, abs=0.1)
+
+
+def test_one_method_at_every_size():
+    values = [stats.ks_two_sample_p_value(0.05, 500, n) for n in (499, 500, 501, 502)]
+    assert max(values) - min(values) < 0.002
 
 
 def test_running_sums_global_order(spark):
@@ -168,7 +176,7 @@ def test_report_picks_tests_by_kind_and_size(spark):
     assert [rows[c][2] for c in "bcn"] == ["z", "chi_square", "ks"]
     assert rows["n"][5] and not rows["b"][5] and not rows["n"][6]
     big = dict(stats_small)
-    big["n"] = dict(stats_small["n"], wasserstein=0.0, ref_sum=45.0, ref_sum_sq=285.0)
+    big["n"] = dict(stats_small["n"], wasserstein=0.0, ref_squares=82.5)
     big["b"] = dict(stats_small["b"], js_divergence=0.0)
     big["c"] = dict(stats_small["c"], js_divergence=0.0)
     rows = {r[0]: r for r in dr.drift_report_rows(big, ["b", "c", "n"], 1001)}

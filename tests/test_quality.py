@@ -103,3 +103,8 @@ def test_suite_results_are_appended(spark, sf001, tmp_path):
     stored = TableStore(spark, root).read("suite_results")
     assert stored.count() == 8
     assert {r.suite for r in stored.select("suite").distinct().collect()} == {"customer_360_suite"}
+
+
+def test_distinct_in_set_reports_every_value(spark):
+    r = q.distinct_in_set(spark.range(1500), "t", "id", [0]).collect()[0]
+    assert len(r.observed) == 1500 and len(r.unexpected) == 1499
