@@ -21,16 +21,24 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects.
+
+    Where texts share a doc_id, all of them stay if one is good. A NULL doc_id always stays.
+    """
     scores = quality.quality_scores(docs, training_labels(read_table(spark, sf_dir, "labels")))
-    bad = scores.where(F.col("score") < KEEP_FROM).select("doc_id")
+    bad = (scores.groupBy("doc_id").agg(F.max("score").alias("score"))
+           .where(F.col("score") < KEEP_FROM).select("doc_id"))
     return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, the one with the smallest doc_id, of each group of near-duplicates."""
+    """Keep one document, the one with the smallest doc_id, of each group of near-duplicates.
+
+    Rows that repeat a doc_id and its text count as one document.
+    """
     others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    return (docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+            .select(*docs.columns))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,9 +53,16 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the mix takes; ``taken`` is the number of words, with repeats."""
-    taken = mixing.mix(docs, by_turns).where("taken > 0").select("doc_id", "taken")
-    return docs.join(taken, "doc_id").select(*docs.columns, "taken")
+    """Keep the documents that the mix takes; ``taken`` is the number of words, with repeats.
+
+    Texts that share a doc_id are told apart. Equal rows all take what the least of them takes.
+    """
+    key = F.struct("doc_id", F.xxhash64("text"))
+    mixed = mixing.mix(docs.withColumn("doc_id", key), by_turns)
+    taken = (mixed.groupBy(F.col("doc_id").alias("_key")).agg(F.min("taken").alias("_taken"))
+             .where("_taken > 0"))
+    return docs.join(taken, key == F.col("_key")).select(
+        *[c for c in docs.columns if c != "taken"], F.col("_taken").alias("taken"))
 
 
 STAGES = [

@@ -90,13 +90,14 @@ def mix(docs: DataFrame, weigh: Callable[[list[str | None]], dict[str | None, fl
     """(doc_id, members, size, source_size, target, taken) for every document.
 
     ``members`` is an SQL expression for the array of sources a document belongs to (a NULL in it
-    is a source too); ``weigh`` gives each source a weight. ``taken`` is the number of the
+    is a source too, and a NULL array is that source); ``weigh`` gives each source a weight. ``taken`` is the number of the
     document's words in the mix: its size times the passes over it. ``source_size`` and
     ``target`` are those of its first source. Blank and NULL texts have size 0, and none of
     them is taken. Runs with the same ``seed`` agree. At most ``MOST_PATTERNS`` patterns.
     """
     sizes = saved(docs.select(
-        "doc_id", F.array_distinct(F.array_sort(F.expr(members))).alias("members"),
+        "doc_id", F.array_distinct(F.array_sort(F.expr(f"coalesce({members}, array(null))")))
+        .alias("members"),
         F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64("doc_id", F.lit(seed)).alias("draw")), "sizes")
     found = sizes.groupBy("members").agg(F.sum("size")).take(MOST_PATTERNS + 1)

@@ -209,14 +209,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX
 
     Documents whose fingerprints differ in at most ``max_bits`` (up to four) bits are linked;
     ``component_id`` is the smallest doc_id that links lead to. NULL and blank texts have
-    fingerprint zero and are linked like any other. doc_id must be an integer and not NULL;
-    a repeated doc_id gives one row each time.
+    fingerprint zero and are linked like any other. doc_id is an integer. A repeated one gives one
+    row each time; one that is NULL links to documents with the same fingerprint alone, and has
+    no component if there is none.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the keys find differences of 0 to {MAX_BITS} bits")
     prints = saved(fingerprints(docs, shingle_words), "fingerprints")
     folded = prints.groupBy("bits").agg(F.min("doc_id").alias("node"))
-    filed = folded.select("node", "bits").mapInArrow(_file, "key int, node long, bits long")
+    filed = folded.where("node is not null").select("node", "bits").mapInArrow(_file, "key int, node long, bits long")
     # Fingerprints are filed some 85 times each: sorted by key, in partitions of bounded size.
     links = (filed.repartition("key").sortWithinPartitions("key", "node")
              .mapInArrow(_compare(max_bits), "u long, v long"))
