@@ -18,6 +18,8 @@ an older row.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,28 @@ def micros(col: Column) -> Column:
                             col.cast("timestamp_ntz"))
 
 
+def time_span(entities: DataFrame, entity_ts: str) -> tuple[str | None, str | None]:
+    """First and last time of the entity rows, as text in the session's time zone."""
+    time = F.col(entity_ts).cast("timestamp_ntz")
+    return tuple(entities.agg(F.min(time).cast("string"), F.max(time).cast("string")).first())
+
+
+def within_reach(features: DataFrame, time_col: str, span: tuple[str | None, str | None],
+                 ttl_seconds: int) -> DataFrame:
+    """The feature rows that entities of this time span can match.
+
+    The bounds are literals, so they reach the scan, and prune partitions where ``time_col`` is a
+    date that the table is partitioned by. A day is left on both sides for clock changes.
+    """
+    margin, kind = dt.timedelta(days=1), features.schema[time_col].dataType
+    if span[0] is None:
+        return features.where(F.lit(False))
+    first, last = map(dt.datetime.fromisoformat, span)
+    low, high = first - dt.timedelta(seconds=ttl_seconds) - margin, last + margin
+    return features.where(F.col(time_col).between(F.lit(low.isoformat(sep=" ")).cast(kind),
+                                                  F.lit(high.isoformat(sep=" ")).cast(kind)))
+
+
 def point_in_time_join(entities: DataFrame, features: DataFrame, key: str, entity_ts: str,
                        feature_ts: str, ttl_seconds: int, feature_cols: list[str],
                        order_cols: list[str] | None = None,

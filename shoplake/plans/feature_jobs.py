@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import DEFAULT_AS_OF
-from shoplake.operators.asof import point_in_time_join
+from shoplake.operators.asof import point_in_time_join, time_span, within_reach
 from shoplake.plans import features as fs
 from shoplake.plans import marts
 from shoplake.plans.context import Sources, run_store
@@ -99,14 +99,14 @@ def history_snapshots(spark: SparkSession, src: Sources, store: TableStore,
         store.replace("customer_stats_history",
                       hist.withColumn("snapshot_date", F.to_date("event_timestamp")),
                       partition_by=["snapshot_date"])
-    return store.read("customer_stats_history").drop("snapshot_date")
+    return store.read("customer_stats_history")
 
 
 def customer_stats_history_job(spark: SparkSession, data_dir: str, dates=fs.HISTORY_DATES,
                                store_root: str | None = None) -> DataFrame:
     """Backfill weekly customer feature snapshots, each from data known at its date."""
     store = run_store(spark, "feature_history", store_root)
-    return history_snapshots(spark, Sources(spark, data_dir), store, dates)
+    return history_snapshots(spark, Sources(spark, data_dir), store, dates).drop("snapshot_date")
 
 
 def engineer_customer_features_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
@@ -130,6 +130,8 @@ def request_last_order_asof_job(spark: SparkSession, data_dir: str, ttl_days: in
     requests = src["score_requests"].select("request_id", "customer_id", "received_at")
     orders = src["shop_orders"].select(
         "customer_id", "order_id", "status", "total_amount", "order_date")
+    orders = within_reach(orders, "order_date", time_span(requests, "received_at"),
+                          ttl_days * 86400)
     return point_in_time_join(requests, orders, "customer_id", "received_at", "order_date",
                               ttl_days * 86400, ["order_id", "status", "total_amount"],
                               order_cols=["order_id"], feature_ts_alias="order_date")
@@ -176,7 +178,7 @@ def materialize_run(store: TableStore, snapshots: DataFrame, end: str,
         start = last["cursor"]
         if dt.datetime.fromisoformat(start) >= end_ts:
             return store.read(table)
-    new_rows = fs.materialize_window(snapshots.select(*STATS_COLUMNS), start, end, first)
+    new_rows = fs.materialize_window(snapshots, start, end, first).select(*STATS_COLUMNS)
     online = None if first else store.read(table)
     store.replace(table, fs.fold_into_online(online, new_rows, "customer_id"),
                   cursor=end_ts.isoformat(sep=" "))

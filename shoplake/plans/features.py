@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.columns import (as_of_lit, count_where, log1p_or_null, ratio,
                                         recency_bucket)
-from shoplake.operators.asof import point_in_time_join
+from shoplake.operators.asof import point_in_time_join, time_span, within_reach
 from shoplake.plans import marts
 
 
@@ -211,10 +211,12 @@ def latest_rows(df: DataFrame, key: str) -> DataFrame:
 
 def materialize_window(snapshots: DataFrame, start, end, first: bool) -> DataFrame:
     """Snapshot rows a materialization run folds in: start < event_timestamp <= end (the first
-    run also takes rows exactly at start)."""
+    run also takes rows exactly at start). Only the partitions of those days are read."""
+    days = F.col("snapshot_date").between(F.lit(str(start)[:10]).cast("date"),
+                                          F.lit(str(end)[:10]).cast("date"))
     ts = F.col("event_timestamp")
     lower = ts >= as_of_lit(start) if first else ts > as_of_lit(start)
-    return snapshots.where(lower & (ts <= as_of_lit(end)))
+    return snapshots.where(days & lower & (ts <= as_of_lit(end)))
 
 
 def fold_into_online(online: DataFrame | None, new_rows: DataFrame, key: str) -> DataFrame:
@@ -228,11 +230,13 @@ def historical_features(entities: DataFrame, snapshots: DataFrame,
                         ) -> DataFrame:
     """One point-in-time join per view, each with its own TTL, on the requested columns only.
 
-    ``views`` holds (ttl_days, snapshot columns, {snapshot column: output name}).
+    ``views`` holds (ttl_days, snapshot columns, {snapshot column: output name}). Snapshots are
+    partitioned by snapshot_date; only the dates that the entities can reach are read.
     """
-    out = entities
+    out, span = entities, time_span(entities, entity_ts)
     for ttl_days, cols, rename in views:
-        feats = snapshots.select(key, "event_timestamp", *cols)
+        feats = within_reach(snapshots, "snapshot_date", span, ttl_days * 86400).select(
+            key, "event_timestamp", *cols)
         out = point_in_time_join(out, feats, key, entity_ts, "event_timestamp",
                                  ttl_days * 86400, cols)
         for src, dst in rename.items():
