@@ -45,8 +45,25 @@ def value_counts(long: DataFrame) -> DataFrame:
         F.count_if(F.col("side") == 0).alias("r"), F.count_if(F.col("side") == 1).alias("c"))
 
 
-def column_statistics(ref: DataFrame, cur: DataFrame, columns: list[str]) -> dict[str, dict]:
-    """All drift statistics of every column, as plain numbers keyed by column name."""
+def _ordered_statistics(shares: DataFrame) -> DataFrame:
+    """The largest gap and the area between both distribution functions of each column."""
+    cdf = running_sums(shares, ["value"], {"cum_r": F.col("r"), "cum_c": F.col("c")},
+                       groups=["column"], next_value="next_value")
+    gap = F.abs(F.try_divide(F.col("cum_r").cast("double"), F.col("n_ref"))
+                - F.try_divide(F.col("cum_c").cast("double"), F.col("n_cur")))
+    return cdf.groupBy("column").agg(
+        F.max(gap).alias("ks"),
+        F.sum(F.when(F.col("next_value").isNotNull(),
+                     gap * (F.col("next_value") - F.col("value")))).alias("wasserstein"))
+
+
+def column_statistics(ref: DataFrame, cur: DataFrame, columns: list[str], ordered: bool = True
+                      ) -> dict[str, dict]:
+    """All drift statistics of every column, as plain numbers keyed by column name.
+
+    Without ``ordered`` the statistics that need the values in order, Kolmogorov-Smirnov and
+    Wasserstein, are left out together with their sorted pass.
+    """
     counts = value_counts(long_values(ref, cur, columns)).persist()
     try:
         base = counts.groupBy("column").agg(
@@ -76,16 +93,10 @@ def column_statistics(ref: DataFrame, cur: DataFrame, columns: list[str]) -> dic
             .alias("chi_square"),
             F.sum(F.col("r") * (F.col("value") - F.col("ref_mean")) ** 2).alias("ref_squares"),
             F.sum(0.5 * kl(F.col("p")) + 0.5 * kl(F.col("q"))).alias("js_divergence"))
-        cdf = running_sums(shares, ["value"], {"cum_r": F.col("r"), "cum_c": F.col("c")},
-                           groups=["column"], next_value="next_value")
-        gap = F.abs(F.try_divide(F.col("cum_r").cast("double"), F.col("n_ref"))
-                    - F.try_divide(F.col("cum_c").cast("double"), F.col("n_cur")))
-        cdf_stats = cdf.groupBy("column").agg(
-            F.max(gap).alias("ks"),
-            F.sum(F.when(F.col("next_value").isNotNull(),
-                         gap * (F.col("next_value") - F.col("value")))).alias("wasserstein"))
-        rows = (base.join(category_stats, "column", "left").join(cdf_stats, "column", "left")
-                .collect())
+        rows = base.join(category_stats, "column", "left")
+        if ordered:
+            rows = rows.join(_ordered_statistics(shares), "column", "left")
+        rows = rows.collect()
     finally:
         counts.unpersist()
     out = {c: {"n_ref": 0, "n_cur": 0, "distinct": 0} for c in columns}

@@ -84,15 +84,15 @@ def column_histogram_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
     return pr.shared_histogram(spark, ref, cur, column, bins)
 
 
-def _single_test(spark, data_dir, as_of, column, label):
+def _single_test(spark, data_dir, as_of, column, label, ordered=False):
     ref, cur = reference_and_current(spark, data_dir, run_store(spark, label), as_of)
-    return dr.column_statistics(ref, cur, [column])[column]
+    return dr.column_statistics(ref, cur, [column], ordered)[column]
 
 
 def drift_ks_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                  column: str = "avg_order_value") -> DataFrame:
     """Two-sample Kolmogorov-Smirnov test of avg_order_value, reference against current."""
-    r = dr.ks_result(_single_test(spark, data_dir, as_of, column, "drift_ks"))
+    r = dr.ks_result(_single_test(spark, data_dir, as_of, column, "drift_ks", ordered=True))
     return spark.createDataFrame(
         [(r["n_ref"], r["n_cur"], r["statistic"], r["p_value"], r["drift"])],
         "n_ref BIGINT, n_cur BIGINT, statistic DOUBLE, p_value DOUBLE, drift BOOLEAN")
@@ -122,7 +122,7 @@ def drift_z_test_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 def drift_wasserstein_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                           column: str = "lifetime_value") -> DataFrame:
     """Wasserstein distance of lifetime_value, scaled by the reference deviation."""
-    r = dr.wasserstein_result(_single_test(spark, data_dir, as_of, column, "drift_wd"))
+    r = dr.wasserstein_result(_single_test(spark, data_dir, as_of, column, "drift_wd", ordered=True))
     return spark.createDataFrame([(r["distance"], r["scale"], r["statistic"], r["drift"])],
                                  "distance DOUBLE, scale DOUBLE, statistic DOUBLE, drift BOOLEAN")
 
