@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.llm.fm_index import suffix_order
@@ -53,8 +53,8 @@ def least_ahead(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def _contexts(length: int, width: int):
     """(core, whole, doc, at, last, times): starts at..at + last have one anchor; ``core`` is the
-    hash of the bytes after it and ``whole`` that of all bytes of their strings. In a run of one
-    repeated character each start has its own anchor: ``times`` of these count as one row."""
+    hash of the bytes after it and ``whole`` that of all bytes of their strings. A phrase said over
+    and over gives equal contexts that follow each other: ``times`` of these count as one row."""
     names = ["core", "whole", "doc", "at", "last", "times"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +77,8 @@ def _contexts(length: int, width: int):
                 whole = hashes(start[first], start[final] + length)
                 own, at, last = doc[first], start[first], final - first
                 new = np.ones(len(first), bool)
-                new[1:] = ((whole[1:] != whole[:-1]) | (own[1:] != own[:-1]) | (last[1:] > 0)
-                           | (last[:-1] > 0) | (at[1:] != at[:-1] + 1))
+                new[1:] = ((whole[1:] != whole[:-1]) | (own[1:] != own[:-1])
+                           | (last[1:] != last[:-1]))
                 keep = np.flatnonzero(new)
                 times = np.diff(np.concatenate([keep, [len(first)]]))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
@@ -292,11 +292,17 @@ def with_repeats(docs: DataFrame, length: int = 400, width: int | None = None) -
               .select("part.*", "bytes").repartition("whole").mapInArrow(
                   _single(length), "string long, core long, whole long, n long, low long"))
     twice = single.groupBy("string").agg(F.sum("n").alias("all")).where("all > 1")
-    found = found.union(single.join(twice, "string").select("core", "whole", "low",
-                                                            F.col("low").alias("high")))
+    in_context = Window.partitionBy("core", "whole").orderBy("low")  # at most ``width`` starts
+    found = found.union(
+        single.join(twice, "string")
+        .select("core", "whole", "low", (F.col("low") - F.row_number().over(in_context)).alias("run"))
+        .groupBy("core", "whole", "run").agg(F.min("low").alias("low"), F.max("low").alias("high"))
+        .drop("run"))
+    # All starts of a context that counts several times are repeated, up to those of the last one.
+    more = (F.col("times") - 1) * (F.col("last") + 1)
     spans = rows.join(found, ["core", "whole"]).groupBy("doc").agg(F.collect_list(F.struct(
         (F.col("at") + F.col("low")).alias("start"),
-        (F.col("at") + F.col("high") + F.col("times") - 1 + length).alias("end"))).alias("spans"))
+        (F.col("at") + more + F.col("high") + length).alias("end"))).alias("spans"))
     spans = spans.mapInArrow(_merge, f"doc long, spans {SPANS}").select(
         F.col("doc").alias("_doc"), F.col("spans").alias("_spans"))
     kept = [F.col(c) for c in docs.columns if c != "repeats"]

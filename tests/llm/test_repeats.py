@@ -2,6 +2,7 @@ import hashlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shoplake.llm import repeats
@@ -48,7 +49,8 @@ def test_matches_brute_force(spark, monkeypatch, full_anchor):
             parts.insert(rng.integers(5), passages[p][rng.integers(0, 20):])
         texts[i] = "".join(parts)
     texts |= {100: None, 101: "", 102: texts[5], 103: texts[5], 104: "z" * 3000, 105: "ab" * 400,
-              106: say(45) * 5, 107: passages[4][:40], 108: say(20_000)}
+              106: say(45) * 5, 107: passages[4][:40], 108: say(20_000),
+              109: say(30) + "say it. " * 90 + say(30), 110: "say it. " * 50 + say(10)}
     docs = spark.createDataFrame([(i, t, 1, 2) for i, t in texts.items()],
                                  "doc_id long, text string, repeats int, doc int")
     rows = repeats.with_repeats(docs.repartition(4), 40)
@@ -57,6 +59,14 @@ def test_matches_brute_force(spark, monkeypatch, full_anchor):
     assert got == brute(texts, 40)
 
 
+def test_a_phrase_said_over_and_over_is_few_rows():
+    text = "before " + "say it again. " * 5000 + "after"
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], ["doc", "text"])
+    found = [b.to_pandas() for b in repeats._contexts(400, 300)([batch])][0]
+    assert len(found) < 60
+    assert ((found["last"] + 1) * found["times"]).sum() == len(text) - 399
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "x y" * 20), (1, "x y" * 20), (2, "short")],
                                  "doc_id long, text string")
