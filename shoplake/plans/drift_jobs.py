@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake import DEFAULT_AS_OF
+from shoplake.functions.columns import clip_upper
 from shoplake.operators import drift as dr
 from shoplake.operators import profile as pr
 from shoplake.operators.ordered import with_row_number
 from shoplake.plans import marts
 from shoplake.plans.context import Sources, run_store
-from shoplake.plans.model_jobs import training_set
+from shoplake.plans.model_jobs import score_batch_job, training_set
 from shoplake.sources.tables import TableStore
 
 DRIFT_COLUMNS = [*marts.MODEL_FEATURES, "churn_label"]
@@ -165,14 +166,61 @@ def request_feature_drift_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_
 SCORED_DRIFT_COLUMNS = [*marts.MODEL_FEATURES, "churn_label", "prediction"]
 
 
+def scored_parts(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAULT_AS_OF
+                 ) -> tuple[DataFrame, DataFrame]:
+    """The reference and the current part of the scored customers, written before they are read."""
+    store.replace("scored_parts", split_reference_current(
+        score_batch_job(spark, data_dir, as_of, store.root)), note=str(as_of))
+    parts = store.read("scored_parts")
+    return parts.where(F.col("part") == "reference"), parts.where(F.col("part") == "current")
+
+
 def scored_set_drift_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                          store_root: str | None = None) -> DataFrame:
     """Drift between the first and second half (key order) of the scored set, over the
     features, the label and the model's prediction: the report the quality step publishes."""
-    from shoplake.plans.model_jobs import score_batch_job
     store = run_store(spark, "scored_drift", store_root)
-    scored = split_reference_current(score_batch_job(spark, data_dir, as_of, store.root))
-    ref = scored.where(F.col("part") == "reference")
-    cur = scored.where(F.col("part") == "current")
+    ref, cur = scored_parts(spark, data_dir, store, as_of)
     store.replace("scored_drift_report", drift_report(spark, ref, cur, SCORED_DRIFT_COLUMNS))
     return store.read("scored_drift_report")
+
+
+def quality_profile_by_part_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                                store_root: str | None = None) -> DataFrame:
+    """Profiles of the reference and the current part of the scored customers, column by column.
+
+    The stored table ``quality_profile`` covers the model's outputs too.
+    """
+    store = run_store(spark, "quality_profile", store_root)
+    ref, cur = scored_parts(spark, data_dir, store, as_of)
+    columns = [*SCORED_DRIFT_COLUMNS, "prediction_probability"]
+    reference, current = (pr.column_profile(df, columns).select(F.lit(part).alias("part"), "*")
+                          for part, df in (("reference", ref), ("current", cur)))
+    store.replace("quality_profile", reference.unionByName(current))
+    return store.read("quality_profile").where(F.col("column").isin(DRIFT_COLUMNS))
+
+
+def drift_under_shift_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                          factor: float = 1.15, store_root: str | None = None) -> DataFrame:
+    """Does the drift report notice that current average order values are ``factor`` times as high?
+
+    ``drift_unshifted`` is the verdict without the shift. The stored table ``drift_under_shift``
+    covers the model's outputs too, with probabilities of 1 at most.
+    """
+    store = run_store(spark, "drift_under_shift", store_root)
+    ref, cur = scored_parts(spark, data_dir, store, as_of)
+    moved = "avg_order_value"
+    shifted = cur.withColumn(moved, F.col(moved) * factor).withColumn(
+        "prediction_probability", clip_upper(F.col("prediction_probability"), 1.0))
+    everything = [*SCORED_DRIFT_COLUMNS, "prediction_probability"]
+    n = ref.count()
+    stats = dr.column_statistics(ref, shifted, everything)
+    before = dr.drift_report_rows(dr.column_statistics(ref, cur, [moved]), [moved], n)[0][5]
+
+    def report(columns: list[str]) -> DataFrame:
+        return spark.createDataFrame(
+            [(*row, before if row[0] == moved else row[5])
+             for row in dr.drift_report_rows(stats, columns, n)],
+            f"{dr.REPORT_DDL}, drift_unshifted BOOLEAN")
+    store.replace("drift_under_shift", report(everything))
+    return report(DRIFT_COLUMNS)

@@ -64,6 +64,19 @@ def customer_behavior_features_job(spark: SparkSession, data_dir: str, as_of=DEF
     return _snapshot_of(spark, path, as_of)
 
 
+def customer_behavior_lab_features_job(spark: SparkSession, data_dir: str,
+                                       snapshot_date: str = "2024-07-01",
+                                       feature_root: str | None = None) -> DataFrame:
+    """Publish page views, tickets and return rate of every customer (TTL 30 days) for a date."""
+    view, src = fs.CUSTOMER_BEHAVIOR_LAB, Sources(spark, data_dir)
+    path = f"{feature_root or new_run_dir(spark, 'features')}/{view.name}"
+    customers = marts.customer_360(src["customers"], src["shop_orders"], None,
+                                   src["support_tickets"], src["web_events"],
+                                   f"{snapshot_date} 00:00:00")
+    fs.publish_snapshot(customers.select(view.key, "event_timestamp", *view.features), path)
+    return _snapshot_of(spark, path, snapshot_date)
+
+
 def product_stats_features_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                                feature_root: str | None = None) -> DataFrame:
     """Publish the product_stats feature snapshot (TTL 7 days) for as_of."""

@@ -34,6 +34,9 @@ CUSTOMER_STATS = FeatureView(
 CUSTOMER_BEHAVIOR = FeatureView(
     "customer_behavior", "customer_id", 14,
     ("page_views_30d", "add_to_cart_30d", "support_tickets", "checkout_rate"))
+CUSTOMER_BEHAVIOR_LAB = FeatureView(
+    "customer_behavior_lab", "customer_id", 30,
+    ("page_views_30d", "support_tickets", "return_rate"))
 PRODUCT_STATS = FeatureView(
     "product_stats", "product_id", 7,
     ("category", "unit_price", "times_ordered", "units_sold", "revenue", "stock_qty"))

@@ -117,6 +117,12 @@ def ltv_by_country_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF)
     return reports.ltv_by_country(_c360(Sources(spark, data_dir), as_of))
 
 
+def ltv_by_country_rounded_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF
+                               ) -> DataFrame:
+    """Customers and mean lifetime value per country, rounded to cents, highest first."""
+    return reports.ltv_by_country_rounded(_c360(Sources(spark, data_dir), as_of))
+
+
 def label_distribution_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Rows per churn class in the training set."""
     training = marts.churn_training_dataset(_c360(Sources(spark, data_dir), as_of))

@@ -35,6 +35,16 @@ def ltv_by_country(c360: DataFrame) -> DataFrame:
             .orderBy(F.col("avg_lifetime_value").desc(), F.col("country").asc_nulls_last()))
 
 
+def ltv_by_country_rounded(c360: DataFrame) -> DataFrame:
+    """Customers and mean lifetime value per country, exactly rounded to cents, highest first."""
+    cents = (F.col("lifetime_value").cast("decimal(20,2)") * 100).cast("long")
+    return (c360.groupBy("country").agg(F.count(F.lit(1)).alias("customers"),
+                                        F.sum(cents).alias("cents"))
+            .selectExpr("country", "customers", "sign(cents) * ((2 * abs(cents) + customers) "
+                        "div (2 * customers)) / 100 as avg_ltv")
+            .orderBy(F.col("avg_ltv").desc(), F.col("country").asc_nulls_last()))
+
+
 def label_distribution(training: DataFrame, label: str = "churn_label") -> DataFrame:
     return training.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
 
