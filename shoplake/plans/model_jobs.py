@@ -30,40 +30,49 @@ def training_set(spark: SparkSession, data_dir: str, store: TableStore, as_of=DE
     return store.read("churn_training_dataset")
 
 
+def _rows_used(store: TableStore, as_of) -> str:
+    """Names the training rows that a split, model or score is from: their date and version."""
+    return f"{as_of} {store.last_commit('churn_training_dataset')['version']}"
+
+
 def split_training_set(training: DataFrame, store: TableStore, as_of=DEFAULT_AS_OF) -> DataFrame:
-    if not store.exists("training_split", str(as_of)):
-        store.replace("training_split", m.train_test_split(training), note=str(as_of))
+    if not store.exists("training_split", _rows_used(store, as_of)):
+        store.replace("training_split", m.train_test_split(training), note=_rows_used(store, as_of))
     return store.read("training_split")
 
 
 def fitted_model(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAULT_AS_OF
                  ) -> PipelineModel:
-    """Fit the forest on the train part, or reload the one that this store has for ``as_of``.
+    """Fit the forest on the train part, or reload the one that this store has for these rows.
 
     Each fit is saved to a folder of its own before it is registered, so one that was stopped in
     between doesn't stand in the way of the next.
     """
     path = f"{store.root}/models/churn_forest-{uuid.uuid4().hex[:12]}"
-    if store.exists("churn_model_registry", str(as_of)):
+    training = training_set(spark, data_dir, store, as_of)
+    if store.exists("churn_model_registry", _rows_used(store, as_of)):
         return PipelineModel.load(store.read("churn_model_registry").collect()[0]["path"])
-    split = split_training_set(training_set(spark, data_dir, store, as_of), store, as_of)
+    split = split_training_set(training, store, as_of)
     model = m.train_random_forest(split.where(F.col("split") == "train"))
     model.write().save(path)
     store.replace("churn_model_registry", spark.createDataFrame(
         [(path, *m.forest_params(model).values())],
-        "path STRING, num_trees INT, max_depth INT, seed BIGINT, num_features INT"), note=str(as_of))
+        "path STRING, num_trees INT, max_depth INT, seed BIGINT, num_features INT"),
+        note=_rows_used(store, as_of))
     return model
 
 
-def _scored_set(spark, data_dir, store, as_of) -> DataFrame:
-    """Every training row scored, written once per run; keeps the key and the split."""
-    if not store.exists("scored_set", str(as_of)):
+def scored_set(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAULT_AS_OF
+               ) -> DataFrame:
+    """Every training row scored, written once for the same rows; keeps the key and the split."""
+    training = training_set(spark, data_dir, store, as_of)
+    if not store.exists("scored_set", _rows_used(store, as_of)):
         model = fitted_model(spark, data_dir, store, as_of)
-        split = split_training_set(training_set(spark, data_dir, store, as_of), store, as_of)
+        split = split_training_set(training, store, as_of)
         scored = m.score(model, split.select(
             "customer_id", *[F.col(c).cast("double").alias(c) for c in marts.MODEL_FEATURES],
             F.col("churn_label").cast("double").alias("churn_label"), "split"))
-        store.replace("scored_set", scored, note=str(as_of))
+        store.replace("scored_set", scored, note=_rows_used(store, as_of))
     return store.read("scored_set")
 
 
@@ -107,12 +116,12 @@ def score_batch_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                     store_root: str | None = None) -> DataFrame:
     """Score every training row with the fitted forest, keeping the key; stored."""
     store = run_store(spark, "score_batch", store_root)
-    return _scored_set(spark, data_dir, store, as_of).select(*SCORED_COLUMNS)
+    return scored_set(spark, data_dir, store, as_of).select(*SCORED_COLUMNS)
 
 
 def _test_rows(spark, data_dir, as_of) -> DataFrame:
     store = run_store(spark, "evaluate")
-    return _scored_set(spark, data_dir, store, as_of).where(F.col("split") == "test")
+    return scored_set(spark, data_dir, store, as_of).where(F.col("split") == "test")
 
 
 def model_accuracy_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -151,7 +160,7 @@ def churn_model_training_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     parameters and metrics."""
     store = run_store(spark, "churn_training", store_root)
     model = fitted_model(spark, data_dir, store, as_of)
-    scored = _scored_set(spark, data_dir, store, as_of)
+    scored = scored_set(spark, data_dir, store, as_of)
     test = scored.where(F.col("split") == "test")
     acc = m.accuracy(test).collect()[0]
     auc = m.roc_auc(test).collect()[0]

@@ -19,10 +19,9 @@ from shoplake.plans import marts
 from shoplake.plans import quality_jobs as qj
 from shoplake.plans.context import Sources, run_store
 from shoplake.plans.drift_jobs import drift_report, split_reference_current
-from shoplake.plans.feature_jobs import (STATS_COLUMNS, publish_customer_behavior,
-                                         publish_customer_stats, publish_product_stats)
-from shoplake.plans.model_jobs import SCORED_COLUMNS, fitted_model
-from shoplake.plans.model import score
+from shoplake.plans.feature_jobs import STATS_COLUMNS
+from shoplake.plans.model_jobs import churn_model_training_job, scored_set
+from shoplake.plans.staging import STAGING_MODELS, staged_sources
 from shoplake.plans.sync_jobs import build_staging
 from shoplake.session import run_concurrently
 from shoplake.sources import sync
@@ -76,13 +75,7 @@ def quality_assets_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     """Expectation suites on customer_360 and the training set, CSV snapshots, drift report."""
     store = run_store(spark, "quality_assets", store_root)
     ensure_marts(spark, data_dir, store, as_of)
-    if not store.exists("scored_set", str(as_of)):
-        model = fitted_model(spark, data_dir, store, as_of)
-        training = store.read("churn_training_dataset")
-        store.replace("scored_set", score(model, training.select(
-            "customer_id", *[F.col(c).cast("double").alias(c) for c in marts.MODEL_FEATURES],
-            F.col("churn_label").cast("double").alias("churn_label"))).select(*SCORED_COLUMNS),
-            note=str(as_of))
+    scored_set(spark, data_dir, store, as_of)
     return quality_assets(spark, store, store.root)
 
 
@@ -101,9 +94,8 @@ def daily_run(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAU
                   "web_events": "stg_events", "payments": "stg_payments",
                   "shipments": "stg_shipments", "support_tickets": "stg_support_tickets"}
     counts += [_count(store.read(staging_of[t]), f"stg_{t}") for t in OPERATIONAL_TABLES]
-    # 3. Marts from the raw copies (exact decimals), then the data tests gate the rest.
-    raw = {t: store.read(sync.raw_name(t)) for t in OPERATIONAL_TABLES}
-    qj.build_marts(store, raw, as_of)
+    # 3. Marts from staging, then the data tests gate the rest.
+    qj.build_marts(store, staged_sources({m: store.read(m) for m in STAGING_MODELS}), as_of)
     tests = qj.run_data_tests(store.read("customer_360"))
     failed = tests.where(F.col("status") == "fail").collect()
     if failed:
@@ -111,26 +103,21 @@ def daily_run(spark: SparkSession, data_dir: str, store: TableStore, as_of=DEFAU
     for name in ["customer_behavior", "product_performance", "customer_360",
                  "churn_training_dataset"]:
         counts.append(_count(store.read(name), name))
-    # 4. Feature sources for this snapshot.
+    # 4. Feature sources for this snapshot, from the marts just written.
     feature_root = f"{store.root}/feature_sources"
-    publishers = [("customer_stats", publish_customer_stats),
-                  ("customer_behavior", publish_customer_behavior),
-                  ("product_stats", publish_product_stats)]
-    paths = run_concurrently([lambda p=p: p(spark, raw, feature_root, as_of)
-                              for _, p in publishers])
+    sources = {"customer_stats": fs.customer_stats_features(store.read("customer_360")),
+               "customer_behavior": fs.customer_behavior_features(store.read("customer_behavior")),
+               "product_stats": fs.product_stats_features(store.read("product_performance"))}
+    run_concurrently([lambda v=v, df=df: fs.publish_snapshot(df, f"{feature_root}/{v}")
+                      for v, df in sources.items()])
     views = {}
     day = str(as_of)[:10]
-    for (view, _), path in zip(publishers, paths):
-        views[view] = spark.read.parquet(path).where(
+    for view in sources:
+        views[view] = spark.read.parquet(f"{feature_root}/{view}").where(
             F.col("snapshot_date") == F.lit(day).cast("date")).drop("snapshot_date")
         counts.append(_count(views[view], f"feature_{view}"))
-    # 5. Train, evaluate and score every customer.
-    model = fitted_model(spark, data_dir, store, as_of)
-    training = store.read("churn_training_dataset")
-    store.replace("scored_set", score(model, training.select(
-        "customer_id", *[F.col(c).cast("double").alias(c) for c in marts.MODEL_FEATURES],
-        F.col("churn_label").cast("double").alias("churn_label"))).select(*SCORED_COLUMNS),
-        note=str(as_of))
+    # 5. Train, score every customer, evaluate and record the metrics (table training_run).
+    churn_model_training_job(spark, data_dir, as_of, store.root)
     counts.append(_count(store.read("scored_set"), "scored_set"))
     # 6. Materialize this snapshot into the online table.
     snapshot = views["customer_stats"].select(*STATS_COLUMNS)

@@ -11,6 +11,7 @@ from shoplake import DEFAULT_AS_OF
 from shoplake.operators import quality as q
 from shoplake.plans import marts
 from shoplake.plans.context import Sources, run_store
+from shoplake.plans.staging import STAGING_MODELS, staged_sources
 from shoplake.session import run_concurrently
 from shoplake.sources.schemas import ENUMERATIONS, EVENT_TYPES, FOREIGN_KEYS, PRIMARY_KEYS
 
@@ -237,9 +238,10 @@ def build_marts(store, src, as_of) -> None:
 
 def mart_build_and_test_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                             store_root: str | None = None) -> DataFrame:
-    """Write the four marts, run the data tests and stop (raise) when any test fails."""
-    store = run_store(spark, "marts", store_root)
-    build_marts(store, Sources(spark, data_dir), as_of)
+    """Write the four marts from staging, run the data tests and stop (raise) when any test fails."""
+    store, src = run_store(spark, "marts", store_root), Sources(spark, data_dir)
+    staged = {model: build(src[source]) for model, (source, build) in STAGING_MODELS.items()}
+    build_marts(store, staged_sources(staged), as_of)
     tests = run_data_tests(store.read("customer_360"))
     failed = tests.where(F.col("status") == "fail").collect()
     if failed:

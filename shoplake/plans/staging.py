@@ -1,8 +1,8 @@
 """Staging models: one projection per source table, every row kept, types normalised.
 
 Staging never filters, trims or case-folds; it only selects and casts so that downstream
-models see stable names and types. Money becomes double here for consumers that want it; the
-marts sum money from the exact decimal source columns instead.
+models see stable names and types. Money becomes double here for consumers that want it;
+``staged_sources`` turns it back into the exact decimals that the marts sum.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.sources.schemas import schema_of
+
 
 def stg_customers(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", "first_name", "last_name", "email", "country", "age",
@@ -65,3 +67,13 @@ STAGING_MODELS = {
     "stg_shipments": ("shipments", stg_shipments),
     "stg_support_tickets": ("support_tickets", stg_support_tickets),
 }
+
+
+def staged_sources(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Staging models under their source tables' names, with the source's types.
+
+    A double holds every DECIMAL(10,2) closely enough for the cast to give the same cents.
+    """
+    return {source: staged[model].select(
+        *[F.col(f.name).cast(f.dataType) for f in schema_of(source) if f.name in staged[model].columns])
+        for model, (source, _) in STAGING_MODELS.items()}

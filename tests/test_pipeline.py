@@ -2,7 +2,7 @@
 
 import pytest
 
-from shoplake.plans import pipeline
+from shoplake.plans import mart_jobs, pipeline
 from shoplake.plans import quality_jobs as qj
 from shoplake.sources import sync
 from shoplake.sources.tables import TableStore
@@ -18,6 +18,10 @@ def sf0001():
 def test_daily_run_and_rerun(spark, sf0001, tmp_path):
     store = TableStore(spark, str(tmp_path / "daily"))
     first = {r.output_name: r.row_count for r in pipeline.daily_run(spark, sf0001, store).collect()}
+    metrics = store.read("training_run").first()
+    assert metrics.n_train + metrics.n_test == first["scored_set"] and 0 <= metrics.roc_auc <= 1
+    marts_now = store.read("customer_360")
+    assert sorted(marts_now.collect()) == sorted(mart_jobs.customer_360_job(spark, sf0001).collect())
     customers = first["raw_customers"]
     assert first["customer_360"] == first["churn_training_dataset"] == customers
     assert first["scored_set"] == first["online_customer_stats"] == customers
