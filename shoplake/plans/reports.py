@@ -99,6 +99,11 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
 
 
 def latest_event_per_customer(events: DataFrame) -> DataFrame:
-    """The newest web event of each customer: greatest event_ts, ties by greatest event_id."""
-    latest = latest_per_key(events, ["customer_id"], ["event_ts", "event_id"])
-    return latest.select("customer_id", "event_id", "event_type", "event_ts", "metadata")
+    """The newest web event of each customer: greatest event_ts, ties by greatest event_id.
+
+    The newest ones are found on narrow rows; the wide metadata is read for these alone.
+    """
+    newest = latest_per_key(events.select("customer_id", "event_ts", "event_id"), ["customer_id"],
+                            ["event_ts", "event_id"]).select("event_id")
+    return (events.join(newest, "event_id", "left_semi").dropDuplicates(["event_id"])
+            .select("customer_id", "event_id", "event_type", "event_ts", "metadata"))
