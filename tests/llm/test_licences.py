@@ -32,3 +32,45 @@ def test_every_rule_has_its_sentences(spark):
     known = set(licences.SENTENCES.values())
     assert all(set(ids) <= known for _, ids in licences.RULES)
     assert licences.licences(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_standard_notices(spark):
+    gnu = ("# This program is free software{0} you can redistribute it and/or modify\n"
+           "# it under the terms of the GNU {1}General Public License as published by\n"
+           "# the Free Software Foundation{2} either version {3} of the License, or\n"
+           "# (at your option) any later version.\n#\n# This program is distributed in the hope")
+    bsd = ("Redistribution and use in source and binary forms, with or without\nmodification, are "
+           "permitted provided that the following conditions are met:\n\n"
+           "1. Redistributions of source code must retain the above copyright notice, this\n"
+           "   list of conditions and the following disclaimer.\n\n"
+           "2. Redistributions in binary form must reproduce the above copyright notice,\n"
+           "   this list of conditions and the following disclaimer in the documentation\n"
+           "   and/or other materials provided with the distribution.\n\n")
+    name = ("3. Neither the name of {} nor the names of its\n   contributors may be used to endorse "
+            "or promote products derived from\n   this software without specific prior written "
+            "permission.\n")
+    notices = [
+        (gnu.format(":", "", ",", 3), "GPL-3.0-or-later"),
+        (gnu.format(";", "", ";", 2), "GPL-2.0-or-later"),
+        (gnu.format(";", "Lesser ", ";", "2.1"), "LGPL-2.1-or-later"),
+        (gnu.format(":", "Lesser ", ",", 3), "LGPL-3.0-or-later"),
+        (gnu.format(":", "Affero ", ",", 3), "AGPL-3.0-or-later"),
+        ("This program is free software; you can redistribute it and/or modify\nit under the terms "
+         "of the GNU General Public License version 2 as\npublished by the Free Software "
+         "Foundation.", "GPL-2.0-only"),
+        (bsd, "BSD-2-Clause"),
+        (bsd + name.format("the copyright holder"), "BSD-3-Clause"),
+        (bsd + name.format("the University").replace("3. ", "3) "), "BSD-3-Clause"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If "
+         "a copy of the MPL was not distributed with this\nfile, You can obtain one at "
+         "https://mozilla.org/MPL/2.0/.", "MPL-2.0"),
+        ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or "
+         "without fee is hereby granted, provided that the above\ncopyright notice and this "
+         "permission notice appear in all copies.", "ISC"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+         "License.", "CC-BY-SA-4.0"),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(notices)],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licences.licences(docs).collect()}
+    assert [got[i] for i in range(len(notices))] == [[name] for _, name in notices]
