@@ -1,73 +1,85 @@
 """Running totals in a global order without funnelling the data through one task.
 
 A window ordered over a whole table (or over a handful of groups) runs in a single task. Here
-the order column is first cut into ranges at approximate quantiles, one aggregate gives each
-range its total, a prefix sum over that small per-range table gives each range its offset, and
-the running total inside each range is a window partitioned by (group, range), so the work
-spreads over as many tasks as there are ranges. Only the range boundaries (a few hundred values
-per group) reach the driver, and only the per-range offsets are broadcast.
+the rows are range-partitioned by group and order, so that every task gets about as many rows as
+the others, and each task adds up its own rows in order. The result is written to the shared
+folder; one small aggregate over it gives each partition the total of the partitions before it.
+The rows are shuffled once, and the number of ranges is that of the shuffle partitions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-
-def _bucket_count(df: DataFrame, requested: int | None) -> int:
-    if requested:
-        return max(1, requested)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(4 * parts, 4000))
-
-
-# Rows a range should hold at least before the data is cut into more ranges.
-ROWS_PER_RANGE = 100_000
-
-
-def add_range_bucket(df: DataFrame, order_col: str, groups: list[str],
-                     n_buckets: int | None = None, accuracy: int = 10000) -> DataFrame:
-    """Adds ``_rb``: a range number that never decreases as ``order_col`` grows within a group.
-
-    Boundaries are approximate quantiles of the order column per group, so ranges hold similar
-    row counts; rows with equal order values always share a range. The boundaries (groups x
-    ranges values, meant for a few groups) come to the driver and return as literals.
-    """
-    n = _bucket_count(df, n_buckets)
-    if n == 1:
-        return df.withColumn("_rb", F.lit(0))
-    probs = [i / n for i in range(1, n)]
-    value = F.col(order_col).cast("double")
-    rows = df.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, probs, accuracy).alias("_bounds")).collect()
-
-    def thinned(row):
-        """Boundaries for as many ranges as the group's size calls for (at most n)."""
-        wanted = min(n, max(1, -(-row["_n"] // ROWS_PER_RANGE))) if n_buckets is None else n
-        bounds = row["_bounds"] or []
-        if wanted <= 1 or not bounds:
-            return []
-        step = len(bounds) / wanted
-        picked = [bounds[min(len(bounds) - 1, int(round(step * i)) - 1)] for i in range(1, wanted)]
-        return sorted({b for b in picked if b is not None})
-
-    def bucket_of(bounds):
-        if not bounds:
-            return F.lit(0)
-        literal = F.array(*[F.lit(float(b)) for b in bounds if b is not None])
-        return F.size(F.filter(literal, lambda b: b < value))
-
-    if not groups:
-        return df.withColumn("_rb", bucket_of(thinned(rows[0]) if rows else []))
-    expr = F.lit(0)
-    for row in rows:
-        match = None
-        for g in groups:
-            cond = F.col(g).isNull() if row[g] is None else F.col(g) == F.lit(row[g])
-            match = cond if match is None else match & cond
-        expr = F.when(match, bucket_of(thinned(row))).otherwise(expr)
-    return df.withColumn("_rb", expr)
+from pyspark.sql.types import (DoubleType, FloatType, IntegerType, StructField, StructType)
+
+from shoplake.session import new_run_dir
+
+
+def _starts_of_groups(batch: pa.RecordBatch, groups: list[str]) -> np.ndarray:
+    """True for each row whose group differs from that of the row before it."""
+    changed = np.zeros(batch.num_rows, bool)
+    for name in groups:
+        column = batch.column(name)
+        now, before = column.slice(1), column.slice(0, len(column) - 1)
+        differs = pc.fill_null(pc.not_equal(now, before), False)
+        nulls = pc.not_equal(pc.is_null(now), pc.is_null(before))
+        changed[1:] |= pc.or_(differs, nulls).to_numpy(zero_copy_only=False)
+    return changed
+
+
+def _same_group(last: pa.RecordBatch, batch: pa.RecordBatch, groups: list[str]) -> bool:
+    return all(last.column(g)[-1].as_py() == batch.column(g)[0].as_py() for g in groups)
+
+
+def _local_totals(groups: list[str], names: list[str], first: str):
+    """Running totals, and each row's following value, within the rows of one task."""
+    def totals_of(batch, before, carried):
+        starts = _starts_of_groups(batch, groups)
+        carries = before is not None and _same_group(before, batch, groups)
+        begin = np.maximum.accumulate(np.where(starts, np.arange(batch.num_rows), 0))
+        out = []
+        for i, name in enumerate(names):
+            weights = pc.fill_null(batch.column(f"_w_{name}"), 0).to_numpy(zero_copy_only=False)
+            sums = np.concatenate([[0], np.cumsum(weights)]).astype(weights.dtype)
+            own = sums[1:] - sums[begin]
+            own[begin == 0] += carried[i] if carries else 0
+            out.append(own)
+        return out
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before, held, carried = TaskContext.get().partitionId(), None, None, []
+
+        def finished(batch, sums, following):
+            """The batch with its new columns; ``following`` is the batch after it."""
+            values = batch.column(first)
+            last = (following.column(first).slice(0, 1)
+                    if following is not None and _same_group(batch, following, groups)
+                    else pa.nulls(1, values.type))
+            after = pa.concat_arrays([values.slice(1), last])
+            ends = np.append(_starts_of_groups(batch, groups)[1:], False)
+            after = pc.if_else(pa.array(ends), pa.scalar(None, values.type), after)
+            return pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(np.full(batch.num_rows, part, np.int32)), after,
+                 *map(pa.array, sums)],
+                [*batch.schema.names, "_part", "_after", *[f"_run_{n}" for n in names]])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            sums = totals_of(batch, before, carried)
+            if held is not None:
+                yield finished(*held, batch)
+            held, before, carried = (batch, sums), batch, [s[-1] for s in sums]
+        if held is not None:
+            yield finished(*held, None)
+    return run
 
 
 def running_sums(df: DataFrame, order_cols: list[str], sums: dict[str, Column],
@@ -77,42 +89,50 @@ def running_sums(df: DataFrame, order_cols: list[str], sums: dict[str, Column],
     """Adds, for each name in ``sums``, the running total of that expression in the order
     ``order_cols`` (ascending, NULLs first) within ``groups``.
 
-    ``inclusive`` includes the current row; otherwise the total of the rows strictly before it.
-    ``order_cols`` should make a total order (append a key) for deterministic results; the
-    first one drives the range split and must be numeric. With ``next_value`` set, that column
-    also receives the next row's value of the first order column (NULL for the last row).
-    With ``totals_suffix`` set, each name also gets ``<name><suffix>``: its group's grand total.
+    The expressions are whole numbers or doubles; NULL counts as 0. ``inclusive`` includes the
+    current row; otherwise the total of the rows strictly before it. ``order_cols`` should make a
+    total order (append a key): the results are then the same on every run, and rows that share a
+    value spread over several tasks. With ``next_value`` set, that column also receives the next
+    row's value of the first order column (NULL for the last row). With ``totals_suffix`` set,
+    each name also gets ``<name><suffix>``: its group's grand total. ``n_buckets`` sets the
+    number of ranges.
     """
-    groups = groups or []
-    names = list(sums)
-    base = df.select("*", *[expr.alias(f"_w_{n}") for n, expr in sums.items()])
-    bucketed = add_range_bucket(base, order_cols[0], groups, n_buckets)
-    first = order_cols[0]
-    totals = bucketed.groupBy(*groups, "_rb").agg(
-        F.min(first).alias("_min"), *[F.sum(f"_w_{n}").alias(f"_t_{n}") for n in names])
-    before = Window.partitionBy(*groups).orderBy("_rb").rowsBetween(
-        Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*groups).orderBy("_rb").rowsBetween(1, Window.unboundedFollowing)
+    groups, names, first = groups or [], list(sums), order_cols[0]
+    weighed = df.select("*", *[expr.alias(f"_w_{n}") for n, expr in sums.items()])
+    kinds = {n: "double" if isinstance(weighed.schema[f"_w_{n}"].dataType, (DoubleType, FloatType))
+             else "bigint" for n in names}
+    weighed = weighed.withColumns({f"_w_{n}": F.col(f"_w_{n}").cast(k) for n, k in kinds.items()})
+    order = [*groups, *[c for c in order_cols if c not in groups]]
+    ranged = (weighed.repartitionByRange(n_buckets, *order) if n_buckets
+              else weighed.repartitionByRange(*order)).sortWithinPartitions(*order)
+    schema = StructType([*ranged.schema, StructField("_part", IntegerType()),
+                         StructField("_after", ranged.schema[first].dataType),
+                         *[StructField(f"_run_{n}", ranged.schema[f"_w_{n}"].dataType)
+                           for n in names]])
+    path = new_run_dir(df.sparkSession, "ordered")
+    ranged.mapInArrow(_local_totals(groups, names, first), schema).write.parquet(path)
+    rows = df.sparkSession.read.schema(schema).parquet(path)
+
+    # One row per partition and group in it: the partitions are in order, so that is no more
+    # than partitions and groups together.
+    totals = rows.groupBy(*groups, "_part").agg(
+        F.min(first).alias("_least"), *[F.sum(f"_w_{n}").alias(f"_t_{n}") for n in names])
     whole = Window.partitionBy(*groups)
-    offsets = totals.select(*groups, "_rb", F.min("_min").over(after).alias("_next_min"), *[
-        F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in names],
+    before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(g).alias(f"_g_{g}") for g in groups], F.col("_part").alias("_of"),
+        F.lead("_least").over(whole.orderBy("_part")).alias("_next_least"),
+        *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_off_{n}") for n in names],
         *([F.sum(f"_t_{n}").over(whole).alias(f"{n}{totals_suffix}") for n in names]
           if totals_suffix else []))
-    # The offsets table has one row per (group, range), a bounded size.
-    joined = bucketed.join(F.broadcast(offsets), [*groups, "_rb"], "left")
-    frame_end = Window.currentRow if inclusive else -1
-    inside = (Window.partitionBy(*groups, "_rb").orderBy(*order_cols)
-              .rowsBetween(Window.unboundedPreceding, frame_end))
-    extra = []
-    if next_value:
-        following = Window.partitionBy(*groups, "_rb").orderBy(*order_cols)
-        extra.append(F.coalesce(F.lead(first).over(following), F.col("_next_min"))
-                     .alias(next_value))
-    out = joined.select("*", *[
-        (F.col(f"_off_{n}") + F.coalesce(F.sum(f"_w_{n}").over(inside), F.lit(0))).alias(n)
-        for n in names], *extra)
-    return out.drop("_rb", "_next_min", *[f"_w_{n}" for n in names],
-                    *[f"_off_{n}" for n in names])
+    same = F.col("_part") == F.col("_of")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    own = {n: F.lit(0) if inclusive else F.coalesce(f"_w_{n}", F.lit(0)) for n in names}
+    return rows.join(offsets, same).select(
+        *df.columns, *[(F.col(f"_off_{n}") + F.col(f"_run_{n}") - own[n]).alias(n) for n in names],
+        *([F.coalesce("_after", "_next_least").alias(next_value)] if next_value else []),
+        *([f"{n}{totals_suffix}" for n in names] if totals_suffix else []))
 
 
 def with_row_number(df: DataFrame, order_cols: list[str], groups: list[str] | None = None,
