@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (decontaminate, licences, mixing, neighbours, passages, quality, repeats,
-                          simhash, toxicity, url_filter)
-from shoplake.llm.text import read_table
+from shoplake.llm import (decontaminate, licences, mixing, neighbours, packing, passages, quality,
+                          repeats, simhash, toxicity, url_filter)
+from shoplake.llm.text import read_table, saved
 
 URL_RULES = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
              url_filter.Rule("example.com", "/de/", "block"), url_filter.Rule("org", "/fr/", "allow")]
@@ -95,3 +97,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on every page's URL, by rule or by the model."""
     return url_filter.judge(read_table(spark, data_dir, "pages"), url_filter.default_model(spark),
                             URL_RULES)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens go in training sequences of 2048 tokens."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.cut_documents(read_table(spark, data_dir, "documents"), vocabulary, 2048)
+    checked = saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    return packing.pack(checked, 2048).select("doc_id", "piece", "start", "length", "ids_crc32",
+                                              "sequence_id", "offset")
