@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import (decontaminate, licences, mixing, neighbours, packing, passages, quality,
-                          repeats, simhash, toxicity, url_filter)
+from shoplake.llm import (collocations, decontaminate, licences, mixing, neighbours, packing, passages,
+                          quality, repeats, simhash, toxicity, url_filter)
 from shoplake.llm.text import read_table, saved
 
 URL_RULES = [url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
@@ -106,3 +106,9 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = saved(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
     return packing.pack(checked, 2048).select("doc_id", "piece", "start", "length", "ids_crc32",
                                               "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    found = collocations.collocations(read_table(spark, data_dir, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
