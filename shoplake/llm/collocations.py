@@ -2,14 +2,16 @@
 
 N-grams are counted by prefix-free parsing. Texts are cut into chunks wherever a hash of the next
 words says so, so that equal passages are cut alike in every document, whatever surrounds them.
-Equal chunks become one entry of a dictionary with its frequency, and n-grams are counted once
-inside each entry, weighted by that frequency. Neighbouring chunks overlap by as many words as an
-n-gram can reach; those that begin in the overlap belong to the later chunk.
+Equal chunks become one entry of a dictionary with its frequency. N-grams are counted once inside
+each entry, weighted by that frequency: first words, then ever longer phrases. Neighbouring chunks
+overlap by as many words as an n-gram can reach; those that begin in the overlap belong to the
+later chunk.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ BLANKS = np.isin(np.arange(256), [0x20, 0x09])
 BREAKS = np.isin(np.arange(256), [*b".,;:!?", *range(0x0A, 0x0E)])
 WORDS = ~(BLANKS | BREAKS)
 WORDS_PER_CHUNK = 32  # on average
+MOST_BITS = 1 << 30  # of the bitmap that tells frequent phrases, 128 MB
 TOP_PARTS = 64  # tasks that choose the best phrases of a language before they are put together
 
 
@@ -81,47 +84,103 @@ def _chunks(longest: int):
     return run
 
 
-def _grams(longest: int):
-    """Count the n-grams of distinct chunks, each as often as its chunk occurs."""
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    return Roller(data, byte_codes(False))(starts, ends)
+
+
+def _grams(n: int, overlap: int, filled: np.ndarray | None):
+    """Count the phrases of ``n`` words in distinct chunks, each as often as its chunk occurs.
+
+    With ``filled``, only phrases whose first and last n - 1 words are among its phrases.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in few_rows(batches, 20_000):
-            for rows, data, offsets in text_slices(batch.column("chunk")):
+        for batch in few_rows(batches, 40_000):
+            for rows, data, offsets in text_slices(batch.column("chunk"), 4 << 20):
                 own = batch.slice(rows.start, rows.stop - rows.start)
                 starts, ends, first = words_of(data, offsets, WORDS)
                 chunk = np.repeat(np.arange(len(first) - 1), np.diff(first))
-                breaks = np.concatenate([[0], np.cumsum(BREAKS[data])])
                 last = own.column("last").to_numpy(zero_copy_only=False)
                 at = np.arange(len(starts))
-                counted = last[chunk] | (at < first[chunk + 1] - (longest - 1))
-                times = own.column("n").to_numpy()
-                langs, phrases, weights = [], [], []
-                for n in range(longest + 1):
-                    # The phrase of no words counts all words.
-                    end = at + max(n, 1) - 1
-                    fits = counted & (end < first[chunk + 1])
-                    begin, end = at[fits], end[fits]
-                    whole = breaks[starts[end]] == breaks[starts[begin]]
-                    begin, end = begin[whole], end[whole]
-                    langs.append(chunk[begin])
-                    weights.append(times[chunk[begin]])
-                    phrases.append(_slices(data, starts[begin], ends[end] if n else starts[begin]))
+                at = at[(last[chunk] | (at < first[chunk + 1] - overlap))
+                        & (at + n <= first[chunk + 1])]
+                breaks = np.concatenate([[0], np.cumsum(BREAKS[data])])
+                at = at[breaks[starts[at + n - 1]] == breaks[starts[at]]]
+                if filled is not None:
+                    shorter = at, at + 1
+                    for part in shorter:
+                        bits = _hashes(data, starts[part], ends[part + n - 2]) % np.uint64(
+                            len(filled) * 8)
+                        good = filled[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)
+                        part[good & 1 == 0] = -1
+                    at = at[(shorter[0] >= 0) & (shorter[1] >= 0)]
                 table = pa.table({
-                    "lang": own.column("lang").take(pa.array(np.concatenate(langs))),
-                    "phrase": pa.concat_arrays(phrases), "n": np.concatenate(weights)})
+                    "lang": own.column("lang").take(pa.array(chunk[at])),
+                    "phrase": _slices(data, starts[at], ends[at + n - 1]),
+                    "n": own.column("n").to_numpy()[chunk[at]]})
                 yield from (table.group_by(["lang", "phrase"]).aggregate([("n", "sum")])
                             .rename_columns(["lang", "phrase", "n"]).to_batches())
     return run
 
 
+def _filled(phrases: DataFrame) -> np.ndarray:
+    """A bitmap in which the bits of all ``phrases`` are set, eight or more bits a phrase.
+
+    It never takes more than ``MOST_BITS``: then more rare phrases are counted for nothing, but
+    none is missed. Each part of it is put together by one task.
+    """
+    size = min(MOST_BITS, 1 << max(16, int(8 * phrases.count()).bit_length()))
+    parts = 64
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                bits = (_hashes(data, offsets[:-1], offsets[1:]) % np.uint64(size)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(bits // (size // parts)), pa.array(bits % (size // parts))],
+                    ["part", "bit"])
+
+    def bitmap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[int, np.ndarray] = {}
+        for batch in batches:
+            part, bit = (c.to_numpy() for c in batch.columns)
+            for p in np.unique(part).tolist():
+                own = found.setdefault(p, np.zeros(size // parts, bool))
+                own[bit[part == p]] = True
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(found), pa.int64()),
+             pa.array([np.packbits(m, bitorder="little").tobytes() for m in found.values()],
+                      pa.binary())], ["part", "bits"])
+    rows = (phrases.select("phrase").mapInArrow(places, "part long, bit long")
+            .repartition("part").mapInArrow(bitmap, "part long, bits binary").collect())
+    out = np.zeros((parts, size // parts // 8), np.uint8)
+    for row in rows:
+        out[row.part] = np.frombuffer(row.bits, np.uint8)
+    return out.ravel()
+
+
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, phrase, n) of all phrases of up to ``longest`` words that occur ``least`` times or
-    more. The empty phrase stands for all words, whatever their number."""
-    chunks = (docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-              .mapInArrow(_chunks(longest), "lang string, last boolean, chunk string")
-              .groupBy("lang", "last", "chunk").agg(F.count("*").alias("n")))
-    return (chunks.mapInArrow(_grams(longest), "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-            .where((F.col("n") >= least) | (F.col("phrase") == "")))
+    more. The empty phrase stands for all words, whatever their number.
+
+    A phrase is no more frequent than its parts, so longer phrases are only counted where both
+    phrases of one word less are frequent.
+    """
+    chunks = saved(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
+                   .mapInArrow(_chunks(longest), "lang string, last boolean, chunk string")
+                   .groupBy("lang", "last", "chunk").agg(F.count("*").alias("n")), "chunks")
+    frequent, filled = [], None
+    for n in range(1, longest + 1):
+        counts = (chunks.mapInArrow(_grams(n, longest - 1, filled),
+                                    "lang string, phrase string, n long")
+                  .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
+        if n == 1:
+            counts = saved(counts, "words")
+            frequent.append(counts.groupBy("lang").agg(F.sum("n").alias("n"))
+                            .select("lang", F.lit("").alias("phrase"), "n"))
+        frequent.append(saved(counts.where(F.col("n") >= least), f"phrases{n}"))
+        if n < longest:
+            filled = _filled(frequent[-1])
+    return reduce(DataFrame.union, frequent)
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int = 50,
@@ -138,7 +197,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, inside: int
     count each time, and other columns are ignored. Returns lang, rank, phrase, a, l, r, n (all
     words of the language) and score.
     """
-    counts = saved(phrase_counts(docs, longest, least), "phrases")
+    counts = phrase_counts(docs, longest, least)
     words = F.size(F.split("phrase", " "))
     found = counts.where((F.col("phrase") != "") & (words > 1)).select(
         "lang", "phrase", F.col("n").alias("a"), words.alias("words"))
