@@ -89,3 +89,48 @@ def targets_up(samples: DataFrame, at, metric: str = "target_up") -> DataFrame:
 def targets_up_job(spark: SparkSession, data_dir: str, at="2024-07-15 00:00:00") -> DataFrame:
     """Per job, the scrape targets known at a time and how many are up."""
     return targets_up(Sources(spark, data_dir)["metric_samples"], at)
+
+
+def _rises(samples: DataFrame) -> DataFrame:
+    """(job, day, metric, rise): by how much each series of a counter rose on each day.
+
+    The samples of a series are compared day by day, so that a long series spreads over many
+    tasks; then each day's first one is compared with the last of the day before it.
+    """
+    def step(value, before):
+        return F.when(value >= before, value - before).when(before.isNotNull(), value).otherwise(0.0)
+    in_day = Window.partitionBy(*SERIES, "day").orderBy("ts")
+    days = (samples.withColumn("rise", step(F.col("value"), F.lag("value").over(in_day)))
+            .groupBy(*SERIES, "day").agg(F.sum("rise").alias("rise"),
+                                         F.min_by("value", "ts").alias("first"),
+                                         F.max_by("value", "ts").alias("last")))
+    last = F.lag("last").over(Window.partitionBy(*SERIES).orderBy("day"))
+    return days.select("job", "day", "metric", (F.col("rise") + step(F.col("first"), last)).alias("rise"))
+
+
+def scoring_service_report(samples: DataFrame) -> DataFrame:
+    """Requests, errors, latency and availability of each service and day.
+
+    A counter that drops was reset, so its new value counts as the rise. Quantiles are exact.
+    """
+    value = F.col("value")
+    known = samples.where(value.isNotNull() & ~F.isnan("value") & (F.abs("value") < float("inf"))
+                          ).withColumn("day", F.to_date("ts"))
+    counters = {"requests": "scorer_requests_total", "errors": "scorer_errors_total"}
+    rises = _rises(known.where(F.col("metric").isin(*counters.values()))).groupBy("job", "day").agg(
+        *[F.sum(F.when(F.col("metric") == metric, F.col("rise"))).alias(name)
+          for name, metric in counters.items()])
+    latency = F.when(F.col("metric") == "scorer_latency_seconds", value)
+    gauges = known.where("metric IN ('scorer_latency_seconds', 'target_up')").groupBy("job", "day").agg(
+        F.percentile(latency, [0.5, 0.95]).alias("latency"),
+        F.avg(F.when(F.col("metric") == "target_up", (value == 1).cast("int"))).alias("up_share"))
+    requests, errors = (F.coalesce(name, F.lit(0.0)) for name in counters)
+    return rises.join(gauges, ["job", "day"], "full").select(
+        "job", "day", requests.alias("requests"), errors.alias("errors"),
+        F.try_divide(errors, requests).alias("error_share"), F.col("latency")[0].alias("latency_p50"),
+        F.col("latency")[1].alias("latency_p95"), "up_share")
+
+
+def scoring_service_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily report of each scoring service."""
+    return scoring_service_report(Sources(spark, data_dir)["metric_samples"])
