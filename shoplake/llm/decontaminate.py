@@ -171,10 +171,13 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     n_words, n_hit (words inside any occurrence of a phrase), spans (runs of such words, as UTF-8
     byte offsets) and items (item_ids whose phrases occur, sorted, each once). Letters A-Z count
     as lower case. A NULL or wordless text has no words and no spans; such an item is never
-    found, and rows with a NULL item_id are left out. Repeated rows are treated one by one.
+    found. Phrases of an item without an item_id are found like others, but aren't in ``items``.
+    Repeated rows are treated one by one.
     """
-    items = benchmark.where("item_id is not null and text is not null").select(
-        F.col("item_id").cast("string").alias("item_id"), "text")
+    # A mark before each id leaves the empty name to items without one.
+    items = benchmark.where("text is not null").select(
+        F.coalesce(F.concat(F.lit("="), F.col("item_id").cast("string")), F.lit("")).alias("item_id"),
+        "text")
     size = items.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
     keep = [f"d_{c}" for c in keep or ["doc_id"]]
@@ -194,7 +197,8 @@ def find_phrases(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         rows = rows.drop("before")
         if block < blocks - 1:
             rows = saved(rows.select(*held, "spans", "items"), "decontaminate")
-    return rows
+    named = F.filter("items", lambda name: name != "")
+    return rows.withColumn("items", F.transform(named, lambda name: F.substr(name, F.lit(2))))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:

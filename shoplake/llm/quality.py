@@ -142,12 +142,14 @@ def quality_scores(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST
     """(doc_id, score) for every document: the probability of label 1.
 
     ``labels`` has rows (doc_id, label), label 0 or 1; others are left out. The network learns
-    from ``most_labelled`` of them at most, drawn by hash; the word vectors come from all
+    from ``most_labelled`` of them at most, drawn by hash and before they meet the documents; the word vectors come from all
     documents. NULL and empty texts get the score of a text without words.
     """
     vectors = saved(document_vectors(docs, word_vectors(docs)), "document-vectors")
-    labelled = (labels.where("label in (0, 1)").select("doc_id", "label").join(vectors, "doc_id")
-                .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_labelled).toPandas())
+    drawn = (labels.where("label in (0, 1)").select("doc_id", "label")
+             .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_labelled))
+    labelled = (saved(drawn.join(vectors, "doc_id"), "labelled").toPandas()
+                .sort_values(["doc_id", "label"]))
     x = np.array(labelled["vector"].tolist(), np.float64).reshape(-1, POOLED)
     net = fit(x, labelled["label"].to_numpy(np.float64))
 

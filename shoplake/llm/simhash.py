@@ -13,7 +13,7 @@ smallest one in reach, so a group of copies costs rows in proportion to its size
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import combinations
 
@@ -82,13 +82,17 @@ def _majority(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return prints
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """(doc_id, bits): the SimHash of each text as a signed long."""
+def fingerprints(docs: DataFrame, shingle_words: int = 4, keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, bits): the SimHash of each text as a signed long. Columns ``keep`` come along."""
+    kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = _fingerprints(batch.column(1), shingle_words).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits)], ["doc_id", "bits"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, bits long")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits), *batch.columns[2:]],
+                                             ["doc_id", "bits", *keep])
+    return docs.select("doc_id", "text", *keep).mapInArrow(
+        run, ", ".join(["doc_id long, bits long", *[f"`{c}` {kinds[c]}" for c in keep]]))
 
 
 @lru_cache(maxsize=1)
@@ -204,8 +208,9 @@ def _compare(most: int):
     return run
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, bits, component_id) for every document.
+def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX_BITS,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, bits, component_id) for every document, and its columns ``keep``.
 
     Documents whose fingerprints differ in at most ``max_bits`` (up to four) bits are linked;
     ``component_id`` is the smallest doc_id that links lead to. NULL and blank texts have
@@ -215,7 +220,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the keys find differences of 0 to {MAX_BITS} bits")
-    prints = saved(fingerprints(docs, shingle_words), "fingerprints")
+    prints = saved(fingerprints(docs, shingle_words, keep), "fingerprints")
     folded = prints.groupBy("bits").agg(F.min("doc_id").alias("node"))
     filed = folded.where("node is not null").select("node", "bits").mapInArrow(_file, "key int, node long, bits long")
     # Fingerprints are filed some 85 times each: sorted by key, in partitions of bounded size.
@@ -224,4 +229,4 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = MAX
     joined = components(saved(links, "links"))
     classes = folded.join(joined, "node", "left").select(
         "bits", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(classes, "bits").select("doc_id", "bits", "component_id")
+    return prints.join(classes, "bits").select("doc_id", "bits", "component_id", *keep)

@@ -7,6 +7,7 @@ stretch of such an array in constant time from running sums.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -41,6 +42,15 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def give_back() -> None:
+    """Return freed memory to the system. Python workers live on after their tasks, and an
+    executor would otherwise keep the most that each of them ever used."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES
                 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """(rows, bytes, offsets) for runs of whole documents of about ``max_bytes`` each.
@@ -67,6 +77,7 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES
         low, high = offsets[start], offsets[end]
         yield slice(start, end), data[low:high], offsets[start:end + 1] - low
         start = end
+    give_back()
 
 
 def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

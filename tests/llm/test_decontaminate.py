@@ -79,3 +79,12 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert decontaminate.find_phrases(docs, bench).first().n_hit == 0
     assert decontaminate.find_phrases(docs.where("false"), bench).count() == 0
+
+
+def test_items_without_an_id_are_cut_out_too(spark):
+    docs = spark.createDataFrame([(1, "x some known words y and more of these")], "doc_id long, text string")
+    bench = spark.createDataFrame([(None, "some known words"), ("b", "more of these")],
+                                  "item_id string, text string")
+    found = decontaminate.find_phrases(docs, bench).first()
+    assert (found.n_hit, found["items"]) == (6, ["b"])
+    assert words(decontaminate.decontaminate(docs, bench).first().text) == ["x", "y", "and"]

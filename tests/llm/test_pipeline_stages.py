@@ -40,3 +40,33 @@ def test_stages_take_empty_tables(spark):
     docs = rows_of(spark, [(1, "a", "s")]).where("false")
     for stage in (cp.one_of_each, cp.without_repeats, cp.mixed_sources):
         assert stage(spark, docs, "").collect() == []
+
+
+def test_texts_that_share_a_key_are_told_apart(spark):
+    a, b, c = map(some_text, range(3))
+    docs = rows_of(spark, [(1, a, "s"), (2, a, "s"), (2, c, "s"), (3, b, "s"), (3, b + " end", "s"),
+                           (None, a, "s")])
+    kept = [(r.doc_id, r.text) for r in cp.one_of_each(spark, docs, "").collect()]
+    assert {(1, a), (2, c), (None, a)} <= set(kept) and len(kept) == 4
+    assert sum(text.startswith(b) for _, text in kept) == 1
+
+
+def test_benchmark_stage_cuts_phrases_out(spark, tmp_path):
+    phrase = some_text(7, 12)
+    bench = spark.createDataFrame([("q1", phrase), (None, None)], "item_id string, text string")
+    bench.write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = rows_of(spark, [(1, f"before {phrase} after", "s"), (2, None, "s"), (3, "clean", "s")])
+    kept = cp.without_benchmark(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    left = {r.doc_id: (r.text and r.text.split(), r.n_chars) for r in kept.collect()}
+    assert left[1][0] == ["before", "after"] and left[2][0] is None and left[3] == (["clean"], 5)
+
+
+def test_quality_stage_keeps_good_documents(spark, tmp_path):
+    good = [some_text(i, 60) for i in range(60)]
+    bad = [" ".join(["zzz", "!!", "buy"] * 20 + [str(i)]) for i in range(60)]
+    docs = rows_of(spark, [(i, t, "s") for i, t in enumerate(good + bad)] + [(None, bad[0], "s")])
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(120)], "doc_id long, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id for r in cp.good_documents(spark, docs, str(tmp_path)).collect()}
+    assert kept == {None, *range(60)}
