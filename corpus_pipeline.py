@@ -34,11 +34,19 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, the one with the smallest doc_id, of each group of near-duplicates.
 
-    Rows that repeat a doc_id and its text count as one document.
+    Texts that share a doc_id are told apart; rows that repeat a doc_id and its text count as one
+    document. A NULL doc_id always stays.
     """
-    others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return (docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
-            .select(*docs.columns))
+    version = F.xxhash64("text")
+    found = simhash.near_duplicates(docs.withColumn("_version", version), keep=["_version"])
+    own = F.struct("doc_id", "_version")
+    first = found.groupBy("component_id").agg(F.min(F.when(F.col("doc_id").isNotNull(), own))
+                                              .alias("first"))
+    others = (found.where("doc_id is not null").join(first, "component_id").where(own != F.col("first"))
+              .select(F.col("doc_id").alias("_doc"), "_version").distinct())
+    return (docs.join(others, (docs["doc_id"] == F.col("_doc")) & (version == F.col("_version")),
+                      "left_anti")
+            .dropDuplicates(["doc_id", "text"]).select(*docs.columns))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
