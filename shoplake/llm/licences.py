@@ -158,8 +158,9 @@ RULES = [
     ("All rights reserved", ["reserved"]),
 ]
 
-# A sentence ends at one of these before a blank or the text's end ("version 2.0" has none).
-BREAK = r"[.!?;:]+(?=\s|$)"
+# A sentence ends at one of these before a blank or the text's end ("version 2.0" has none), and
+# where a line without words follows: titles and copyright lines have no full stop.
+BREAK = r"[.!?;:]+(?=\s|$)|\n[^\w\n]*(?=\n)"
 # Left out of the plain form: the number of a list item, and who may not be named in endorsements.
 VARIES = "^[0-9]+ |(?<=neither the name of ).+ (?=nor the names of its contributors )"
 
@@ -171,12 +172,12 @@ def sentence_ids(text: Column, sentences: dict[str, str]) -> Column:
     looked up, since a licence line often follows a line that has no full stop.
     """
     known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    longest = 3 * max(map(len, sentences))  # with room for indents and marks
+    longest = max(map(len, sentences))
 
     def found(part: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(part), "[^a-z0-9]+", " "))
         plain = F.regexp_replace(plain, VARIES, "")
-        return F.when(F.length(part).between(4, longest), F.try_element_at(known, plain))
+        return F.when(F.length(plain).between(4, longest), F.try_element_at(known, plain))
 
     ids = F.transform(F.split(text, BREAK), lambda s: F.when(
         found(s).isNotNull(), F.array(found(s))).otherwise(F.transform(F.split(s, "\n"), found)))

@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.llm.text import saved
+
 TABLES, PROJECTIONS, CELL = 2, 3, 1.0
 EDGE = 3  # cells beyond this many on either side of zero count as the last one
 BLOCK_ROWS = 20_000
@@ -126,7 +128,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, distance: fl
     Both inputs come from ``usable`` and have vectors of one width. The score is the cosine; ties
     go to the smaller id, and a query isn't its own neighbour. ``success`` is the chance that a
     table finds a neighbour at ``distance`` (of unit vectors); closer ones are found more often.
-    Queries with no other vector in reach have no rows.
+    A query whose buckets hold fewer than ``count`` others, as in a small table, is compared with
+    all vectors. Rows that repeat an id count once. Without other vectors a query has no rows.
     """
     schema = "bucket int, id long, vec array<double>"
     filed = vectors.mapInArrow(_file(False, distance, success), schema)
@@ -135,13 +138,27 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5, distance: fl
     blocks = filed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("n"))
     filed = filed.join(F.broadcast(blocks), "bucket").withColumn(
         "block", F.pmod(F.xxhash64("id"), F.col("n")).cast("int"))
-    asked = asked.join(F.broadcast(blocks), "bucket").withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-    found = (asked.select("bucket", "block", "id", "vec").groupBy("bucket", "block")
-             .cogroup(filed.select("bucket", "block", "id", "vec").groupBy("bucket", "block"))
-             .applyInPandas(_nearest(count), FOUND))
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(
-        F.round("score", 12).desc(), "vec_id"))
-    return once.withColumn("rank", rank).where(F.col("rank") <= count).select(
-        "query_id", "rank", "vec_id", "score")
+
+    def best(asked: DataFrame, rows: DataFrame) -> DataFrame:
+        """The nearest of ``rows`` in the buckets that each query asks, block by block."""
+        asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+        found = (asked.select("bucket", "block", "id", "vec").groupBy("bucket", "block")
+                 .cogroup(rows.select("bucket", "block", "id", "vec").groupBy("bucket", "block"))
+                 .applyInPandas(_nearest(count), FOUND))
+        once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(
+            F.round("score", 12).desc(), "vec_id"))
+        return once.withColumn("rank", rank).where(F.col("rank") <= count).select(
+            "query_id", "rank", "vec_id", "score")
+
+    found = saved(best(asked.join(F.broadcast(blocks), "bucket"), filed), "neighbours")
+    full = found.groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") == count)
+    short = queries.join(full, F.col("id") == F.col("query_id"), "left_anti")
+    if short.isEmpty():
+        return found
+    # The buckets of the first table hold every vector once.
+    first = F.col("bucket") < (2 * EDGE) ** PROJECTIONS
+    every = {r.bucket: r.n for r in blocks.where(first).collect()}
+    asked = short.select("id", "vec", F.explode(F.create_map(
+        *[F.lit(x) for pair in every.items() for x in pair])).alias("bucket", "n"))
+    return found.join(full, "query_id", "left_semi").union(best(asked, filed.where(first)))

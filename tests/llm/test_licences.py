@@ -74,3 +74,22 @@ def test_standard_notices(spark):
                                  "doc_id long, text string")
     got = {r.doc_id: r.licences for r in licences.licences(docs).collect()}
     assert [got[i] for i in range(len(notices))] == [[name] for _, name in notices]
+
+
+def test_whole_licence_files(spark):
+    mit = ("MIT License\n\nCopyright (c) 2020 Some One\n\nPermission is hereby granted, free of charge, "
+           "to any person obtaining a copy\nof this software and associated documentation files (the "
+           "\"Software\"), to deal\nin the Software without restriction, including without limitation "
+           "the rights\nto use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+           "copies of the Software, and to permit persons to whom the Software is\nfurnished to do so, "
+           "subject to the following conditions:\n\nThe above copyright notice and this permission "
+           "notice shall be included in all\ncopies or substantial portions of the Software.\n")
+    isc = ("ISC License\n\nCopyright (c) 2020, Some One\n\nPermission to use, copy, modify, and/or "
+           "distribute this software for any\npurpose with or without fee is hereby granted, provided "
+           "that the above\ncopyright notice and this permission notice appear in all copies.\n")
+    padded = "   \n" + "Released under the" + " " * 5000 + "MIT License."
+    commented = "".join(f" * {line}\n" for line in mit.splitlines())
+    docs = spark.createDataFrame(list(enumerate([mit, isc, padded, commented])),
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licences.licences(docs).collect()}
+    assert got == {0: ["MIT"], 1: ["ISC"], 2: ["MIT"], 3: ["MIT"]}

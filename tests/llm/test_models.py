@@ -60,3 +60,14 @@ def test_neighbours_against_brute_force(spark):
         hits += len({j for _, j, _ in own} & set(best))
     assert hits >= 0.9 * 300
     assert [r.vec_id for r in sorted(got, key=lambda r: r.rank) if r.query_id == 30][:2] == [10, 20]
+
+
+def test_small_tables_of_vectors_give_all_there_are(spark):
+    rng = np.random.default_rng(8)
+    for n in (0, 1, 3, 6):
+        rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(n, 16)))]
+        table = spark.createDataFrame(rows + rows[:1], "id long, vec array<double>")
+        found = neighbours.nearest(table, table.dropDuplicates(["id"]), 5).collect()
+        assert {(r.query_id, r.vec_id) for r in found} == {
+            (i, j) for i in range(n) for j in range(n) if i != j}
+        assert len(found) == n * (n - 1)
