@@ -105,13 +105,14 @@ def feature_publish_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
 
 def history_snapshots(spark: SparkSession, src: Sources, store: TableStore,
                       dates=fs.HISTORY_DATES) -> DataFrame:
-    """Backfilled weekly snapshots, written once per run and read back for every consumer."""
-    if not store.exists("customer_stats_history"):
+    """Backfilled weekly snapshots, written once for the same dates and read back by every user."""
+    asked = ", ".join(map(str, dates))
+    if not store.exists("customer_stats_history", asked):
         hist = fs.customer_stats_history(src["customers"], src["shop_orders"], src["payments"],
                                          src["support_tickets"], src["web_events"], dates)
         store.replace("customer_stats_history",
                       hist.withColumn("snapshot_date", F.to_date("event_timestamp")),
-                      partition_by=["snapshot_date"])
+                      note=asked, partition_by=["snapshot_date"])
     return store.read("customer_stats_history")
 
 

@@ -15,8 +15,10 @@ def cart_additions(events: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30) -> Da
     product_id is NULL where the metadata isn't a JSON object with a whole number of that name.
     """
     ts = F.col("event_ts")
-    product = F.when(F.col("metadata").rlike(r"^\s*\{"),
-                     F.from_json("metadata", "product_id BIGINT")["product_id"])
+    # Read as the only element of a list, so that text after the object makes it unreadable.
+    read = F.from_json(F.concat(F.lit("["), F.col("metadata"), F.lit("]")),
+                       "array<struct<product_id BIGINT>>", {"allowSingleQuotes": "false"})
+    product = F.when(F.col("metadata").rlike(r"^\s*\{") & (F.size(read) == 1), F.get(read, 0)["product_id"])
     return (events.where((F.col("event_type") == "add_to_cart") & F.col("customer_id").isNotNull()
                          & (ts > as_of_lit(as_of) - F.make_dt_interval(F.lit(days)))
                          & (ts <= as_of_lit(as_of)))

@@ -12,7 +12,7 @@ from shoplake.operators import quality as q
 from shoplake.plans import marts
 from shoplake.plans.context import Sources, run_store
 from shoplake.plans.staging import STAGING_MODELS, staged_sources
-from shoplake.session import run_concurrently
+from shoplake.session import new_run_dir, run_concurrently
 from shoplake.sources.schemas import ENUMERATIONS, EVENT_TYPES, FOREIGN_KEYS, PRIMARY_KEYS
 
 
@@ -101,22 +101,29 @@ def source_constraint_checks(tables: dict[str, DataFrame]) -> DataFrame:
 
 def enforce_primary_keys(results: DataFrame, exempt=("web_events",)) -> None:
     """Raise when a primary key is NULL or repeated. Tables listed in ``exempt`` carry replayed
-    copies of whole rows by design (the web tracker); their repeats are reported, not fatal."""
+    copies of whole rows by design (the web tracker); there only a NULL key is fatal, repeats are
+    just reported."""
     failed = (results.where((F.col("check").isin("not_null", "unique")) & ~F.col("success"))
               .join(F.broadcast(results.sparkSession.createDataFrame(
                   list(PRIMARY_KEYS.items()), "table_name STRING, column STRING")),
                   ["table_name", "column"])
-              .where(~F.col("table_name").isin(list(exempt))).collect())
+              .where((F.col("check") == "not_null") | ~F.col("table_name").isin(list(exempt)))
+              .collect())
     if failed:
         raise QualityFailure(f"primary key violated: {[(r.table_name, r.check) for r in failed]}",
                              failed)
 
 
 def source_constraint_checks_job(spark: SparkSession, data_dir: str,
-                                 fail_on_key_violation: bool = False) -> DataFrame:
-    """All declared source constraints in one result: keys, email, enumerations, FKs."""
+                                 fail_on_key_violation: bool = True) -> DataFrame:
+    """All declared source constraints in one result: keys, email, enumerations, FKs.
+
+    A violated primary key stops the run, unless ``fail_on_key_violation`` is off.
+    """
     src = Sources(spark, data_dir)
-    results = source_constraint_checks({t: src[t] for t in PRIMARY_KEYS})
+    path = new_run_dir(spark, "constraint_checks")
+    source_constraint_checks({t: src[t] for t in PRIMARY_KEYS}).write.parquet(path)
+    results = spark.read.parquet(path)
     if fail_on_key_violation:
         enforce_primary_keys(results)
     return results

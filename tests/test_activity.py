@@ -7,6 +7,7 @@ import pytest
 from conftest import assert_matches_sql
 from shoplake.plans import activity, forecast, monitoring
 from shoplake.plans.context import Sources
+from shoplake.plans.orders import cart_additions
 from shoplake.plans.sql import read_sql
 
 CASES = [("customer_visits", activity.customer_visits_job),
@@ -59,3 +60,14 @@ def test_forecast_beats_chance_on_a_later_date(spark, sf001, tmp_path):
     assert {p.name for run in tmp_path.iterdir() for p in run.iterdir()} == {"rows", "model", "results"}
     with pytest.raises(ValueError):
         forecast.churn_forecast_training_job(spark, sf001, test_date=forecast.TRAIN_DATES[1])
+
+
+def test_only_whole_json_objects_name_a_product(spark):
+    texts = {1: '{"product_id": 7}', 2: "{'product_id': 7}", 3: '{"product_id": 7} tail', 4: None,
+             5: '{"product_id": "7"}', 6: ' {"a": [1, {}], "product_id": 7}\n', 7: "[7]",
+             8: '{"product_id": 7}, {"product_id": 7}', 9: '{"product_id": 7.5}', 10: "{"}
+    rows = [(i, 1, "add_to_cart", dt.datetime(2024, 6, 20), t) for i, t in texts.items()]
+    events = spark.createDataFrame(rows, "event_id BIGINT, customer_id BIGINT, event_type STRING, "
+                                         "event_ts TIMESTAMP_NTZ, metadata STRING")
+    found = {r.event_id: r.product_id for r in cart_additions(events).collect()}
+    assert found == {i: 7 if i in (1, 6) else None for i in texts}

@@ -131,3 +131,10 @@ def test_history_equals_one_snapshot_per_date(spark, odd):
                                           for d in fs.HISTORY_DATES])
     assert fast.count() == slow.count()
     assert fast.exceptAll(slow.select(*fast.columns)).count() == 0
+
+
+def test_history_of_other_dates_is_computed_anew(spark, sf001, tmp_path):
+    for date in ("2024-06-03", "2024-06-10"):
+        found = fj.customer_stats_history_job(spark, sf001, [date], store_root=str(tmp_path))
+        assert {str(r[0]) for r in found.select("event_timestamp").distinct().collect()} == {
+            f"{date} 00:00:00"}

@@ -108,3 +108,11 @@ def test_suite_results_are_appended(spark, sf001, tmp_path):
 def test_distinct_in_set_reports_every_value(spark):
     r = q.distinct_in_set(spark.range(1500), "t", "id", [0]).collect()[0]
     assert len(r.observed) == 1500 and len(r.unexpected) == 1499
+
+
+def test_null_event_ids_stop_the_run(spark):
+    rows = [("unique", "web_events", "event_id", 5, 2, False), ("not_null", "web_events", "event_id", 5, 0, True)]
+    qj.enforce_primary_keys(spark.createDataFrame(rows, q.RESULT_DDL))
+    rows[1] = ("not_null", "web_events", "event_id", 5, 1, False)
+    with pytest.raises(qj.QualityFailure):
+        qj.enforce_primary_keys(spark.createDataFrame(rows, q.RESULT_DDL))
