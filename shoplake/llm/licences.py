@@ -172,12 +172,11 @@ def sentence_ids(text: Column, sentences: dict[str, str]) -> Column:
     looked up, since a licence line often follows a line that has no full stop.
     """
     known = F.create_map(*[F.lit(x) for pair in sentences.items() for x in pair])
-    longest = max(map(len, sentences))
 
     def found(part: Column) -> Column:
         plain = F.trim(F.regexp_replace(F.lower(part), "[^a-z0-9]+", " "))
         plain = F.regexp_replace(plain, VARIES, "")
-        return F.when(F.length(plain).between(4, longest), F.try_element_at(known, plain))
+        return F.when(F.length(part) >= 4, F.try_element_at(known, plain))
 
     ids = F.transform(F.split(text, BREAK), lambda s: F.when(
         found(s).isNotNull(), F.array(found(s))).otherwise(F.transform(F.split(s, "\n"), found)))
