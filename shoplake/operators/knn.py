@@ -1,23 +1,29 @@
 """Exact k-nearest neighbours of every vector among all others, by Euclidean distance.
 
-The vectors are dealt into blocks of bounded size. Every (query block, item block) pair meets
-in one group of a cogrouped ``applyInPandas``, where NumPy computes the distances of that block
-pair in small chunks and keeps only each query's k best items; those candidates are merged per
-query afterwards. The global top k of a query is always among the per-block top k, so the
-result is exact, while no task ever holds more than two blocks and no all-pairs table is ever
-materialised. Work is the unavoidable n^2 distance evaluations, spread over blocks^2 tasks.
+Some vectors are taken as pivots, and each vector belongs to the cell of its nearest pivot. Cells
+are dealt into blocks of bounded size. A vector's k-th nearest in its own block bounds how far its
+neighbours can be, and the triangle inequality bounds how near another cell's vectors can be, so
+most blocks are ruled out for each other where vectors form groups. The pairs of blocks that are
+left meet in one group of a cogrouped ``applyInPandas``, where NumPy keeps each query's k best
+items. The result is exact, no task holds more than two blocks, and no all-pairs table is made.
+Where vectors form no groups at all, every pair of blocks is left.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplake.session import new_run_dir
+
 CANDIDATE_SCHEMA = "query_id BIGINT, neighbor_id BIGINT, distance DOUBLE"
+MAX_PIVOTS = 1024  # about so many at most, whatever the number of vectors
+HUGE = 1e100  # the square of a larger component may be infinite
 
 
 def valid_vectors(df: DataFrame, id_col: str, vec_col: str, dim: int) -> DataFrame:
@@ -30,50 +36,135 @@ def valid_vectors(df: DataFrame, id_col: str, vec_col: str, dim: int) -> DataFra
             .dropDuplicates(["id"]))
 
 
-def _block_top_k(k: int, chunk: int = 64):
+def _matrix(vectors) -> np.ndarray:
+    return np.vstack(list(vectors)).astype(np.float64)
+
+
+def _distances(queries: np.ndarray, items: np.ndarray, chunk: int = 64
+               ) -> Iterator[tuple[int, np.ndarray]]:
+    """(number of the first query, distances to all items), for a few queries at a time."""
+    for start in range(0, len(queries), chunk):
+        diff = queries[start:start + chunk, None, :] - items[None, :, :]
+        dist = np.sqrt(np.einsum("qid,qid->qi", diff, diff))
+        dist[np.isnan(dist)] = np.inf  # infinite in the same place
+        yield start, dist
+
+
+def _to_pivots(vecs: np.ndarray, pivots: np.ndarray) -> np.ndarray:
+    """Distances to all pivots, fast, and right to about 1e-7 of the longest vector."""
+    squares = (vecs ** 2).sum(1)[:, None] + (pivots ** 2).sum(1) - 2 * vecs @ pivots.T
+    return np.sqrt(np.maximum(squares, 0))
+
+
+def choose_pivots(vectors: DataFrame, count: int, wanted: int) -> np.ndarray:
+    """About ``wanted`` of the ``count`` vectors, picked by the hash of their id."""
+    picked = vectors.where(F.pmod(F.xxhash64("id"), F.lit(max(1, count // wanted))) == 0)
+    rows = picked.select("vec").collect() or vectors.select("vec").head(1)
+    pivots = np.unique(_matrix(r.vec for r in rows), axis=0)
+    usable = (np.abs(pivots) < HUGE).all(1)
+    return pivots[usable] if usable.any() else np.zeros((1, pivots.shape[1]))
+
+
+def _place(pivots: np.ndarray):
+    """Adds each vector's cell and its distance from the pivot there. Vectors with huge or
+    infinite components have a cell of their own, which is never ruled out."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            vecs = _matrix(batch["vec"])
+            far = ~(np.abs(vecs) < HUGE).all(1)
+            dist = _to_pivots(np.where(far[:, None], 0, vecs), pivots)
+            yield batch.assign(cell=np.where(far, len(pivots), dist.argmin(1)),
+                               reach=np.where(far, np.inf, dist.min(1)))
+    return run
+
+
+def _blocks_in_reach(k: int, pivots: np.ndarray, cells: dict[int, tuple[int, float]]):
+    """For a block, all blocks that may hold one of the k nearest of any of its vectors."""
+    reach = np.array([cells.get(c, (0, 0.0))[1] for c in range(len(pivots))])
+    length = np.sqrt((pivots ** 2).sum(1)).max()
+
+    def run(block: pd.DataFrame) -> pd.DataFrame:
+        vecs, own = _matrix(block["vec"]), int(block["cell"].iloc[0])
+        open_cells = np.ones(len(pivots) + 1, bool)
+        if own < len(pivots) and len(vecs) > k:
+            # A vector is its own nearest, so the k-th other one comes at place k.
+            bound = np.concatenate([np.partition(d, k, axis=1)[:, k]
+                                    for _, d in _distances(vecs, vecs)])[:, None]
+            dist = _to_pivots(vecs, pivots)
+            least = dist - reach
+            # Vectors of another cell lie beyond the plane halfway between the two pivots.
+            between = _to_pivots(pivots[own:own + 1], pivots)[0]
+            apart = between > 1e-3 * length
+            least[:, apart] = np.maximum(least[:, apart], (
+                dist[:, apart] ** 2 - dist[:, own:own + 1] ** 2) / (2 * between[apart]))
+            slack = 1e-6 * (length + reach + np.sqrt((vecs ** 2).sum(1)).max())
+            open_cells[:-1] = (least - slack <= bound).any(0)
+            open_cells[own] = True
+        others = [(c << 32) + part for c, (parts, _) in cells.items() if open_cells[c]
+                  for part in range(parts)]
+        return pd.DataFrame({"query_block": block["block"].iloc[0], "item_block": others})
+    return run
+
+
+def _block_top_k(k: int):
     def run(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or items.empty:
-            return pd.DataFrame({"query_id": pd.Series(dtype="int64"),
-                                 "neighbor_id": pd.Series(dtype="int64"),
-                                 "distance": pd.Series(dtype="float64")})
+        if items.empty:  # ids are dealt by their hash, so a block can stay empty
+            return pd.DataFrame({"query_id": [], "neighbor_id": [], "distance": []})
         q_ids = queries["id"].to_numpy(dtype=np.int64)
         i_ids = items["id"].to_numpy(dtype=np.int64)
-        q_vecs = np.vstack(queries["vec"].to_numpy()).astype(np.float64)
-        i_vecs = np.vstack(items["vec"].to_numpy()).astype(np.float64)
         out_q, out_n, out_d = [], [], []
-        for start in range(0, len(q_ids), chunk):
-            qv = q_vecs[start:start + chunk]
-            diff = qv[:, None, :] - i_vecs[None, :, :]
-            dist = np.sqrt(np.einsum("qid,qid->qi", diff, diff))
-            qid = q_ids[start:start + chunk]
-            dist[np.isnan(dist)] = np.inf  # infinite in the same place
-            for row in range(len(qid)):
-                order = np.lexsort((i_ids, dist[row]))
-                order = order[i_ids[order] != qid[row]][:k]  # not its own neighbour
-                out_q.append(np.full(len(order), qid[row], dtype=np.int64))
+        for start, dist in _distances(_matrix(queries["vec"]), _matrix(items["vec"])):
+            for q_id, row in zip(q_ids[start:start + len(dist)], dist):
+                order = np.lexsort((i_ids, row))[:k + 1]
+                order = order[i_ids[order] != q_id][:k]  # not its own neighbour
+                out_q.append(np.full(len(order), q_id, dtype=np.int64))
                 out_n.append(i_ids[order])
-                out_d.append(dist[row][order])
-        if not out_q:
-            return run(queries.iloc[0:0], items.iloc[0:0])
+                out_d.append(row[order])
         return pd.DataFrame({"query_id": np.concatenate(out_q),
                              "neighbor_id": np.concatenate(out_n),
                              "distance": np.concatenate(out_d)})
     return run
 
 
+def block_pairs(vectors: DataFrame, k: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """The vectors with their block, and the pairs (query_block, item_block) to be compared."""
+    count = vectors.count()
+    if not count:
+        return (vectors.withColumn("block", F.lit(0).cast("long")),
+                vectors.select(F.col("id").alias("query_block"), F.col("id").alias("item_block")))
+    pivots = choose_pivots(vectors, count, min(MAX_PIVOTS, math.ceil(count / block_rows)))
+    folder = new_run_dir(vectors.sparkSession, "vectors")
+    vectors.mapInPandas(_place(pivots), "id BIGINT, vec ARRAY<DOUBLE>, cell BIGINT, reach DOUBLE"
+                        ).write.parquet(f"{folder}/placed")
+    placed = vectors.sparkSession.read.parquet(f"{folder}/placed")
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("parts"),
+                                       F.max("reach").alias("reach"))
+    cells = {r.cell: (r.parts, r.reach) for r in sizes.collect()}  # one row for each pivot
+    placed = placed.join(F.broadcast(sizes.select("cell", "parts")), "cell").select(
+        "id", "vec", "cell", (F.shiftleft("cell", 32) + F.pmod(F.xxhash64("id", F.lit(1)), "parts"))
+        .alias("block"))
+    placed.groupBy("block").applyInPandas(
+        _blocks_in_reach(k, pivots, cells), "query_block BIGINT, item_block BIGINT"
+    ).write.parquet(f"{folder}/pairs")
+    return placed.drop("cell"), vectors.sparkSession.read.parquet(f"{folder}/pairs")
+
+
 def exact_top_k(vectors: DataFrame, k: int = 5, block_rows: int = 2048) -> DataFrame:
     """(query_id, rank, neighbor_id, distance) for the k nearest other vectors of each vector;
     ties by neighbor_id. ``vectors`` has columns id and vec (array<double>)."""
-    n = vectors.count()
-    blocks = max(1, math.ceil(n / block_rows))
-    block = F.pmod(F.xxhash64("id"), F.lit(blocks))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    queries = vectors.select(block.alias("qb"), every_block.alias("ib"), "id", "vec")
-    items = vectors.select(every_block.alias("qb"), block.alias("ib"), "id", "vec")
-    candidates = (queries.groupBy("qb", "ib").cogroup(items.groupBy("qb", "ib"))
+    placed, pairs = block_pairs(vectors, k, block_rows)
+    queries, items = (placed.select(*[F.col(c).alias(n) for c, n in
+                                      (("id", "id"), ("vec", "vec"), ("block", side))])
+                      .join(pairs, side)
+                      for side in ("query_block", "item_block"))
+    blocks = ["query_block", "item_block"]
+    candidates = (queries.groupBy(*blocks).cogroup(items.groupBy(*blocks))
                   .applyInPandas(_block_top_k(k), CANDIDATE_SCHEMA))
     ranked = candidates.withColumn("rank", F.row_number().over(
         Window.partitionBy("query_id").orderBy("distance", "neighbor_id")))
     return (ranked.where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
                     "distance"))
+

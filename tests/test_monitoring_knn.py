@@ -2,10 +2,11 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from conftest import assert_matches_sql
-from shoplake.operators.knn import exact_top_k, valid_vectors
+from shoplake.operators.knn import block_pairs, exact_top_k, valid_vectors
 from shoplake.plans import feature_jobs as fj
 from shoplake.plans import monitoring as mo
 from shoplake.plans.sql import read_sql
@@ -48,6 +49,44 @@ def test_knn_blocks_and_ties(spark):
             assert got[(qi, rank)] == (j, pytest.approx(d))
 
 
+def grouped_vectors(spark, groups, repeated=0):
+    """Made-up vectors in groups of 40, far from each other, with copies of the first one."""
+    rng = np.random.default_rng(3)
+    points = np.repeat(rng.normal(size=(groups, 16)), 40, axis=0)
+    points += 0.01 * rng.normal(size=points.shape)
+    points[:repeated] = points[0]
+    return points, spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)],
+                                         "id BIGINT, vec ARRAY<DOUBLE>")
+
+
+def test_knn_of_groups_matches_brute_force(spark):
+    points, vectors = grouped_vectors(spark, 30, repeated=400)
+    points[-1] = np.inf
+    points[-2] = 1e200
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)],
+                                    vectors.schema)
+    got = {}
+    for r in exact_top_k(vectors, k=4, block_rows=50).collect():
+        got.setdefault(r.query_id, {})[r.rank] = (r.neighbor_id, r.distance)
+    assert len(got) == len(points)
+    with np.errstate(all="ignore"):
+        for i, p in enumerate(points):
+            dist = np.sqrt(((points - p) ** 2).sum(1))
+            dist[np.isnan(dist)] = np.inf
+            order = [j for j in np.lexsort((np.arange(len(points)), dist)) if j != i][:4]
+            assert [got[i][r][0] for r in (1, 2, 3, 4)] == order
+
+
+def test_knn_rules_out_far_blocks(spark):
+    compared = [block_pairs(grouped_vectors(spark, groups)[1], 4, 50)[1].count()
+                for groups in (10, 100)]
+    assert compared[1] < 30 * compared[0]  # ten times the vectors; all pairs would be 100 times
+
+
+def test_knn_without_vectors(spark):
+    assert exact_top_k(spark.createDataFrame([], "id BIGINT, vec ARRAY<DOUBLE>")).count() == 0
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_targets_up_matches_sql(spark, request, which):
     data_dir = request.getfixturevalue(which)
