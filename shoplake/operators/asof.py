@@ -6,14 +6,11 @@ row is kept, repeats included, and a feature from after the entity time is never
 
 Plan: entity and feature rows are unioned and scanned in time order per key with a running
 ``last(..., ignorenulls)`` over the feature payload, which Spark evaluates while streaming
-through each sorted group. To keep a very active key from forming one huge group, rows are
-grouped by (key, time bucket). With buckets one TTL wide, each feature row is copied into its
-own bucket and the next, which is all an entity row in that next bucket can reach within the
-TTL, so work per group is bounded by two TTLs of one key's data and the copy factor is two.
-``buckets_per_ttl=m`` cuts the TTL into m buckets (m + 1 copies, groups of (m + 1) / m TTLs)
-for keys so active that even two TTLs of their rows are too many for one task. The feature
-payload travels as one struct, so a NULL field in the newest feature row is never filled from
-an older row.
+through each sorted group. A key with very many rows is cut into spans of time, as many as its
+number of rows asks for, and each span is scanned by itself. One small aggregate tells what the
+newest feature before each span is, for the entity rows that find none within it. No row is
+copied. The feature payload travels as one struct, so a NULL field in the newest feature row is
+never filled from an older row.
 """
 
 from __future__ import annotations
@@ -54,15 +51,31 @@ def within_reach(features: DataFrame, time_col: str, span: tuple[str | None, str
                                                   F.lit(high.isoformat(sep=" ")).cast(kind)))
 
 
+def with_spans(rows: DataFrame, rows_per_span: int) -> DataFrame:
+    """Adds ``_span``, the span of time a row of key ``_k`` and time ``_t`` is in, and ``_spans``,
+    how many its key has. Only keys with over ``rows_per_span`` rows have more than one."""
+    busy = (rows.groupBy("_k").agg(F.count("*").alias("_n"), F.min("_t").alias("_low"),
+                                   F.max("_t").alias("_high"))
+            .where(F.col("_n") > rows_per_span)
+            .select("_k", "_low", F.ceil(F.col("_n") / rows_per_span).alias("_spans"),
+                    (F.col("_high") - F.col("_low") + 1).alias("_length")))
+    span = F.floor((F.col("_t") - F.col("_low")) / F.col("_length") * F.col("_spans"))
+    return rows.join(busy, "_k", "left").withColumns({
+        "_span": F.coalesce(F.least(span, F.col("_spans") - 1), F.lit(0)),
+        "_spans": F.coalesce("_spans", F.lit(1))}).drop("_low", "_length")
+
+
 def point_in_time_join(entities: DataFrame, features: DataFrame, key: str, entity_ts: str,
                        feature_ts: str, ttl_seconds: int, feature_cols: list[str],
                        order_cols: list[str] | None = None,
                        feature_ts_alias: str | None = None,
-                       buckets_per_ttl: int = 1) -> DataFrame:
+                       rows_per_span: int = 1_000_000) -> DataFrame:
     """Attach to every entity row the newest feature row within the TTL.
 
     ``order_cols`` break ties between feature rows with the same time (the greatest wins).
     ``feature_ts_alias`` also returns the matched feature time under that name.
+    A key with more than ``rows_per_span`` rows is cut into equally long spans of time, with about
+    so many rows each if they are spread evenly.
     Output: the entity columns followed by ``feature_cols`` (and the alias).
     """
     order_cols = order_cols or []
@@ -86,18 +99,22 @@ def point_in_time_join(entities: DataFrame, features: DataFrame, key: str, entit
         *[F.col(c).alias(n) for c, n in zip(order_cols, tie_names)],
         F.lit(None).cast(entity_type).alias("_e"), feature_payload.alias("_f"))
 
-    width_us = max(1, ttl_us // max(1, int(buckets_per_ttl)))
-    copies = -(-ttl_us // width_us)
-    bucket = F.floor(F.col("_t") / F.lit(width_us))
-    ent = ent.withColumn("_b", bucket)
-    feat = feat.withColumn("_b", F.explode(F.array(*[bucket + i for i in range(copies + 1)])))
+    rows = with_spans(ent.unionByName(feat), rows_per_span)
     # Features sort before entities at the same time, so a feature at exactly the entity time
     # counts; among features with the same time the greatest tie columns come last and win.
-    w = (Window.partitionBy("_k", "_b").orderBy("_t", "_side", *tie_names)
+    w = (Window.partitionBy("_k", "_span").orderBy("_t", "_side", *tie_names)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    scanned = (ent.unionByName(feat)
-               .withColumn("_m", F.last("_f", ignorenulls=True).over(w))
-               .where(F.col("_side") == 1))
+    newest = rows.where("_side = 0 and _spans > 1").groupBy("_k", "_span", "_spans").agg(
+        F.max_by("_f", F.struct("_t", *tie_names)).alias("_f"))
+    # The newest feature before span s is that of the last span before s that has any.
+    before = (newest.withColumn("_next", F.coalesce(F.lead("_span").over(
+                  Window.partitionBy("_k").orderBy("_span")), F.col("_spans") - 1))
+              .where("_next > _span")
+              .select("_k", F.explode(F.sequence(F.col("_span") + 1, "_next")).alias("_span"),
+                      F.col("_f").alias("_before")))
+    scanned = (rows.withColumn("_m", F.last("_f", ignorenulls=True).over(w))
+               .where(F.col("_side") == 1).join(before, ["_k", "_span"], "left")
+               .withColumn("_m", F.coalesce("_m", "_before")))
     in_ttl = F.col("_m").isNotNull() & (F.col("_t") - micros(F.col("_m._ft")) <= F.lit(ttl_us))
     matched = scanned.select("_e", F.when(in_ttl, F.col("_m")).alias("_m"))
     out_cols = [F.col(f"_e.{c}").alias(c) for c in entity_cols]

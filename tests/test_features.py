@@ -45,8 +45,8 @@ def _brute_asof(entities, features, ttl):
     return out
 
 
-@pytest.mark.parametrize("buckets_per_ttl", [1, 3])
-def test_asof_join_edges(spark, buckets_per_ttl):
+@pytest.mark.parametrize("rows_per_span", [1_000_000, 3, 1])
+def test_asof_join_edges(spark, rows_per_span):
     t0 = dt.datetime(2024, 1, 10)
     day = dt.timedelta(days=1)
     features = [
@@ -66,7 +66,7 @@ def test_asof_join_edges(spark, buckets_per_ttl):
     ent = spark.createDataFrame(entities, "k BIGINT, t TIMESTAMP_NTZ, tag STRING")
     feat = spark.createDataFrame(features, "k BIGINT, ft TIMESTAMP_NTZ, fid BIGINT, val STRING")
     got = point_in_time_join(ent, feat, "k", "t", "ft", 3 * 86400, ["fid", "val"],
-                             order_cols=["fid"], buckets_per_ttl=buckets_per_ttl)
+                             order_cols=["fid"], rows_per_span=rows_per_span)
     expected = _brute_asof(entities, features, 3 * day)
     assert_same_rows(got, ["k", "t", "tag", "fid", "val"], expected)
 

@@ -1,6 +1,6 @@
 """Point-in-time reads take only the feature rows that the requests can reach."""
 
-from shoplake.operators.asof import point_in_time_join, time_span, within_reach
+from shoplake.operators.asof import point_in_time_join, time_span, with_spans, within_reach
 
 REQUESTS = "request_id long, customer_id long, at timestamp"
 
@@ -31,3 +31,10 @@ def test_pruned_join_equals_the_whole_one(spark, tmp_path):
 def test_no_requests_reach_nothing(spark):
     requests = spark.createDataFrame([(1, 1, None)], REQUESTS)
     assert within_reach(requests, "at", time_span(requests, "at"), 60).count() == 0
+
+
+def test_busy_key_is_cut_into_spans(spark):
+    rows = spark.range(3000).selectExpr("if(id % 3 = 0, 1, id) as _k", "id * 1000 as _t")
+    sizes = with_spans(rows, 100).groupBy("_k", "_span").count()
+    assert sizes.where("_k = 1").count() == 11  # 1,001 rows
+    assert sizes.agg({"count": "max"}).first()[0] <= 101
