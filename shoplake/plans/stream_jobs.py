@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplake import DEFAULT_AS_OF
 from shoplake.plans.context import run_store
 from shoplake.plans.model_jobs import fitted_model
+from shoplake.session import new_run_dir
 from shoplake.streaming import jobs as st
+from shoplake.streaming import windows
 
 
 def event_stream_dedup_ingest_job(spark: SparkSession, data_dir: str,
@@ -29,6 +31,16 @@ def behavior_stream_counts_job(spark: SparkSession, data_dir: str, as_of=DEFAULT
     return st.running_behavior(store, as_of)
 
 
+def behavior_window_stream_job(spark: SparkSession, data_dir: str, dates=windows.FEATURE_DATES,
+                               days: int = 30) -> DataFrame:
+    """Behaviour of the last 30 days at several dates, from web events read as a stream."""
+    folder = new_run_dir(spark, "behavior_window")
+    windows.stream_daily_behavior(spark, f"{data_dir}/web_events.parquet*", f"{folder}/daily",
+                                  f"{folder}/checkpoint")
+    daily = windows.daily_behavior(spark, f"{folder}/daily")
+    return windows.publish_behavior(windows.behavior_at(daily, dates, days), f"{folder}/features")
+
+
 def score_stream_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      out_dir: str | None = None) -> DataFrame:
     """Score the scoring requests as a stream with the saved forest."""
