@@ -2,10 +2,10 @@
 
 Result rows: ``check, table_name, column, element_count, unexpected_count, success``.
 
-All row-level rules on one table (not-null, bounds) are computed in a single aggregate pass.
-Value-level rules (uniqueness, accepted values, foreign keys) first reduce the column to one row
-per distinct value with map-side partial aggregation, so a value that fills a third of a table
-never lands whole in one task, and only per-value counts are shuffled or joined.
+All rules on one table share one scan. Values (uniqueness, accepted values, foreign keys) are
+first reduced to one row per distinct value with map-side partial aggregation, so a value that
+fills a third of a table never lands whole in one task, and only per-value counts are shuffled or
+joined.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 RESULT_DDL = ("check STRING, table_name STRING, column STRING, element_count BIGINT, "
               "unexpected_count BIGINT, success BOOLEAN")
@@ -62,37 +63,49 @@ def _result(check: str, table: str, column: str, total: Column, unexpected: Colu
                     unexpected.cast("bigint").alias("unexpected_count"))
 
 
+def _as_text(df: DataFrame, column: str) -> Column:
+    """The value as text, equal for equal values: minus zero becomes zero."""
+    col = F.col(column)
+    if isinstance(df.schema[column].dataType, (FloatType, DoubleType)):
+        col = col + F.lit(0).cast(df.schema[column].dataType)
+    return col.cast("string")
+
+
 def run_rules(df: DataFrame, table: str, rules: list[Rule]) -> DataFrame:
-    """Evaluate ``rules`` on ``df``; row-level rules share one scan, value rules one pass each."""
-    row_rules = [r for r in rules if r.kind in ("not_null", "between")]
-    parts = []
-    if row_rules:
-        aggs = [F.count(F.lit(1)).alias("n")]
-        for i, r in enumerate(row_rules):
-            col = F.col(r.column)
-            bad = col.isNull() if r.kind == "not_null" else _out_of_bounds(col, r.min_value,
-                                                                           r.max_value)
-            aggs.append(F.count_if(bad).alias(f"u{i}"))
-        counted = df.agg(*aggs)
-        structs = [_result(r.kind, table, r.column, F.col("n"), F.col(f"u{i}"))
-                   for i, r in enumerate(row_rules)]
-        parts.append(counted.select(F.explode(F.array(*structs)).alias("r")).select("r.*"))
-    for r in rules:
-        if r.kind not in ("unique", "accepted_values"):
-            continue
-        col = F.col(r.column)
-        # One row per distinct value (NULL included) with its row count; the table's row count
-        # is the sum of those counts, so no second scan is needed.
-        per_value = df.groupBy(col.alias("v")).agg(F.count(F.lit(1)).alias("c"))
-        if r.kind == "unique":
-            bad = F.col("v").isNotNull() & (F.col("c") > 1)
+    """Evaluate all ``rules`` in one scan of ``df`` and one shuffle.
+
+    Each row gives one entry per rule: whether it is bad, and its value where the rule is about
+    values. Entries are counted on the map side, so only distinct values are shuffled.
+    """
+    entries = []
+    for i, r in enumerate(rules):
+        col, value, bad = F.col(r.column), F.lit(None).cast("string"), F.lit(False)
+        if r.kind == "not_null":
+            bad = col.isNull()
+        elif r.kind == "between":
+            bad = _out_of_bounds(col, r.min_value, r.max_value)
         else:
-            bad = F.col("v").isNotNull() & ~F.col("v").isin(list(r.values))
-        parts.append(per_value.agg(
-            _result(r.kind, table, r.column, F.coalesce(F.sum("c"), F.lit(0)), F.count_if(bad))
-            .alias("r")).select("r.*"))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.withColumn("success", F.col("unexpected_count") == 0)
+            value = _as_text(df, r.column)
+        if r.kind == "accepted_values":
+            bad = col.isNotNull() & ~col.isin(list(r.values))
+        entries.append(F.struct(F.lit(i).alias("rule"), value.alias("value"), bad.alias("bad")))
+    counts = (df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+              .groupBy("rule", "value", "bad").agg(F.count(F.lit(1)).alias("rows"))
+              .groupBy("rule").agg(
+                  F.sum("rows").alias("rows"), F.sum(F.when(F.col("bad"), F.col("rows"))).alias("bad"),
+                  F.count_if(F.col("bad")).alias("bad_values"),
+                  F.count_if(F.col("value").isNotNull() & (F.col("rows") > 1)).alias("repeated")))
+    # One row with the counts of each rule, so that an empty table has results too.
+    by_rule = counts.agg(F.map_from_entries(F.collect_list(
+        F.struct("rule", F.struct("rows", "bad", "bad_values", "repeated")))).alias("counts"))
+    count_of = {"unique": "repeated", "accepted_values": "bad_values"}
+
+    def count(i: int, name: str) -> Column:
+        return F.coalesce(F.try_element_at("counts", F.lit(i))[name], F.lit(0))
+    results = [_result(r.kind, table, r.column, count(i, "rows"),
+                       count(i, count_of.get(r.kind, "bad"))) for i, r in enumerate(rules)]
+    return (by_rule.select(F.explode(F.array(*results)).alias("r")).select("r.*")
+            .withColumn("success", F.col("unexpected_count") == 0))
 
 
 def foreign_key_orphans(child: DataFrame, child_table: str, child_col: str,

@@ -116,3 +116,13 @@ def test_null_event_ids_stop_the_run(spark):
     rows[1] = ("not_null", "web_events", "event_id", 5, 1, False)
     with pytest.raises(qj.QualityFailure):
         qj.enforce_primary_keys(spark.createDataFrame(rows, q.RESULT_DDL))
+
+
+def test_rules_share_one_scan(spark, tmp_path):
+    spark.sql("select id, cast(if(id = 3, '-0.0', '0.0') as double) as v from range(9)"
+              ).write.parquet(f"{tmp_path}/t")
+    checked = q.run_rules(spark.read.parquet(f"{tmp_path}/t"), "t", [
+        q.unique("id"), q.unique("v"), q.not_null("id"), q.accepted_values("id", [1, 2])])
+    plan = checked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1
+    assert [r.unexpected_count for r in checked.collect()] == [0, 1, 0, 7]  # zeros are equal
