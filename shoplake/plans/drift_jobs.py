@@ -9,10 +9,12 @@ from shoplake import DEFAULT_AS_OF
 from shoplake.functions.columns import clip_upper
 from shoplake.operators import drift as dr
 from shoplake.operators import profile as pr
+from shoplake.operators import trend
 from shoplake.operators.ordered import with_row_number
 from shoplake.plans import marts
 from shoplake.plans.context import Sources, run_store
 from shoplake.plans.model_jobs import score_batch_job, training_set
+from shoplake.session import new_run_dir
 from shoplake.sources.tables import TableStore
 
 DRIFT_COLUMNS = [*marts.MODEL_FEATURES, "churn_label"]
@@ -224,3 +226,11 @@ def drift_under_shift_job(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
             f"{dr.REPORT_DDL}, drift_unshifted BOOLEAN")
     store.replace("drift_under_shift", report(everything))
     return report(DRIFT_COLUMNS)
+
+
+def request_profile_trend_job(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Profiles of the scoring requests of every trailing week, from stored daily summaries."""
+    folder = new_run_dir(spark, "request_summaries")
+    trend.store_summaries(Sources(spark, data_dir)["score_requests"], "received_at",
+                          marts.MODEL_FEATURES, folder)
+    return trend.trailing_profile(trend.read_summaries(spark, folder), marts.MODEL_FEATURES, days)
