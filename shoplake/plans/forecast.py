@@ -24,17 +24,23 @@ TEST_DATE = dt.datetime(2024, 5, 26)
 HORIZON = dt.timedelta(days=35)
 
 
+def features_at(customers: DataFrame, orders: DataFrame, tickets: DataFrame, events: DataFrame,
+                as_of: dt.datetime) -> DataFrame:
+    """The model's features of all customers, from rows dated at or before ``as_of``."""
+    date = as_of_lit(as_of)
+    return marts.churn_training_dataset(marts.customer_360(
+        customers, orders.where(F.col("order_date") <= date), None,
+        tickets.where(F.col("created_at") <= date), events.where(F.col("event_ts") <= date), as_of))
+
+
 def outcome_rows(customers: DataFrame, orders: DataFrame, tickets: DataFrame, events: DataFrame,
                  as_of: dt.datetime, horizon: dt.timedelta = HORIZON) -> DataFrame:
-    """The training rows at ``as_of`` of the customers who had ordered by then, with ``churned``.
+    """The features at ``as_of`` of the customers who had ordered by then, with ``churned``.
 
-    Features come from rows dated at or before ``as_of``. A customer churned if no order of any
-    status follows within ``horizon``.
+    A customer churned if no order of any status follows within ``horizon``.
     """
     date = as_of_lit(as_of)
-    features = marts.churn_training_dataset(marts.customer_360(
-        customers, orders.where(F.col("order_date") <= date), None,
-        tickets.where(F.col("created_at") <= date), events.where(F.col("event_ts") <= date), as_of))
+    features = features_at(customers, orders, tickets, events, as_of)
     stayed = (orders.where((F.col("order_date") > date) & (F.col("order_date") <= date + F.lit(horizon)))
               .groupBy("customer_id").agg(F.lit(0).alias("churned")))
     return (features.where("total_orders > 0").join(stayed, "customer_id", "left")
@@ -75,3 +81,52 @@ def churn_forecast_training_job(spark: SparkSession, data_dir: str, train_dates=
     (counts.join(areas, "as_of", "left").withColumns({k: F.lit(v) for k, v in parameters.items()})
      .write.parquet(f"{run}/results"))
     return spark.read.parquet(f"{run}/results").drop(*parameters)
+
+
+CANDIDATES = ((20, 5), (20, 10), (50, 5), (50, 10))  # trees and depth
+
+
+def best_candidate(tried: list[tuple[int, int, float | None]]) -> tuple[int, int]:
+    """Trees and depth with the highest area; no area is the lowest, ties go to the smaller."""
+    trees, depth, _ = max(tried, key=lambda c: (-1.0 if c[2] is None else c[2], -c[0], -c[1]))
+    return trees, depth
+
+
+def churn_model_selection_job(spark: SparkSession, data_dir: str, candidates=CANDIDATES,
+                              as_of: dt.datetime = dt.datetime(2024, 7, 1),
+                              root: str | None = None) -> DataFrame:
+    """Compare forests on real outcomes, keep the best and score every customer with it.
+
+    Candidates learn from the first training date and are compared on the second. The chosen one
+    learns again from both and is tested on the test date, which has no part in the choice. Each
+    run's folder holds the labelled ``rows``, the chosen ``model``, the ``scores`` of all customers
+    at ``as_of`` and the ``results``, one row for each candidate.
+    """
+    src = Sources(spark, data_dir)
+    tables = [src[t] for t in ("customers", "shop_orders", "support_tickets", "web_events")]
+    run = new_run_dir(spark, "churn_selection") if root is None else (
+        f"{root}/run={dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
+    labelled = reduce(DataFrame.unionByName, [outcome_rows(*tables, d)
+                                              for d in (*TRAIN_DATES, TEST_DATE)])
+    labelled.write.parquet(f"{run}/rows")
+    rows = spark.read.schema(labelled.schema).parquet(f"{run}/rows")
+    first, second, last = (rows.where(F.col("event_timestamp") == as_of_lit(d))
+                           for d in (*TRAIN_DATES, TEST_DATE))
+
+    def area(model, part: DataFrame) -> float | None:
+        return m.roc_auc(m.score(model, part), label="churned").first()["roc_auc"]
+    tried = [(trees, depth, area(m.train_random_forest(first, trees, depth, label="churned"), second))
+             for trees, depth in candidates]
+    best = best_candidate(tried)
+    model = m.train_random_forest(first.union(second), *best, label="churned")
+    model.write().save(f"{run}/model")
+    m.score(model, features_at(*tables, as_of)).write.parquet(f"{run}/scores")
+
+    n_train, n_validation = (part.where(m.features_valid()).count() for part in (first, second))
+    test_area = area(model, last)
+    spark.createDataFrame(
+        [(trees, depth, n_train, n_validation, found, (trees, depth) == best,
+          test_area if (trees, depth) == best else None) for trees, depth, found in tried],
+        "num_trees INT, max_depth INT, n_train BIGINT, n_validation BIGINT, validation_auc DOUBLE, "
+        "chosen BOOLEAN, test_auc DOUBLE").coalesce(1).write.parquet(f"{run}/results")
+    return spark.read.parquet(f"{run}/results")
