@@ -11,6 +11,7 @@ from shoplake import DEFAULT_AS_OF
 from shoplake.functions.columns import as_of_lit
 from shoplake.plans.context import Sources
 from shoplake.plans.marts import EVENT_CODES, distinct_events
+from shoplake.session import dealt_by
 
 STEPS = {"page_views": "page_view", "add_to_carts": "add_to_cart", "checkouts": "checkout"}
 
@@ -26,21 +27,24 @@ def customer_visits(events: DataFrame, gap: dt.timedelta = dt.timedelta(minutes=
     """Each customer's visits: runs of events that follow each other within ``gap``.
 
     Events are first joined to visits day by day, and these then across midnight, so that the
-    events of a very active customer spread over as many tasks as they have days.
+    events of a very active customer spread over as many tasks as they have days. More events make
+    more tasks, not larger ones.
     """
-    code = F.col("code")
+    code, count = F.col("code"), events.count()
     rows = (distinct_events(events, "event_ts")
             .where("customer_id IS NOT NULL AND event_ts IS NOT NULL")
             .withColumns({"day": F.to_date("event_ts"), "until": F.col("event_ts")}))
     sums = {"events": F.count(F.lit(1)),
             **{name: F.count_if(code == EVENT_CODES[kind]) for name, kind in STEPS.items()}}
-    in_day = (rows.select("*", _visit_number(["customer_id", "day"], "event_ts", "until", gap)
-                          .alias("part"))
+    in_day = (dealt_by(rows, count, "customer_id", "day")
+              .select("*", _visit_number(["customer_id", "day"], "event_ts", "until", gap)
+                      .alias("part"))
               .groupBy("customer_id", "day", "part")
               .agg(F.min("event_ts").alias("started_at"), F.max("event_ts").alias("ended_at"),
                    *[total.alias(name) for name, total in sums.items()]))
-    visits = (in_day.select("*", _visit_number(["customer_id"], "started_at", "ended_at", gap)
-                            .alias("visit"))
+    visits = (dealt_by(in_day, count, "customer_id")
+              .select("*", _visit_number(["customer_id"], "started_at", "ended_at", gap)
+                      .alias("visit"))
               .groupBy("customer_id", "visit")
               .agg(F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
                    *[F.sum(name).alias(name) for name in sums]))

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import assert_matches_sql
+from shoplake import session
 from shoplake.plans import activity, forecast, monitoring
 from shoplake.plans.context import Sources
 from shoplake.plans.orders import cart_additions
@@ -33,6 +35,21 @@ def test_visits_pass_midnight_and_take_gaps_of_exactly_the_limit(spark):
     assert found == [(1, 0, "none"), (100, 99, "checkout")]
 
 
+def test_more_events_make_more_tasks(spark, monkeypatch):
+    """The busiest task of the plan gets no more rows when there are ten times the events."""
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    most = []
+    for n in (2000, 20000):
+        events = spark.range(n).select(
+            F.col("id").alias("event_id"), (F.col("id") % (n // 10)).alias("customer_id"),
+            F.lit("page_view").alias("event_type"),
+            F.expr("timestamp_ntz'2024-03-01 08:00:00' + make_dt_interval(id % 7)").alias("event_ts"))
+        found = activity.customer_visits(events)
+        most.append(found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        assert found.agg(F.sum("events")).first()[0] == n
+    assert most[1] < 2 * most[0]
+
+
 def test_nothing_later_changes_a_dates_features(spark, sf001):
     src, date = Sources(spark, sf001), forecast.TEST_DATE
     orders, tickets, events = src["shop_orders"], src["support_tickets"], src["web_events"]
