@@ -1,12 +1,13 @@
 """Exact k-nearest neighbours of every vector among all others, by Euclidean distance.
 
 Some vectors are taken as pivots, and each vector belongs to the cell of its nearest pivot. Cells
-are dealt into blocks of bounded size. A vector's k-th nearest in its own block bounds how far its
-neighbours can be, and the triangle inequality bounds how near another cell's vectors can be, so
-most blocks are ruled out for each other where vectors form groups. The pairs of blocks that are
-left meet in one group of a cogrouped ``applyInPandas``, where NumPy keeps each query's k best
-items. The result is exact, no task holds more than two blocks, and no all-pairs table is made.
-Where vectors form no groups at all, every pair of blocks is left.
+are dealt into blocks of bounded size, each packed into one row. A vector's k-th nearest in its own
+block bounds how far its neighbours can be, and the triangle inequality bounds how near another
+cell's vectors can be, so most blocks are ruled out for each other where vectors form groups. A block
+meets those that are left for it, a few at a time, in one group of a cogrouped ``applyInPandas``.
+There a matrix product gives all distances, right but for rounding; those that may be among a query's
+k best are computed again exactly. The result is exact, no task holds more than a few blocks, and no
+all-pairs table is made. Where vectors form no groups at all, every pair of blocks is left.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from shoplake.session import new_run_dir
 CANDIDATE_SCHEMA = "query_id BIGINT, neighbor_id BIGINT, distance DOUBLE"
 MAX_PIVOTS = 1024  # about so many at most, whatever the number of vectors
 HUGE = 1e100  # the square of a larger component may be infinite
+BLOCK_ROWS = 2048, 16384  # vectors of a block, for few vectors and for many
+BLOCKS_AT_ONCE = 8  # that meet one block in a task
 
 
 def valid_vectors(df: DataFrame, id_col: str, vec_col: str, dim: int) -> DataFrame:
@@ -50,6 +53,44 @@ def _distances(queries: np.ndarray, items: np.ndarray, chunk: int = 64
         yield start, dist
 
 
+def _squares(queries: np.ndarray, items: np.ndarray, cells: int = 1 << 20
+             ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(number of the first query, squared distances to all items, how far each query's may be off
+    by rounding), for some queries at a time. Components are below ``HUGE``."""
+    own, others = (np.einsum("id,id->i", v, v) for v in (queries, items))
+    slack = 8 * (queries.shape[1] + 8) * np.finfo(float).eps * (own + others.max())
+    step = max(1, cells // len(items))
+    for start in range(0, len(queries), step):
+        part = slice(start, start + step)
+        squares = (-2 * queries[part]) @ items.T
+        squares += others
+        squares += own[part, None]
+        yield start, squares, slack[part]
+
+
+def _kth(values: np.ndarray, k: int) -> np.ndarray:
+    """The value at place k, from 0, of each row: the k-th best where the row's own is among them."""
+    if values.shape[1] <= k:
+        return np.full(len(values), np.inf)
+    return np.partition(values, k, axis=1)[:, k]
+
+
+def _packed(block: pd.DataFrame) -> pd.DataFrame:
+    """A block as one row. Vectors that are single precision anyway are kept as such."""
+    vecs = _matrix(block["vec"])
+    with np.errstate(over="ignore"):
+        single = vecs.astype(np.float32)
+    vecs = single if (single == vecs).all() else vecs
+    return pd.DataFrame({"block": block["block"].iloc[:1], "cell": block["cell"].iloc[:1],
+                         "ids": [block["id"].to_numpy(np.int64).tobytes()],
+                         "vecs": [vecs.tobytes()], "width": [vecs.itemsize]})
+
+
+def _unpacked(row) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.frombuffer(row.ids, np.int64)
+    return ids, np.frombuffer(row.vecs, f"f{row.width}").reshape(len(ids), -1).astype(np.float64)
+
+
 def _to_pivots(vecs: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     """Distances to all pivots, fast, and right to about 1e-7 of the longest vector."""
     squares = (vecs ** 2).sum(1)[:, None] + (pivots ** 2).sum(1) - 2 * vecs @ pivots.T
@@ -86,12 +127,13 @@ def _blocks_in_reach(k: int, pivots: np.ndarray, cells: dict[int, tuple[int, flo
     length = np.sqrt((pivots ** 2).sum(1)).max()
 
     def run(block: pd.DataFrame) -> pd.DataFrame:
-        vecs, own = _matrix(block["vec"]), int(block["cell"].iloc[0])
+        row = next(block.itertuples())
+        vecs, own = _unpacked(row)[1], int(row.cell)
         open_cells = np.ones(len(pivots) + 1, bool)
         if own < len(pivots) and len(vecs) > k:
             # A vector is its own nearest, so the k-th other one comes at place k.
-            bound = np.concatenate([np.partition(d, k, axis=1)[:, k]
-                                    for _, d in _distances(vecs, vecs)])[:, None]
+            bound = np.sqrt(np.concatenate([_kth(squares, k) + off for _, squares, off
+                                            in _squares(vecs, vecs)]))[:, None]
             dist = _to_pivots(vecs, pivots)
             least = dist - reach
             # Vectors of another cell lie beyond the plane halfway between the two pivots.
@@ -104,41 +146,79 @@ def _blocks_in_reach(k: int, pivots: np.ndarray, cells: dict[int, tuple[int, flo
             open_cells[own] = True
         others = [(c << 32) + part for c, (parts, _) in cells.items() if open_cells[c]
                   for part in range(parts)]
-        return pd.DataFrame({"query_block": block["block"].iloc[0], "item_block": others})
+        return pd.DataFrame({"query_block": row.block, "item_block": others,
+                             "part": np.arange(len(others)) // BLOCKS_AT_ONCE})
     return run
 
 
+def _k_best(k: int, query: np.ndarray, ids: np.ndarray, dist: np.ndarray
+            ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(query, id, distance, place from 0) of each query's k nearest items, in order."""
+    order = np.lexsort((ids, dist, query))
+    query = query[order]
+    place = np.arange(len(query)) - np.searchsorted(query, query)
+    best = place < k
+    order = order[best]
+    return query[best], ids[order], dist[order], place[best]
+
+
+def _candidates(k: int, queries: np.ndarray, items: np.ndarray, limit: np.ndarray
+                ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(query, item, distance) of all pairs that may be among a query's k best, some queries at a
+    time. ``limit`` is the distance of the k-th best that each query has so far."""
+    if not ((np.abs(queries) < HUGE).all() and (np.abs(items) < HUGE).all()):
+        for start, dist in _distances(queries, items):
+            least = np.minimum(limit[start:start + len(dist)], _kth(dist, k))
+            query, item = np.nonzero(dist <= least[:, None])
+            yield query + start, item, dist[query, item]
+        return
+    for start, squares, slack in _squares(queries, items):
+        least = limit[start:start + len(squares)] ** 2
+        if np.isinf(least).any():
+            least = np.minimum(least, _kth(squares, k) + slack)
+        query, item = np.nonzero(squares <= (least + slack)[:, None])
+        dist = np.empty(len(query))
+        for i in range(0, len(query), 1 << 16):
+            part = slice(i, i + (1 << 16))
+            diff = queries[start + query[part]] - items[item[part]]
+            dist[part] = np.sqrt(np.einsum("id,id->i", diff, diff))
+        yield query + start, item, dist
+
+
 def _block_top_k(k: int):
+    """Each query's k best among the items of a few blocks."""
     def run(queries: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
-        if items.empty:  # ids are dealt by their hash, so a block can stay empty
-            return pd.DataFrame({"query_id": [], "neighbor_id": [], "distance": []})
-        q_ids = queries["id"].to_numpy(dtype=np.int64)
-        i_ids = items["id"].to_numpy(dtype=np.int64)
-        out_q, out_n, out_d = [], [], []
-        for start, dist in _distances(_matrix(queries["vec"]), _matrix(items["vec"])):
-            for q_id, row in zip(q_ids[start:start + len(dist)], dist):
-                order = np.lexsort((i_ids, row))[:k + 1]
-                order = order[i_ids[order] != q_id][:k]  # not its own neighbour
-                out_q.append(np.full(len(order), q_id, dtype=np.int64))
-                out_n.append(i_ids[order])
-                out_d.append(row[order])
-        return pd.DataFrame({"query_id": np.concatenate(out_q),
-                             "neighbor_id": np.concatenate(out_n),
-                             "distance": np.concatenate(out_d)})
+        q_ids, q_vecs = _unpacked(next(queries.itertuples()))
+        query, ids, dist = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        for row in items.itertuples():
+            i_ids, i_vecs = _unpacked(row)
+            limit = np.full(len(q_ids), np.inf)
+            if len(query):
+                query, ids, dist, place = _k_best(k, query, ids, dist)
+                limit[query[place == k - 1]] = dist[place == k - 1]
+            found = [(query, ids, dist)]
+            for q, i, d in _candidates(k, q_vecs, i_vecs, limit):
+                other = i_ids[i] != q_ids[q]  # not its own neighbour
+                found.append(_k_best(k, q[other], i_ids[i[other]], d[other])[:3])
+            query, ids, dist = map(np.concatenate, zip(*found))
+        query, ids, dist, _ = _k_best(k, query, ids, dist)
+        return pd.DataFrame({"query_id": q_ids[query], "neighbor_id": ids, "distance": dist})
     return run
 
 
-def block_pairs(vectors: DataFrame, k: int, block_rows: int) -> tuple[DataFrame, DataFrame]:
-    """The vectors with their block, and the pairs (query_block, item_block) to be compared."""
+def block_pairs(vectors: DataFrame, k: int, block_rows: int | None = None
+                ) -> tuple[DataFrame, DataFrame]:
+    """The packed blocks, and the pairs (query_block, item_block) to be compared. Pairs with the same
+    query_block and ``part`` are for one task."""
+    spark, folder = vectors.sparkSession, new_run_dir(vectors.sparkSession, "vectors")
     count = vectors.count()
-    if not count:
-        return (vectors.withColumn("block", F.lit(0).cast("long")),
-                vectors.select(F.col("id").alias("query_block"), F.col("id").alias("item_block")))
-    pivots = choose_pivots(vectors, count, min(MAX_PIVOTS, math.ceil(count / block_rows)))
-    folder = new_run_dir(vectors.sparkSession, "vectors")
+    few, many = BLOCK_ROWS
+    block_rows = block_rows or min(many, max(few, math.ceil(count / 8)))
+    pivots = (choose_pivots(vectors, count, min(MAX_PIVOTS, math.ceil(count / block_rows)))
+              if count else np.zeros((1, 1)))
     vectors.mapInPandas(_place(pivots), "id BIGINT, vec ARRAY<DOUBLE>, cell BIGINT, reach DOUBLE"
                         ).write.parquet(f"{folder}/placed")
-    placed = vectors.sparkSession.read.parquet(f"{folder}/placed")
+    placed = spark.read.parquet(f"{folder}/placed")
     sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("parts"),
                                        F.max("reach").alias("reach"))
     cells = {r.cell: (r.parts, r.reach) for r in sizes.collect()}  # one row for each pivot
@@ -146,25 +226,29 @@ def block_pairs(vectors: DataFrame, k: int, block_rows: int) -> tuple[DataFrame,
         "id", "vec", "cell", (F.shiftleft("cell", 32) + F.pmod(F.xxhash64("id", F.lit(1)), "parts"))
         .alias("block"))
     placed.groupBy("block").applyInPandas(
-        _blocks_in_reach(k, pivots, cells), "query_block BIGINT, item_block BIGINT"
+        _packed, "block BIGINT, cell BIGINT, ids BINARY, vecs BINARY, width INT"
+    ).write.parquet(f"{folder}/blocks")
+    blocks = spark.read.parquet(f"{folder}/blocks")
+    blocks.groupBy("block").applyInPandas(
+        _blocks_in_reach(k, pivots, cells), "query_block BIGINT, item_block BIGINT, part BIGINT"
     ).write.parquet(f"{folder}/pairs")
-    return placed.drop("cell"), vectors.sparkSession.read.parquet(f"{folder}/pairs")
+    return blocks.drop("cell"), spark.read.parquet(f"{folder}/pairs")
 
 
-def exact_top_k(vectors: DataFrame, k: int = 5, block_rows: int = 2048) -> DataFrame:
+def exact_top_k(vectors: DataFrame, k: int = 5, block_rows: int | None = None) -> DataFrame:
     """(query_id, rank, neighbor_id, distance) for the k nearest other vectors of each vector;
     ties by neighbor_id. ``vectors`` has columns id and vec (array<double>)."""
-    placed, pairs = block_pairs(vectors, k, block_rows)
-    queries, items = (placed.select(*[F.col(c).alias(n) for c, n in
-                                      (("id", "id"), ("vec", "vec"), ("block", side))])
-                      .join(pairs, side)
-                      for side in ("query_block", "item_block"))
-    blocks = ["query_block", "item_block"]
-    candidates = (queries.groupBy(*blocks).cogroup(items.groupBy(*blocks))
+    blocks, pairs = block_pairs(vectors, k, block_rows)
+    task = ["query_block", "part"]
+    queries, items = (
+        wanted.join(blocks.select(F.col("block").alias(side),
+                                  *[F.col(c).alias(c) for c in ("ids", "vecs", "width")]), side)
+        .select(*[F.col(c).alias(c) for c in (*task, "ids", "vecs", "width")])
+        for wanted, side in ((pairs.select(*task).distinct(), "query_block"), (pairs, "item_block")))
+    candidates = (queries.groupBy(*task).cogroup(items.groupBy(*task))
                   .applyInPandas(_block_top_k(k), CANDIDATE_SCHEMA))
     ranked = candidates.withColumn("rank", F.row_number().over(
         Window.partitionBy("query_id").orderBy("distance", "neighbor_id")))
     return (ranked.where(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "neighbor_id",
                     "distance"))
-

@@ -83,6 +83,18 @@ def test_knn_rules_out_far_blocks(spark):
     assert compared[1] < 30 * compared[0]  # ten times the vectors; all pairs would be 100 times
 
 
+def test_knn_far_from_the_origin(spark):
+    """Rounding in large products doesn't change the order, and blocks travel as single rows."""
+    points = 1e6 + np.random.default_rng(4).normal(size=(300, 8)) * 1e-3
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)],
+                                    "id BIGINT, vec ARRAY<DOUBLE>")
+    got = {(r.query_id, r.rank): r.neighbor_id for r in exact_top_k(vectors, 3, 40).collect()}
+    for i, p in enumerate(points):
+        order = np.argsort(((points - p) ** 2).sum(1))[1:4]
+        assert [got[i, r] for r in (1, 2, 3)] == order.tolist()
+    assert block_pairs(vectors, 3, 40)[0].count() < 30
+
+
 def test_knn_without_vectors(spark):
     assert exact_top_k(spark.createDataFrame([], "id BIGINT, vec ARRAY<DOUBLE>")).count() == 0
 
