@@ -50,9 +50,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the strings of 400 bytes and more that occur more than once."""
-    found = repeats.with_repeats(docs, 400)
-    return _counted(without_spans(found, docs.columns, spans="repeats"))
+    """Cut out the strings of 50 words and more, or of 400 bytes, that occur more than once."""
+    strings = saved(repeats.with_repeats(docs, 400).withColumnRenamed("repeats", "_strings"),
+                    "strings")
+    found = repeats.with_repeated_words(strings, 50).withColumn(
+        "_strings", F.concat("_strings", "repeats"))
+    return _counted(without_spans(found, docs.columns, spans="_strings"))
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

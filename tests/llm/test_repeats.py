@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from shoplake.llm import repeats
 
 
@@ -73,3 +74,23 @@ def test_repeated_rows_and_empty_table(spark):
     got = repeats.digests(repeats.with_repeats(docs, 30)).collect()
     assert sorted((r.doc_id, r.n_removed) for r in got) == [(1, 60), (1, 60), (2, 0)]
     assert repeats.with_repeats(docs.where("false"), 30).count() == 0
+
+
+def test_repeated_words(spark):
+    """Fifty short words count as much as fifty long ones, whatever blanks part them."""
+    rng = np.random.default_rng(9)
+
+    def say(n):
+        return [f"é{i}" for i in rng.integers(0, 10 ** 5, n)]
+    shared, short = say(50), say(49)
+    first, second = (" ".join(say(n)) for n in (20, 60))
+    texts = {1: f"{first} {' '.join(shared)} {second}", 2: "\n".join(shared), 3: " ".join(short),
+             4: " ".join(say(5) + short), 5: None, 6: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.repeats]
+           for r in repeats.with_repeated_words(docs, 50).collect()}
+    begin, size = len(first.encode()) + 1, len(" ".join(shared).encode())
+    assert size < 400
+    assert got == {1: [(begin, begin + size)], 2: [(0, size)], 3: [], 4: [], 5: [], 6: []}
+    left = corpus_pipeline.without_repeats(spark, docs, "").where("doc_id < 3").collect()
+    assert {r.doc_id: r.text.split() for r in left} == {1: (first + " " + second).split(), 2: []}
