@@ -32,6 +32,17 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark):
                                              for i in range(len(pieces))]
 
 
+def test_long_strings_do_not_pile_up_in_memory():
+    """Words beyond ASCII aren't parted, so each of these texts is one string of many ids."""
+    ids = 0
+    for i in range(60):
+        text = " ".join([chr(0x430 + i % 32), chr(0x430 + i // 32)] * 25_000).encode()
+        found, _ = packing.token_ids(np.frombuffer(text, np.uint8), np.array([0, len(text)]), VOCABULARY)
+        ids += len(found)
+    kept = len(packing._known(VOCABULARY).ids)
+    assert kept <= packing.CACHED_IDS + len(found) < ids
+
+
 def test_every_row_has_its_own_gapless_place(spark):
     rng = np.random.default_rng(1)
     lengths = [*rng.integers(1, 101, 400).tolist(), *[50] * 200, 100, 100, 1, 1]
